@@ -90,9 +90,14 @@ def heartbeat_hourly_updates(heartbeats: DataFrame, late_hours: int = 6) -> Data
             .select("ip", F.col("_w.start").alias("hour"), "beats", "last_received"))
 
 
+# Latest observation per directory; an observation received twice keeps its
+# latest receipt, so the stored row does not depend on arrival order.
+STORE_STATE_ORDER = tuple(storage.SNAPSHOT_ORDER) + (("received_at", "desc"),)
+
+
 def store_state_updates(store_dirs: DataFrame) -> DataFrame:
     """Latest observation per (ip, directory) of a store_dirs stream."""
-    return _latest_per_key(store_dirs, ["ip", "directory"], storage.SNAPSHOT_ORDER,
+    return _latest_per_key(store_dirs, ["ip", "directory"], STORE_STATE_ORDER,
                            storage.STORE_COLUMNS)
 
 
