@@ -15,3 +15,10 @@ NAMES = sorted(reference_sql.load_all())
 def test_matches_reference_sql(spark, sf001, name):
     df = getattr(runs, name)(spark, sf001)
     compare(df, sf001, reference_sql.load(name))
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+    """The small copy with NULLs, repeated rows and repeated keys."""
+    df = getattr(runs, name)(spark, odd)
+    compare(df, odd, reference_sql.load(name))
