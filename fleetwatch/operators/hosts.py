@@ -89,14 +89,24 @@ def packages_per_host(machines: DataFrame, installs: DataFrame) -> DataFrame:
 
 
 def unknown_host_facts(machines: DataFrame, facts: dict[str, DataFrame]) -> DataFrame:
-    """Per fact table: rows and distinct ips naming hosts unknown to the host table."""
+    """Per fact table: rows and distinct ips naming hosts unknown to the host table.
+
+    Only the ip column is read.  Rows are counted per ip, and the per-ip
+    counts of ips absent from the host table are summed; Catalyst runs the
+    anti join first (it filters before the per-ip count), and the count is a
+    partial aggregate, so a host holding a large share of a table leaves
+    each map task as one row.
+    """
+    known = machines.select("ip").distinct()
     parts = []
     for name in HOST_FACT_TABLES:
         if name not in facts:
             continue
-        unknown = absent_from(facts[name].select("ip"), machines)
-        parts.append(unknown.agg(F.count(F.lit(1)).alias("rows"),
-                                 F.countDistinct("ip").alias("ips"))
+        per_ip = facts[name].groupBy("ip").agg(F.count(F.lit(1)).alias("_rows"))
+        unknown = absent_from(per_ip, known)
+        parts.append(unknown.agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint")
+                                 .alias("rows"),
+                                 F.count("ip").alias("ips"))
                      .select(F.lit(name).alias("table_name"), "rows", "ips"))
     return union_all(parts)
 

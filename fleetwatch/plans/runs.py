@@ -13,11 +13,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwatch.operators import feeds, holds, hosts, pipeline, quality, storage
+from fleetwatch.operators import feeds, holds, hosts, pipeline, storage
 from fleetwatch.plans import jobs, reports
 from fleetwatch.session import checkpoint_root
 from fleetwatch.sources import dumps
-from fleetwatch.sources.schemas import FLEET_TABLES, HOST_FACT_TABLES
+from fleetwatch.sources.schemas import HOST_FACT_TABLES
 from fleetwatch.sources.tables import load_fleet_tables as _load_fleet_tables
 from fleetwatch.sources.tables import open_tables
 
@@ -281,8 +281,11 @@ def load_fleet_tables(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_fleet_tables(spark: SparkSession, root: str) -> DataFrame:
-    t = open_tables(spark, root)
-    return quality.validate_fleet_tables({n: t.table(n) for n in FLEET_TABLES})
+    """Run the validation job (counts, quarantine, clean tables); return the counts."""
+    base = _output_base(spark, "validate_fleet_tables")
+    jobs.run_validation(spark, root, base, REPORT_DATE)
+    return jobs.read_report(spark, base + "/counts", REPORT_DATE).select(
+        "table_name", "rule", "bad_rows")
 
 
 def dump_tokens(spark: SparkSession, root: str) -> DataFrame:
