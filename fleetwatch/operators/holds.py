@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from fleetwatch.functions.columns import contains, full_match, like_any, seconds_between
 from fleetwatch.operators.relational import (absent_from, first_per_key,
-                                             union_all, with_machine)
+                                             next_marked_time, union_all,
+                                             with_machine)
 
 HOLD_ACTIONS = ("suspend", "stop")   # actions that take a service out
 DB_SERVICE_REGEX = "^db.*$"          # database services: db, dbloader, ...
@@ -108,17 +109,13 @@ def hold_durations(holds: DataFrame) -> DataFrame:
     """How long each distinct suspend or stop lasted until the next resume.
 
     ``resumed_at`` is the earliest resume of the same (ip, service) strictly
-    after the hold: a minimum over a range frame of strictly later instants
-    in a window sorted by time, so no hold-resume pairs are ever formed.
+    after the hold (``relational.next_marked_time``): no hold-resume pairs
+    are formed, and a host service with a large share of all holds is
+    spread over many tasks by time.
     """
-    from pyspark.sql import Window
     rows = holds.select("ip", "service", "action", "reason", "held_at").distinct()
-    is_resume = F.col("action") == "resume"
-    resume_time = F.when(is_resume, F.col("held_at"))
-    t = F.unix_micros(F.col("held_at"))
-    spec = (Window.partitionBy("ip", "service").orderBy(t)
-            .rangeBetween(1, Window.unboundedFollowing))
-    with_next = rows.withColumn("resumed_at", F.min(resume_time).over(spec))
+    with_next = next_marked_time(rows, ["ip", "service"], "held_at",
+                                 F.col("action") == "resume", "resumed_at")
     return (with_next.filter(F.col("action").isin(*HOLD_ACTIONS))
             .select("ip", "service", "action", "reason", "held_at", "resumed_at",
                     seconds_between("held_at", "resumed_at").alias("duration_s")))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from typing import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BooleanType, ByteType, DateType, IntegerType,
                                LongType, ShortType, StringType, TimestampNTZType,
@@ -114,6 +114,62 @@ def first_per_key_window(df: DataFrame, keys: Sequence[str], order: Order) -> Da
               .filter(F.col("_rn") == 1).drop("_rn"))
 
 
+# Time of the sentinel rows: after every real time, with room for the frame's +1.
+_AFTER_ALL = (1 << 63) - 2
+
+
+def next_marked_time(df: DataFrame, keys: Sequence[str], time_col: str, marked: Column,
+                     out: str, chunks: int = 64, accuracy: int = 10000) -> DataFrame:
+    """Add ``out``: the earliest ``time_col`` of a marked row with the same keys, strictly later.
+
+    For every row, ``out`` is the smallest ``time_col`` among rows with the
+    same ``keys`` (NULL keys form one group) for which ``marked`` is true and
+    whose time is strictly later; NULL when there is none or the row's own
+    time is NULL.  No pairs of rows are formed.
+
+    A window per key would sort a key holding a large share of all rows in
+    one task.  Instead the time axis is cut at ``chunks - 1`` approximate
+    quantiles of all times (one small global sketch, evaluated once as a
+    scalar subquery), so every (key, chunk) group holds about
+    ``1/chunks`` of all rows whatever the key, and a range-frame window runs
+    per (key, chunk).  The first marked time of each later chunk reaches a
+    chunk as one sentinel row placed after all its real rows: the chunk
+    minima are computed per (key, chunk) with a partial aggregate, and a
+    window over at most ``chunks`` rows per key carries them backwards.
+    Only rows sharing one exact time stay together in one group.  Times
+    are compared as longs (epoch microseconds for timestamps) and must be
+    below ``2^63 - 2``.
+    """
+    t, chunk, mark, first, sentinel, bounds = ("_nm_t", "_nm_chunk", "_nm_mark",
+                                               "_nm_first", "_nm_sentinel", "_nm_bounds")
+    as_long = _orderable_long(df, time_col)
+    if as_long is None:
+        raise ValueError(f"{time_col} is not a time or integer column")
+    base = (df.withColumn(t, as_long)
+              .withColumn(mark, F.coalesce(marked, F.lit(False))))
+    fractions = [i / chunks for i in range(1, chunks)]
+    cuts = base.agg(F.percentile_approx(t, fractions, accuracy)).scalar()
+    chunked = (base.withColumn(bounds, cuts)
+               .withColumn(chunk, F.coalesce(
+                   F.size(F.filter(bounds, lambda b: b <= F.col(t))), F.lit(0)).cast("int"))
+               .drop(bounds))
+    marked_time = F.when(F.col(mark), F.col(time_col))
+    per_chunk = chunked.groupBy(*keys, chunk).agg(F.min(marked_time).alias(first))
+    later = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(1, Window.unboundedFollowing)
+    carried = (per_chunk.withColumn(first, F.min(first).over(later))
+               .filter(F.col(first).isNotNull())
+               .select(*keys, chunk, F.lit(_AFTER_ALL).alias(t), F.lit(True).alias(mark),
+                       F.col(first).alias(time_col), F.lit(True).alias(sentinel)))
+    both = (chunked.withColumn(sentinel, F.lit(False))
+            .unionByName(carried, allowMissingColumns=True))
+    frame = (Window.partitionBy(*keys, chunk).orderBy(t)
+             .rangeBetween(1, Window.unboundedFollowing))
+    found = both.withColumn(out, F.min(marked_time).over(frame))
+    return (found.filter(~F.col(sentinel))
+            .withColumn(out, F.when(F.col(t).isNotNull(), F.col(out)))
+            .select(*df.columns, out))
+
+
 def with_machine(facts: DataFrame, machines: DataFrame,
                  machine_cols: Sequence[str]) -> DataFrame:
     """Inner equi-join of facts to the host table on ``ip``.

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fleetwatch.operators.relational import (absent_from, absent_from_null_aware,
-                                             first_per_key, in_live_group)
+                                             first_per_key, in_live_group,
+                                             next_marked_time)
 
 
 def _random_rows(n, seed):
@@ -66,3 +68,27 @@ def test_live_group_needs_one_present_member(spark):
     present = spark.createDataFrame([("h1",), ("h4",)], "ip string")
     got = sorted(r.ip for r in in_live_group(members, present).collect())
     assert got == ["h1", "h2"]
+
+
+def _next_marked_brute_force(rows):
+    out = []
+    for key, t, is_marked in rows:
+        later = [t2 for k2, t2, m2 in rows
+                 if k2 == key and m2 and t is not None and t2 is not None and t2 > t]
+        out.append((key, t, is_marked, min(later) if later else None))
+    return sorted(out, key=repr)
+
+
+@pytest.mark.parametrize("chunks", [1, 2, 7, 64])
+def test_next_marked_time_matches_brute_force(spark, chunks):
+    rnd = random.Random(chunks)
+    rows_in = []
+    for _ in range(400):
+        key = rnd.choice(["hot"] * 6 + ["a", "b", None])   # one key holds most rows
+        t = rnd.choice([None] + list(range(40)))            # ties and NULL times
+        rows_in.append((key, t, rnd.random() < 0.3))
+    df = spark.createDataFrame(rows_in, "k string, t bigint, m boolean")
+    out = next_marked_time(df, ["k"], "t", F.col("m"), "next_t", chunks=chunks)
+    assert out.columns == ["k", "t", "m", "next_t"]
+    got = sorted((tuple(r) for r in out.collect()), key=repr)
+    assert got == _next_marked_brute_force(rows_in)
