@@ -136,3 +136,37 @@ def report_date_labels(arrivals: DataFrame) -> DataFrame:
     days = arrivals.select("day").distinct()
     return days.select("day", format_report_date("day", "subject").alias("subject"),
                        format_report_date("day", "file").alias("file_label"))
+
+
+def feed_volume_drop(arrivals: DataFrame, drop_pct: int = 50, lookback_days: int = 7) -> DataFrame:
+    """Days on which a series' bytes fall more than ``drop_pct`` percent under its recent median.
+
+    Bytes are summed per (series, data day), NULL sizes skipped.  Each
+    series gets a calendar from its first to its last data day, days
+    without files holding 0 bytes.  A day is reported when it has
+    ``lookback_days`` calendar days before it in the series and
+    ``bytes * 100 < prior_median * (100 - drop_pct)``, where
+    ``prior_median`` is the exact median of the previous ``lookback_days``
+    days (odd by default, so it is one of them).  The window runs over one
+    row per series and day, whatever the series' volume.
+    """
+    daily = (arrivals.groupBy("series", "day")
+             .agg(F.coalesce(F.sum("file_bytes"), F.lit(0)).cast("bigint").alias("bytes")))
+    span = daily.groupBy("series").agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
+    calendar = span.select("series", "_first",
+                           F.explode(F.sequence("_first", "_last")).alias("day"))
+    filled = (calendar.join(daily, ["series", "day"], "left")
+              .withColumn("bytes", F.coalesce("bytes", F.lit(0)).cast("bigint")))
+    prior = (Window.partitionBy("series").orderBy(F.unix_date("day"))
+             .rangeBetween(-lookback_days, -1))
+    # The frame holds at most lookback_days values, so the median is read
+    # off the sorted frame (Spark's median does not take a window frame).
+    week = F.array_sort(F.collect_list("bytes").over(prior))
+    n = F.size(week)
+    median = (F.element_at(week, F.floor((n - 1) / 2).cast("int") + 1)
+              + F.element_at(week, F.floor(n / 2).cast("int") + 1)) / 2
+    scored = (filled.withColumn("prior_median", median)
+              .filter(F.datediff("day", "_first") >= lookback_days))
+    dropped = F.col("bytes") * 100 < F.col("prior_median") * (100 - drop_pct)
+    return scored.filter(dropped).select("series", "day", "bytes",
+                                         F.col("prior_median").cast("bigint").alias("prior_median"))

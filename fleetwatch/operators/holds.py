@@ -14,6 +14,7 @@ from fleetwatch.operators.relational import (absent_from, first_per_key,
 
 HOLD_ACTIONS = ("suspend", "stop")   # actions that take a service out
 DB_SERVICE_REGEX = "^db.*$"          # database services: db, dbloader, ...
+TICKET_REGEX = r"(?i)ticket-([0-9]+)"  # ticket references in hold reasons
 
 
 def _qualifying_holds(machines: DataFrame, holds: DataFrame, label_like: Sequence[str],
@@ -128,3 +129,24 @@ def hold_activity_by_service(holds: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("holds"),
                  F.countDistinct("ip").alias("hosts"),
                  F.sum(no_reason.cast("bigint")).alias("no_reason")))
+
+
+def hold_reason_tickets(holds: DataFrame) -> DataFrame:
+    """Tickets named in hold reasons, with the holds, hosts and services each touched.
+
+    A ticket is ``TICKET-<digits>`` in any letter case, reported as
+    ``TICKET-<digits>``; a reason naming one ticket twice counts once.  Per
+    ticket: holds naming it (repeated rows included), distinct hosts and
+    services, and the first and last hold time.  The counts are partial
+    aggregates, so a ticket behind a large share of all holds is merged per
+    map task before the shuffle.
+    """
+    numbers = F.array_distinct(F.regexp_extract_all(F.col("reason"), F.lit(TICKET_REGEX), 1))
+    named = (holds.filter(F.col("reason").isNotNull())
+             .select("ip", "service", "held_at", F.explode(numbers).alias("_number")))
+    return (named.groupBy(F.concat(F.lit("TICKET-"), F.col("_number")).alias("ticket"))
+            .agg(F.count(F.lit(1)).alias("holds"),
+                 F.countDistinct("ip").alias("hosts"),
+                 F.countDistinct("service").alias("services"),
+                 F.min("held_at").alias("first_held_at"),
+                 F.max("held_at").alias("last_held_at")))

@@ -242,6 +242,35 @@ def store_growth(store_dirs: DataFrame) -> DataFrame:
         (F.col("_last.kib") - F.col("_first.kib")).alias("growth_kib"))
 
 
+def store_backlog_trend(store_dirs: DataFrame, min_gb: int = MIN_BACKLOG_GB) -> DataFrame:
+    """Per storage directory and UTC day of observation: how its backlog moved.
+
+    ``observations`` counts the day's rows, ``min_gb`` and ``max_gb`` are the
+    smallest and largest backlog seen (whole GB, NULL sizes skipped), and
+    ``stayed_over`` is true when every observation that day has a size of
+    at least ``min_gb`` GB.  ``days_over`` is the directory's number of such
+    days over the whole span.  The daily rows come from one partial
+    aggregate; the per-directory count is a window over one row per day.
+    """
+    limit_kib = F.lit(min_gb * GIB_IN_KIB)
+    daily = (store_dirs.select("ip", "directory", epoch_day("observed_at").alias("day"),
+                               "total_size")
+             .groupBy("ip", "directory", "day")
+             .agg(F.count(F.lit(1)).alias("observations"),
+                  F.count("total_size").alias("_sized"),
+                  F.min("total_size").alias("_min_kib"),
+                  F.max("total_size").alias("_max_kib")))
+    stayed = F.coalesce((F.col("_sized") == F.col("observations"))
+                        & (F.col("_min_kib") >= limit_kib), F.lit(False))
+    per_dir = Window.partitionBy("ip", "directory")
+    return (daily.withColumn("stayed_over", stayed)
+            .withColumn("days_over", F.sum(F.col("stayed_over").cast("bigint")).over(per_dir))
+            .select("ip", "directory", "day", "observations",
+                    backlog_gb("_min_kib").alias("min_gb"),
+                    backlog_gb("_max_kib").alias("max_gb"),
+                    "stayed_over", "days_over"))
+
+
 def _current_with_hosts(machines_latest: DataFrame, store_dirs: DataFrame) -> DataFrame:
     latest = current_store_state(store_dirs)
     return with_machine(latest, machines_latest, ["label", "status", "datacenter", "replica"])

@@ -123,6 +123,10 @@ def hold_durations(spark: SparkSession, root: str) -> DataFrame:
     return holds.hold_durations(open_tables(spark, root).holds)
 
 
+def hold_reason_tickets(spark: SparkSession, root: str) -> DataFrame:
+    return holds.hold_reason_tickets(open_tables(spark, root).holds)
+
+
 def hold_activity_by_service(spark: SparkSession, root: str) -> DataFrame:
     return holds.hold_activity_by_service(open_tables(spark, root).holds)
 
@@ -244,6 +248,10 @@ def backlog_quantiles_by_replica(spark: SparkSession, root: str) -> DataFrame:
     return storage.backlog_quantiles_by_replica(t.machines, t.store_dirs)
 
 
+def store_backlog_trend(spark: SparkSession, root: str) -> DataFrame:
+    return storage.store_backlog_trend(open_tables(spark, root).store_dirs)
+
+
 def top_backlog_directories(spark: SparkSession, root: str) -> DataFrame:
     return storage.top_backlog_directories(open_tables(spark, root).store_dirs)
 
@@ -270,6 +278,10 @@ def series_activity_span(spark: SparkSession, root: str) -> DataFrame:
     return feeds.series_activity_span(open_tables(spark, root).arrivals)
 
 
+def feed_volume_drop(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.feed_volume_drop(open_tables(spark, root).arrivals)
+
+
 def report_date_labels(spark: SparkSession, root: str) -> DataFrame:
     return feeds.report_date_labels(open_tables(spark, root).arrivals)
 

@@ -169,3 +169,43 @@ def test_hold_durations_match_brute_force(spark):
     got = rows(out, "service", "action", "held", "resumed", "duration_s")
     assert got == sorted([("db", "suspend", us[0], us[3], 180), ("db", "stop", us[4], us[7], 180),
                           ("webdb", "suspend", us[1], None, None)], key=repr)
+
+
+def test_hold_reason_tickets_case_repeats_and_nulls(spark):
+    rows_in = [hold("h1", reason="TICKET-12 and ticket-12 again"),   # one ticket, named twice
+               hold("h2", service="webdb", reason="see Ticket-12, TICKET-7"),
+               hold("h2", service="webdb", reason="see Ticket-12, TICKET-7"),   # repeated row
+               hold("h3", reason=None), hold("h3", reason="TICKET-"), hold("h3", reason="")]
+    out = holds.hold_reason_tickets(table(spark, "holds", rows_in))
+    assert rows(out, "ticket", "holds", "hosts", "services") == [
+        ("TICKET-12", 3, 2, 2), ("TICKET-7", 2, 1, 1)]
+
+
+def test_store_backlog_trend_needs_every_row_over_the_limit(spark):
+    day = 1_795_000_000 - 1_795_000_000 % 86400      # a UTC midnight
+    obs = [store("h1", total_size=20 * GIB, observed_at=day),
+           store("h1", total_size=25 * GIB, observed_at=day + 60),
+           store("h1", total_size=30 * GIB, observed_at=day + 86400),
+           store("h1", total_size=None, observed_at=day + 86400 + 60),   # unknown size
+           store("h1", total_size=20 * GIB - 1, observed_at=day + 2 * 86400)]
+    out = storage.store_backlog_trend(table(spark, "store_dirs", obs))
+    got = rows(out, "day", "observations", "min_gb", "max_gb", "stayed_over", "days_over")
+    d0 = dt.date(1970, 1, 1) + dt.timedelta(days=day // 86400)
+    assert got == sorted([(d0, 2, 20, 25, True, 1),
+                          (d0 + dt.timedelta(days=1), 2, 30, 30, False, 1),
+                          (d0 + dt.timedelta(days=2), 1, 19, 19, False, 1)], key=repr)
+
+
+def test_feed_volume_drop_fills_absent_days_with_zero(spark):
+    d0 = dt.date(2026, 11, 1)
+    arr = []
+    for i in range(10):
+        if i == 8:
+            continue                                   # no files: 0 bytes
+        size = 30 if i == 9 else 100
+        arr += [("ma.web.1", d0 + dt.timedelta(days=i), T0, size)]
+    arr += [("ma.web.1", d0 + dt.timedelta(days=2), T0, None)]    # unknown size is skipped
+    out = feeds.feed_volume_drop(table(spark, "arrivals", arr))
+    assert rows(out, "series", "day", "bytes", "prior_median") == sorted([
+        ("ma.web.1", d0 + dt.timedelta(days=8), 0, 100),
+        ("ma.web.1", d0 + dt.timedelta(days=9), 30, 100)], key=repr)
