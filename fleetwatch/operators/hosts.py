@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from fleetwatch.functions.columns import contains, seconds_between, utc_hour
 from fleetwatch.operators.relational import (absent_from, absent_from_null_aware,
                                              first_per_key, in_live_group,
-                                             present_in, union_all, with_machine)
+                                             present_in, previous_in_order, union_all,
+                                             with_machine)
 from fleetwatch.sources.schemas import HOST_FACT_TABLES
 
 MACHINE_COLUMNS = ("ip", "label", "datacenter", "replica", "status", "role", "nwtag")
@@ -40,6 +41,25 @@ def conflicting_machine_rows(machines: DataFrame) -> DataFrame:
             .filter(F.col("rows") >= 2))
 
 
+def host_status_changes(machines: DataFrame) -> DataFrame:
+    """Each host sync whose status differs from the host's previous sync.
+
+    Syncs are the distinct (ip, synced_at, status) rows, ordered per host by
+    synced_at and then status (NULL first); two rows of one instant with
+    different statuses are therefore one change at that instant.  A NULL
+    status differs from any other status.  The first sync of a host is not
+    a change.  The previous sync is found with
+    ``relational.previous_in_order``, so a host with very many syncs is
+    still sorted in many tasks.
+    """
+    syncs = machines.select("ip", "synced_at", "status").distinct()
+    with_prev = previous_in_order(syncs, ["ip"], "synced_at", ["status"])
+    changed = (F.col("previous_synced_at").isNotNull()
+               & ~F.col("status").eqNullSafe(F.col("previous_status")))
+    return with_prev.filter(changed).select("ip", "previous_synced_at", "previous_status",
+                                            "synced_at", "status")
+
+
 def hosts_in_live_regions(machine_regions: DataFrame, installs: DataFrame) -> DataFrame:
     """Region rows whose region has at least one host with an install record."""
     return in_live_group(machine_regions.select("ip", "region"), installs, "ip", "region")

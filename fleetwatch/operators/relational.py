@@ -116,6 +116,25 @@ def first_per_key_window(df: DataFrame, keys: Sequence[str], order: Order) -> Da
 
 # Time of the sentinel rows: after every real time, with room for the frame's +1.
 _AFTER_ALL = (1 << 63) - 2
+# Time of the sentinel rows that lead a chunk: before every real time.
+_BEFORE_ALL = -(1 << 63)
+
+
+def _with_time_chunks(df: DataFrame, t: str, out: str, chunks: int, accuracy: int) -> DataFrame:
+    """Add ``out``: the chunk of the long column ``t`` between global time quantiles.
+
+    The ``chunks - 1`` cuts are approximate quantiles of all of ``t`` (one
+    mergeable sketch, evaluated once as a scalar subquery); a row's chunk is
+    the number of cuts at or below its time, so equal times share a chunk
+    and every chunk holds about ``1/chunks`` of all rows.
+    """
+    bounds = "_chunk_bounds"
+    fractions = [i / chunks for i in range(1, chunks)]
+    cuts = df.agg(F.percentile_approx(t, fractions, accuracy)).scalar()
+    return (df.withColumn(bounds, cuts)
+            .withColumn(out, F.coalesce(F.size(F.filter(bounds, lambda b: b <= F.col(t))),
+                                        F.lit(0)).cast("int"))
+            .drop(bounds))
 
 
 def next_marked_time(df: DataFrame, keys: Sequence[str], time_col: str, marked: Column,
@@ -140,19 +159,14 @@ def next_marked_time(df: DataFrame, keys: Sequence[str], time_col: str, marked:
     are compared as longs (epoch microseconds for timestamps) and must be
     below ``2^63 - 2``.
     """
-    t, chunk, mark, first, sentinel, bounds = ("_nm_t", "_nm_chunk", "_nm_mark",
-                                               "_nm_first", "_nm_sentinel", "_nm_bounds")
+    t, chunk, mark, first, sentinel = ("_nm_t", "_nm_chunk", "_nm_mark", "_nm_first",
+                                       "_nm_sentinel")
     as_long = _orderable_long(df, time_col)
     if as_long is None:
         raise ValueError(f"{time_col} is not a time or integer column")
     base = (df.withColumn(t, as_long)
               .withColumn(mark, F.coalesce(marked, F.lit(False))))
-    fractions = [i / chunks for i in range(1, chunks)]
-    cuts = base.agg(F.percentile_approx(t, fractions, accuracy)).scalar()
-    chunked = (base.withColumn(bounds, cuts)
-               .withColumn(chunk, F.coalesce(
-                   F.size(F.filter(bounds, lambda b: b <= F.col(t))), F.lit(0)).cast("int"))
-               .drop(bounds))
+    chunked = _with_time_chunks(base, t, chunk, chunks, accuracy)
     marked_time = F.when(F.col(mark), F.col(time_col))
     per_chunk = chunked.groupBy(*keys, chunk).agg(F.min(marked_time).alias(first))
     later = Window.partitionBy(*keys).orderBy(chunk).rowsBetween(1, Window.unboundedFollowing)
@@ -170,6 +184,57 @@ def next_marked_time(df: DataFrame, keys: Sequence[str], time_col: str, marked:
             .select(*df.columns, out))
 
 
+def previous_in_order(df: DataFrame, keys: Sequence[str], time_col: str,
+                      carry: Sequence[str], prefix: str = "previous_", chunks: int = 64,
+                      accuracy: int = 10000) -> DataFrame:
+    """Add ``previous_<c>`` for ``time_col`` and each ``carry`` column: the row just before.
+
+    Rows are ordered within ``keys`` by ``time_col``, then by the ``carry``
+    columns ascending with NULLs first; the previous row is the one just
+    before in that order (``lag``).  Rows with a NULL time get NULL previous
+    values and are no row's previous.  Rows equal in time and every carried
+    column follow one another, so the later copy's previous values are its
+    own; pass distinct rows for a strict sequence.
+
+    As in ``next_marked_time``, the time axis is cut at global quantiles so
+    a key holding a large share of all rows is sorted in many tasks.  The
+    last row of each (key, chunk) is an arg-max aggregate; a window over at
+    most ``chunks`` rows per key carries the last row of the earlier chunks
+    forward, and it enters each chunk as a sentinel row that sorts first.
+    """
+    t, chunk, sentinel, last = "_pv_t", "_pv_chunk", "_pv_sentinel", "_pv_last"
+    as_long = _orderable_long(df, time_col)
+    if as_long is None:
+        raise ValueError(f"{time_col} is not a time or integer column")
+    values = [time_col, *carry]
+    outs = [f"{prefix}{c}" for c in values]
+    base = df.withColumn(t, as_long)
+    timed = _with_time_chunks(base.filter(F.col(t).isNotNull()), t, chunk, chunks, accuracy)
+    # max(struct) orders fields left to right with NULLs lowest, as the window below does.
+    ordered = F.struct(F.col(t).alias("t"), *[F.col(c).alias(f"v{i}")
+                                              for i, c in enumerate(carry)],
+                       F.col(time_col).alias("time"))
+    lasts = timed.groupBy(*keys, chunk).agg(F.max(ordered).alias(last))
+    earlier = (Window.partitionBy(*keys).orderBy(chunk)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carried = (lasts.withColumn(last, F.max(last).over(earlier))
+               .filter(F.col(last).isNotNull())
+               .select(*keys, chunk, F.lit(_BEFORE_ALL).alias(t),
+                       F.col(f"{last}.time").alias(time_col),
+                       *[F.col(f"{last}.v{i}").alias(c) for i, c in enumerate(carry)],
+                       F.lit(True).alias(sentinel)))
+    both = (timed.withColumn(sentinel, F.lit(False))
+            .unionByName(carried, allowMissingColumns=True))
+    order = Window.partitionBy(*keys, chunk).orderBy(
+        F.col(t).asc_nulls_first(), *[F.col(c).asc_nulls_first() for c in carry])
+    found = both.select("*", *[F.lag(c).over(order).alias(o) for c, o in zip(values, outs)])
+    kept = found.filter(~F.col(sentinel)).select(*df.columns, *outs)
+    untimed = base.filter(F.col(t).isNull()).select(
+        *df.columns, *[F.lit(None).cast(df.schema[c].dataType).alias(o)
+                       for c, o in zip(values, outs)])
+    return kept.unionByName(untimed)
+
+
 def with_machine(facts: DataFrame, machines: DataFrame,
                  machine_cols: Sequence[str]) -> DataFrame:
     """Inner equi-join of facts to the host table on ``ip``.

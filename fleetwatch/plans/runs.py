@@ -56,6 +56,10 @@ def latest_machine_rows(spark: SparkSession, root: str) -> DataFrame:
     return hosts.latest_machine_rows(open_tables(spark, root).machines)
 
 
+def host_status_changes(spark: SparkSession, root: str) -> DataFrame:
+    return hosts.host_status_changes(open_tables(spark, root).machines)
+
+
 def conflicting_machine_rows(spark: SparkSession, root: str) -> DataFrame:
     return hosts.conflicting_machine_rows(open_tables(spark, root).machines)
 

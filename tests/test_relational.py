@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetwatch.operators.relational import (absent_from, absent_from_null_aware,
                                              first_per_key, in_live_group,
-                                             next_marked_time)
+                                             next_marked_time, previous_in_order)
 
 
 def _random_rows(n, seed):
@@ -92,3 +92,34 @@ def test_next_marked_time_matches_brute_force(spark, chunks):
     assert out.columns == ["k", "t", "m", "next_t"]
     got = sorted((tuple(r) for r in out.collect()), key=repr)
     assert got == _next_marked_brute_force(rows_in)
+
+
+def _previous_brute_force(rows):
+    out = []
+    for key, t, v in rows:
+        if t is None:
+            out.append((key, t, v, None, None))
+            continue
+        # Same key, earlier in (t, v) order with NULL v first; ties give the copy itself.
+        rank = lambda r: (r[1], r[2] is not None, r[2] or "")
+        before = [r for r in rows if r[0] == key and r[1] is not None and rank(r) <= rank((key, t, v))]
+        before.sort(key=rank)
+        me = before.index((key, t, v))
+        prev = before[me - 1] if me > 0 else None
+        out.append((key, t, v, prev[1] if prev else None, prev[2] if prev else None))
+    return sorted(out, key=repr)
+
+
+@pytest.mark.parametrize("chunks", [1, 3, 64])
+def test_previous_in_order_matches_brute_force(spark, chunks):
+    rnd = random.Random(100 + chunks)
+    rows_in = set()
+    while len(rows_in) < 300:
+        key = rnd.choice(["hot"] * 6 + ["a", "b", None])   # one key holds most rows
+        rows_in.add((key, rnd.choice([None] + list(range(60))), rnd.choice([None, "x", "y"])))
+    rows_in = sorted(rows_in, key=repr)
+    df = spark.createDataFrame(rows_in, "k string, t bigint, v string")
+    out = previous_in_order(df, ["k"], "t", ["v"], chunks=chunks)
+    assert out.columns == ["k", "t", "v", "previous_t", "previous_v"]
+    got = sorted((tuple(r) for r in out.collect()), key=repr)
+    assert got == _previous_brute_force(rows_in)
