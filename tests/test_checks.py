@@ -209,3 +209,20 @@ def test_feed_volume_drop_fills_absent_days_with_zero(spark):
     assert rows(out, "series", "day", "bytes", "prior_median") == sorted([
         ("ma.web.1", d0 + dt.timedelta(days=8), 0, 100),
         ("ma.web.1", d0 + dt.timedelta(days=9), 30, 100)], key=repr)
+
+
+def test_host_status_changes_null_and_same_instant(spark):
+    t = [T0 + dt.timedelta(hours=h) for h in range(4)]
+    machines = table(spark, "machines", [
+        host("h1", status="ACTIVE", synced_at=t[0]), host("h1", status="ACTIVE", synced_at=t[1]),
+        host("h1", status=None, synced_at=t[2]), host("h1", status="DRAINING", synced_at=t[2]),
+        host("h1", status="DRAINING", synced_at=t[3]), host("h1", status="DRAINING", synced_at=t[3]),
+        host("h2", status="ACTIVE", synced_at=t[0])])
+    out = hosts.host_status_changes(machines).selectExpr(
+        "ip", "unix_seconds(previous_synced_at) AS before", "previous_status",
+        "unix_seconds(synced_at) AS after", "status")
+    s = [int(x.timestamp()) for x in t]
+    assert rows(out, "ip", "before", "previous_status", "after", "status") == sorted([
+        ("h1", s[1], "ACTIVE", s[2], None),          # NULL differs from ACTIVE
+        ("h1", s[2], None, s[2], "DRAINING"),         # two statuses at one instant
+    ], key=repr)
