@@ -114,3 +114,30 @@ def report_severity_summary(findings: DataFrame) -> DataFrame:
     """Per report section: how many findings fall in each severity."""
     return (findings.groupBy("report", "section_no", "check_name", "severity")
             .agg(F.count(F.lit(1)).alias("findings")))
+
+
+DIFF_KEYS = ("report", "section_no", "check_name", "severity", "cells")
+
+
+def report_diff(current: DataFrame, previous: DataFrame, report_date: dt.date,
+                previous_date: dt.date) -> DataFrame:
+    """Findings new in ``current`` or gone since ``previous``, per report section.
+
+    Findings are compared whole (report, section, check, severity and
+    cells) as bags: a finding listed three times before and once now gives
+    two ``resolved`` rows.  ``change`` is ``new`` or ``resolved``.  Both
+    sides are marked +1 / -1 and summed per finding in one partially
+    aggregated shuffle, so a finding repeated many times moves once per map
+    task; only net differences are expanded back into rows.
+    """
+    keys = list(DIFF_KEYS)
+    marked = (current.select(*keys, F.lit(1).alias("_side"))
+              .unionByName(previous.select(*keys, F.lit(-1).alias("_side"))))
+    net = (marked.groupBy(*keys).agg(F.sum("_side").alias("_net"))
+           .filter(F.col("_net") != 0))
+    copies = F.explode(F.array_repeat(F.lit(True), F.abs(F.col("_net")).cast("int")))
+    return net.select(
+        "report", F.lit(previous_date).cast("date").alias("previous_date"),
+        F.lit(report_date).cast("date").alias("report_date"), "section_no", "check_name",
+        "severity", F.when(F.col("_net") > 0, F.lit("new")).otherwise(F.lit("resolved"))
+        .alias("change"), "cells", copies.alias("_copy")).drop("_copy")

@@ -330,6 +330,20 @@ def storage_backlog_report(spark: SparkSession, root: str) -> DataFrame:
     return jobs.read_report(spark, base, REPORT_DATE).select(*reports.FINDING_COLUMNS)
 
 
+def report_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Storage findings new or gone between the last two data days.
+
+    The daily storage report is written for both days from the facts known
+    by the end of each day, read back, and compared.
+    """
+    base = _output_base(spark, "storage_backlog_report_by_day")
+    previous, current = GAP_AS_OF - dt.timedelta(days=1), GAP_AS_OF
+    for day in (previous, current):
+        jobs.run_storage_backlog_report(spark, root, base, day, through_report_date=True)
+    return reports.report_diff(jobs.read_report(spark, base, current),
+                               jobs.read_report(spark, base, previous), current, previous)
+
+
 def render_html_rows(spark: SparkSession, root: str) -> DataFrame:
     findings = reports.storage_backlog_findings(open_tables(spark, root), REPORT_DATE)
     return reports.render_html_rows(findings)

@@ -58,3 +58,16 @@ HOST_FACT_TABLES: tuple[str, ...] = (
     "machine_regions", "installs", "heartbeats", "holds", "input_dirs",
     "daily_transfers", "transfer_dirs", "store_dirs",
 )
+
+# The event time of each table that has one: when a row's fact happened.
+# Reading the tables "as of" a moment keeps only rows whose event time is
+# before it (``store_dirs.observed_at`` is epoch seconds).
+EVENT_TIME_COLUMNS: dict[str, str] = {
+    "machines": "synced_at",
+    "installs": "installed_at",
+    "heartbeats": "seen_at",
+    "holds": "held_at",
+    "store_dirs": "observed_at",
+    "arrivals": "arrived_at",
+    "result_dumps": "taken_at",
+}

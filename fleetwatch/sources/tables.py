@@ -8,6 +8,7 @@ type fails at analysis time instead of producing wrong answers later.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ from pyspark.sql.types import (DateType, LongType, StringType, StructType,
                                ShortType, ByteType)
 
 from fleetwatch.session import pin_utc
-from fleetwatch.sources.schemas import FLEET_TABLES, SCHEMAS
+from fleetwatch.sources.schemas import EVENT_TIME_COLUMNS, FLEET_TABLES, SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -75,24 +76,48 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return conform(df, SCHEMAS[name], name)
 
 
+def before(df: DataFrame, name: str, until: dt.datetime) -> DataFrame:
+    """Rows of table ``name`` whose event time is before ``until`` (tables without one: all).
+
+    The bound is on the raw column, so it reaches the Parquet scan.  A row
+    with a NULL event time is not known to be before ``until`` and is left out.
+    """
+    column = EVENT_TIME_COLUMNS.get(name)
+    if column is None:
+        return df
+    if until.tzinfo is None:
+        until = until.replace(tzinfo=dt.timezone.utc)
+    if isinstance(df.schema[column].dataType, LongType):
+        bound = F.lit(int(until.timestamp()))
+    else:
+        bound = F.lit(until).cast("timestamp")
+    return df.filter(F.col(column) < bound)
+
+
 @dataclass(frozen=True)
 class FleetTables:
-    """Lazily opened fleet tables under one root folder."""
+    """Lazily opened fleet tables under one root folder.
+
+    With ``until`` set, each table keeps only the rows whose event time is
+    before it (``before``), which gives the tables as they stood then.
+    """
 
     spark: SparkSession
     root: str
+    until: dt.datetime | None = None
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
-            return read_table(self.spark, self.root, name)
+            return self.table(name)
         raise AttributeError(name)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        df = read_table(self.spark, self.root, name)
+        return df if self.until is None else before(df, name, self.until)
 
 
-def open_tables(spark: SparkSession, root: str) -> FleetTables:
-    return FleetTables(spark, root)
+def open_tables(spark: SparkSession, root: str, until: dt.datetime | None = None) -> FleetTables:
+    return FleetTables(spark, root, until)
 
 
 def load_fleet_tables(spark: SparkSession, root: str,

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetwatch.plans import runs
+from fleetwatch.plans.reports import report_diff
+from fleetwatch.sources.tables import open_tables
 
 BATCH_CHECKS = [
     "uninstalled_hosts", "held_fetchers", "stale_input_dirs", "outgoing_files_by_replica",
@@ -41,3 +45,34 @@ def test_backlog_size_bound_is_pushed_to_parquet(spark, sf0001):
 def test_current_state_is_partially_aggregated(spark, sf0001):
     text = plan_text(runs.store_snapshot(spark, sf0001))
     assert "partial_min" in text
+
+
+def test_report_diff_counts_copies_both_ways(spark):
+    schema = "report string, section_no int, check_name string, severity string, cells array<string>"
+    before = spark.createDataFrame(
+        [("storage", 1, "store_backlog", "warning", ["h1", "41"])] * 3
+        + [("storage", 2, "nonempty_store_dirs", "ok", ["h2", ""])], schema)
+    now = spark.createDataFrame(
+        [("storage", 1, "store_backlog", "warning", ["h1", "41"]),
+         ("storage", 1, "store_backlog", "critical", ["h1", "80"]),
+         ("storage", 2, "nonempty_store_dirs", "ok", ["h2", ""])], schema)
+    d0, d1 = dt.date(2026, 11, 29), dt.date(2026, 11, 30)
+    out = report_diff(now, before, d1, d0)
+    assert out.columns == ["report", "previous_date", "report_date", "section_no", "check_name",
+                           "severity", "change", "cells"]
+    got = sorted((r.section_no, r.severity, r.change, tuple(r.cells), r.previous_date, r.report_date)
+                 for r in out.collect())
+    assert got == [(1, "critical", "new", ("h1", "80"), d0, d1),
+                   (1, "warning", "resolved", ("h1", "41"), d0, d1),
+                   (1, "warning", "resolved", ("h1", "41"), d0, d1)]
+
+
+def test_tables_until_keep_earlier_facts_only(spark, sf0001):
+    cut = dt.datetime(2026, 11, 15, tzinfo=dt.timezone.utc)
+    full, early = open_tables(spark, sf0001), open_tables(spark, sf0001, until=cut)
+    assert early.store_dirs.filter(F.col("observed_at") >= int(cut.timestamp())).count() == 0
+    assert 0 < early.store_dirs.count() < full.store_dirs.count()
+    assert early.holds.filter(F.col("held_at") >= F.lit(cut)).count() == 0
+    assert early.input_dirs.count() == full.input_dirs.count()      # no event time
+    text = plan_text(early.store_dirs)
+    assert "LessThan(observed_at," in text
