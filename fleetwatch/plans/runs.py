@@ -333,15 +333,13 @@ def storage_backlog_report(spark: SparkSession, root: str) -> DataFrame:
 def report_diff(spark: SparkSession, root: str) -> DataFrame:
     """Storage findings new or gone between the last two data days.
 
-    The daily storage report is written for both days from the facts known
-    by the end of each day, read back, and compared.
+    Each day's storage report is built from the facts timestamped before
+    that day's end, and the two are compared in the same plan.
     """
-    base = _output_base(spark, "storage_backlog_report_by_day")
     previous, current = GAP_AS_OF - dt.timedelta(days=1), GAP_AS_OF
-    for day in (previous, current):
-        jobs.run_storage_backlog_report(spark, root, base, day, through_report_date=True)
-    return reports.report_diff(jobs.read_report(spark, base, current),
-                               jobs.read_report(spark, base, previous), current, previous)
+    findings = {day: reports.storage_backlog_findings(
+        open_tables(spark, root, jobs.end_of_day(day)), day) for day in (previous, current)}
+    return reports.report_diff(findings[current], findings[previous], current, previous)
 
 
 def render_html_rows(spark: SparkSession, root: str) -> DataFrame:
