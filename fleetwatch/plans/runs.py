@@ -13,7 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwatch.operators import feeds, holds, hosts, pipeline, storage
+from fleetwatch.operators import feeds, holds, hosts, pipeline, storage, summary
 from fleetwatch.plans import jobs, reports
 from fleetwatch.session import checkpoint_root
 from fleetwatch.sources import dumps
@@ -260,6 +260,11 @@ def top_backlog_directories(spark: SparkSession, root: str) -> DataFrame:
     return storage.top_backlog_directories(open_tables(spark, root).store_dirs)
 
 
+def replica_health_summary(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return summary.replica_health_summary(t.machines, t.heartbeats, t.holds, t.store_dirs)
+
+
 # --- feeds ---------------------------------------------------------------------
 
 def data_gaps(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from fleetwatch.operators import feeds, holds, hosts, pipeline, storage
+from fleetwatch.operators import feeds, holds, hosts, pipeline, storage, summary
 from tests.rows import T0, hold, host, store, table
 
 GIB = 1024 * 1024
@@ -226,3 +226,22 @@ def test_host_status_changes_null_and_same_instant(spark):
         ("h1", s[1], "ACTIVE", s[2], None),          # NULL differs from ACTIVE
         ("h1", s[2], None, s[2], "DRAINING"),         # two statuses at one instant
     ], key=repr)
+
+
+def test_replica_health_summary_uses_latest_host_row(spark):
+    later = T0 + dt.timedelta(hours=1)
+    machines = table(spark, "machines", [
+        host("h1", replica="r0", synced_at=T0), host("h1", replica="r1", synced_at=later),
+        host("h2", replica="r1"), host("h3", replica=None, label="DB_VD_SPARE1")])
+    beats = spark.createDataFrame([("h2", T0, T0, "1.0"), ("h2", T0, T0, "1.0")],
+                                  "ip string, seen_at timestamp, received_at timestamp, "
+                                  "agent_version string")
+    store_dirs = table(spark, "store_dirs", [
+        store("h1", total_size=30 * GIB, observed_at=1), store("h1", total_size=1, observed_at=2),
+        store("h1", "/db/in/1", total_size=25 * GIB), store("h1", "/db/backup/error", total_size=GIB * 90),
+        store("h9", total_size=90 * GIB)])
+    holds_t = table(spark, "holds", [hold("h1", reason="TICKET-9"), hold("h3", reason="TICKET-9")])
+    out = summary.replica_health_summary(machines, beats, holds_t, store_dirs)
+    assert rows(out, "replica", "hosts", "silent_hosts", "held_hosts", "dirs", "dirs_over_limit",
+                "backlog_gb") == sorted([("r1", 2, 1, 1, 2, 1, 25), (None, 1, 1, 0, 0, 0, 0)],
+                                        key=repr)
