@@ -154,6 +154,24 @@ def stale_heartbeat_hosts(machines_latest: DataFrame, heartbeats: DataFrame,
         "ip", "label", "status", "last_seen")
 
 
+def heartbeat_gaps(heartbeats: DataFrame) -> DataFrame:
+    """Per reporting ip, each UTC hour between its first and last heartbeat hour with no heartbeat.
+
+    Hours are taken from ``seen_at``.  The reporting hours are one partial
+    aggregate per (ip, hour); each host's calendar of hours comes from
+    ``explode(sequence())`` on one row per host, so its size follows the
+    host's time span, not its number of heartbeats; an anti join on (ip,
+    hour) leaves the missing hours.
+    """
+    hours = heartbeats.select("ip", utc_hour("seen_at").alias("hour")).distinct()
+    span = (hours.filter(F.col("hour").isNotNull()).groupBy("ip")
+            .agg(F.min("hour").alias("_first"), F.max("hour").alias("_last")))
+    calendar = span.select("ip", F.explode(F.sequence("_first", "_last",
+                                                       F.expr("INTERVAL 1 HOUR")))
+                           .alias("hour"))
+    return calendar.join(hours, ["ip", "hour"], "left_anti").select("ip", "hour")
+
+
 def agent_version_mix(heartbeats: DataFrame) -> DataFrame:
     """Hosts per agent version, judged by each host's latest heartbeat."""
     latest = first_per_key(heartbeats.select("ip", "seen_at", "received_at", "agent_version"),

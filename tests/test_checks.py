@@ -245,3 +245,13 @@ def test_replica_health_summary_uses_latest_host_row(spark):
     assert rows(out, "replica", "hosts", "silent_hosts", "held_hosts", "dirs", "dirs_over_limit",
                 "backlog_gb") == sorted([("r1", 2, 1, 1, 2, 1, 25), (None, 1, 1, 0, 0, 0, 0)],
                                         key=repr)
+
+
+def test_heartbeat_gaps_between_first_and_last_hour(spark):
+    beat = lambda ip, h, m=0: (ip, T0 + dt.timedelta(hours=h, minutes=m), T0, "1.0")
+    beats = spark.createDataFrame(
+        [beat("h1", 0), beat("h1", 1, 30), beat("h1", 1, 45), beat("h1", 4), beat("h2", 3)],
+        "ip string, seen_at timestamp, received_at timestamp, agent_version string")
+    out = hosts.heartbeat_gaps(beats).selectExpr("ip", "unix_seconds(hour) AS hour")
+    start = int(T0.timestamp())
+    assert rows(out, "ip", "hour") == [("h1", start + 2 * 3600), ("h1", start + 3 * 3600)]
