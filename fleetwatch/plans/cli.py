@@ -3,6 +3,8 @@
     python -m fleetwatch.plans.cli host-report    --tables ROOT --out OUT --date 2026-12-01
     python -m fleetwatch.plans.cli storage-report --tables ROOT --out OUT --date 2026-12-01
     python -m fleetwatch.plans.cli gap-report     --tables ROOT --out OUT --as-of 2026-11-30
+    python -m fleetwatch.plans.cli validate       --tables ROOT --out OUT --date 2026-12-01
+    python -m fleetwatch.plans.cli report-diff    --tables ROOT --out OUT --date 2026-11-30
     python -m fleetwatch.plans.cli check NAME     --tables ROOT --out OUT
 
 Under ``spark-submit`` the session comes from the submit settings; run
@@ -27,7 +29,7 @@ def _date(text: str) -> dt.date:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="fleetwatch")
     sub = parser.add_subparsers(dest="command", required=True)
-    for name in ("host-report", "storage-report"):
+    for name in ("host-report", "storage-report", "validate", "report-diff"):
         p = sub.add_parser(name)
         p.add_argument("--tables", required=True)
         p.add_argument("--out", required=True)
@@ -50,6 +52,10 @@ def main(argv: list[str] | None = None) -> int:
         print(jobs.run_storage_backlog_report(spark, args.tables, args.out, args.date))
     elif args.command == "gap-report":
         print(jobs.run_data_gap_report(spark, args.tables, args.out, args.as_of))
+    elif args.command == "validate":
+        print(jobs.run_validation(spark, args.tables, args.out, args.date))
+    elif args.command == "report-diff":
+        print(jobs.run_storage_report_diff(spark, args.tables, args.out, args.date))
     else:
         fn = getattr(runs, args.name, None)
         if fn is None or args.name.startswith("_") or not callable(fn):

@@ -345,10 +345,7 @@ def report_diff(spark: SparkSession, root: str) -> DataFrame:
     Each day's storage report is built from the facts timestamped before
     that day's end, and the two are compared in the same plan.
     """
-    previous, current = GAP_AS_OF - dt.timedelta(days=1), GAP_AS_OF
-    findings = {day: reports.storage_backlog_findings(
-        open_tables(spark, root, jobs.end_of_day(day)), day) for day in (previous, current)}
-    return reports.report_diff(findings[current], findings[previous], current, previous)
+    return jobs.storage_report_diff(spark, root, GAP_AS_OF)
 
 
 def render_html_rows(spark: SparkSession, root: str) -> DataFrame:
