@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, TimestampNTZType, TimestampType
+from pyspark.sql.types import TimestampNTZType, TimestampType
 
 from fleetwatch.sources.schemas import FLEET_TABLES
 
