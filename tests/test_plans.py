@@ -20,6 +20,8 @@ BATCH_CHECKS = [
     "data_gaps", "store_backlog_current", "silent_hosts", "silent_hosts_null_aware",
     "hold_durations", "current_holds", "store_growth", "backlog_by_datacenter",
     "parse_result_dumps", "validate_fleet_tables", "render_html_rows", "data_gap_original_flags",
+    "store_backlog_trend", "hold_reason_tickets", "feed_volume_drop", "host_status_changes",
+    "report_diff", "replica_health_summary", "heartbeat_gaps", "unknown_host_facts",
 ]
 
 
@@ -76,3 +78,15 @@ def test_tables_until_keep_earlier_facts_only(spark, sf0001):
     assert early.input_dirs.count() == full.input_dirs.count()      # no event time
     text = plan_text(early.store_dirs)
     assert "LessThan(observed_at," in text
+
+
+@pytest.mark.parametrize("name,chunk", [("hold_durations", "_nm_chunk"),
+                                        ("host_status_changes", "_pv_chunk")])
+def test_sequence_windows_are_split_by_time_chunk(spark, sf0001, name, chunk):
+    """Every window over a host or host service is per time chunk, or runs over its chunk rows."""
+    text = plan_text(getattr(runs, name)(spark, sf0001))
+    windows = [line for line in text.splitlines() if "windowspecdefinition(ip" in line]
+    assert windows
+    for line in windows:
+        spec = line.split("windowspecdefinition(", 1)[1]
+        assert chunk in spec.split("specifiedwindowframe", 1)[0], line
