@@ -150,3 +150,25 @@ def hold_reason_tickets(holds: DataFrame) -> DataFrame:
                  F.countDistinct("service").alias("services"),
                  F.min("held_at").alias("first_held_at"),
                  F.max("held_at").alias("last_held_at")))
+
+
+def hold_reopen_rate(holds: DataFrame, within_s: int = 86400) -> DataFrame:
+    """Per service: resumes, and how many were followed by a new hold within ``within_s``.
+
+    Resumes and holds (suspend or stop) are taken as distinct (ip, service,
+    time) instants.  A resume is reopened when the same host service has a
+    hold strictly after it and at most ``within_s`` seconds later; the next
+    hold is found with ``relational.next_marked_time``, so no resume-hold
+    pairs are formed and a busy host service is spread over many tasks.
+    """
+    instants = (holds.filter(F.col("action").isin("resume", *HOLD_ACTIONS))
+                .select("ip", "service", "held_at",
+                        F.col("action").isin(*HOLD_ACTIONS).alias("is_hold"))
+                .distinct())
+    with_next = next_marked_time(instants, ["ip", "service"], "held_at", F.col("is_hold"),
+                                 "next_hold_at")
+    resumes = with_next.filter(~F.col("is_hold"))
+    reopened = seconds_between("held_at", "next_hold_at") <= within_s
+    return (resumes.groupBy("service")
+            .agg(F.count(F.lit(1)).alias("resumes"),
+                 F.count(F.when(reopened, 1)).alias("reopened_within_day")))

@@ -135,6 +135,10 @@ def hold_reason_tickets(spark: SparkSession, root: str) -> DataFrame:
     return holds.hold_reason_tickets(open_tables(spark, root).holds)
 
 
+def hold_reopen_rate(spark: SparkSession, root: str) -> DataFrame:
+    return holds.hold_reopen_rate(open_tables(spark, root).holds)
+
+
 def hold_activity_by_service(spark: SparkSession, root: str) -> DataFrame:
     return holds.hold_activity_by_service(open_tables(spark, root).holds)
 

@@ -255,3 +255,14 @@ def test_heartbeat_gaps_between_first_and_last_hour(spark):
     out = hosts.heartbeat_gaps(beats).selectExpr("ip", "unix_seconds(hour) AS hour")
     start = int(T0.timestamp())
     assert rows(out, "ip", "hour") == [("h1", start + 2 * 3600), ("h1", start + 3 * 3600)]
+
+
+def test_hold_reopen_rate_day_boundary(spark):
+    day = dt.timedelta(days=1)
+    rows_in = [hold("h1", "resume", "db", None, T0), hold("h1", "stop", "db", "x", T0 + day),
+               hold("h1", "resume", "db", None, T0 + 2 * day),
+               hold("h1", "suspend", "db", "y", T0 + 3 * day + dt.timedelta(seconds=1)),
+               hold("h2", "resume", "db", None, T0), hold("h2", "suspend", "db", "z", T0),
+               hold("h2", "resume", "webdb", None, T0), hold("h2", "resume", "webdb", "again", T0)]
+    out = holds.hold_reopen_rate(table(spark, "holds", rows_in))
+    assert rows(out, "service", "resumes", "reopened_within_day") == [("db", 3, 1), ("webdb", 1, 0)]
