@@ -23,6 +23,7 @@ from fleetwatch.sources.tables import open_tables
 
 REPORT_DATE = dt.date(2026, 12, 1)          # run date of the daily reports
 GAP_AS_OF = dt.date(2026, 11, 30)            # last data day the gap job checks
+SPAN_FIRST_DAY = dt.date(2026, 11, 1)        # first day of the daily trends
 HEARTBEAT_AS_OF = dt.datetime(2026, 12, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
@@ -273,6 +274,12 @@ def replica_health_summary(spark: SparkSession, root: str) -> DataFrame:
     return summary.replica_health_summary(t.machines, t.heartbeats, t.holds, t.store_dirs)
 
 
+def replica_health_trend(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return summary.replica_health_trend(t.machines, t.heartbeats, t.holds, t.store_dirs,
+                                        SPAN_FIRST_DAY, GAP_AS_OF)
+
+
 # --- feeds ---------------------------------------------------------------------
 
 def data_gaps(spark: SparkSession, root: str) -> DataFrame:

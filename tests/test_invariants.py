@@ -36,3 +36,22 @@ def test_same_rows_for_one_or_many_partitions(spark, odd, name):
     one = CHECKS[name](lambda n: tables.table(n).repartition(1))
     many = CHECKS[name](lambda n: tables.table(n).repartition(13, "ip" if n != "arrivals" else "series"))
     assert _bag(one) == _bag(many)
+
+
+@pytest.mark.parametrize("root", ["sf0001", "odd"])
+def test_replica_health_trend_equals_the_summary_run_per_day(spark, request, root):
+    """One pass over the span gives what the summary gives on each day's earlier facts."""
+    folder = request.getfixturevalue(root)
+    first, last = dt.date(2026, 11, 1), dt.date(2026, 11, 30)
+    t = open_tables(spark, folder)
+    trend = summary.replica_health_trend(t.machines, t.heartbeats, t.holds, t.store_dirs,
+                                         first, last)
+    got = {}
+    for r in trend.collect():
+        got.setdefault(r.day, []).append(tuple(r)[1:])
+    assert sorted(got) == [first + dt.timedelta(days=i) for i in range(30)]
+    for day in (first, dt.date(2026, 11, 7), dt.date(2026, 11, 18), last):
+        until = dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
+        a = open_tables(spark, folder, until)
+        want = summary.replica_health_summary(a.machines, a.heartbeats, a.holds, a.store_dirs)
+        assert sorted(got[day], key=repr) == _bag(want), day
