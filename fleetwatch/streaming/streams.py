@@ -188,15 +188,19 @@ def run_to_table(spark: SparkSession, source_root: str, spec: StreamSpec) -> Dat
     return read_upsert_table(spark, table, spec.keys, empty_schema)
 
 
-def run_store_backlog_stream(spark: SparkSession, source_root: str) -> DataFrame:
+def run_store_backlog_stream(spark: SparkSession, source_root: str,
+                             base: str | None = None) -> DataFrame:
     """Keep the current-state backlog check up to date from store_dirs and holds streams.
 
     Two streams maintain two tables: each directory's latest observation and
     the set of hosts with a qualifying hold.  The check itself is a batch
     query over those tables and the host table, so a newer observation
-    replaces its directory's row and a new hold removes its host.
+    replaces its directory's row and a new hold removes its host.  ``base``
+    holds the tables and checkpoints (a fresh folder under the checkpoint
+    root by default); running again with the same ``base`` picks up only
+    files that arrived since.
     """
-    base = scratch_path(spark, "streams/store_backlog")
+    base = base or scratch_path(spark, "streams/store_backlog")
     machines = read_table(spark, source_root, "machines")
     state_spec = StreamSpec("store_backlog_state", "store_dirs", ("ip", "directory"),
                             current_backlog_state_updates)

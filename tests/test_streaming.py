@@ -8,11 +8,13 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from fleetwatch.operators import holds as hold_ops
+from fleetwatch.operators import storage
 from fleetwatch.operators.relational import first_per_key
 from fleetwatch.sources.schemas import SCHEMAS
 from fleetwatch.streaming import streams
+from fleetwatch.sources.tables import open_tables
 from fleetwatch.streaming.upsert import read_upsert_table
-from tests.rows import T0, hold, store
+from tests.rows import T0, hold, host, store
 
 H = dt.timedelta(hours=1)
 
@@ -87,3 +89,27 @@ def test_current_holds_in_any_arrival_order(spark, scratch):
     want = hold_ops.current_holds(spark.createDataFrame(late_first + early_later, SCHEMAS["holds"]))
     cols = ["ip", "service", "action", "reason", "held"]
     assert _bag(got, cols) == _bag(want, cols) == [("h1", "db", "resume", None, False)]
+
+
+def test_store_backlog_stream_replaces_rows_and_drops_held_hosts(spark, scratch):
+    gib = 1024 * 1024
+    root, base = f"{scratch}/src", f"{scratch}/run"
+    _append(spark, root, "machines", [host("h1"), host("h2")])
+    _append(spark, root, "store_dirs", [store("h1", total_size=30 * gib, observed_at=100),
+                                        store("h2", total_size=50 * gib, observed_at=100)])
+    _append(spark, root, "holds", [hold("h1", action="resume", reason="TICKET-1")])
+    first = streams.run_store_backlog_stream(spark, root, base)
+    assert _bag(first, ["ip", "directory", "backlog_gb", "severity"]) == [
+        ("h1", "/db/in/0", 30, "ok"), ("h2", "/db/in/0", 50, "warning")]
+    # Later files: a newer, smaller observation; an older, larger one that must not win;
+    # a new directory; and a ticketed hold on h2.  The second run resumes from the checkpoints.
+    _append(spark, root, "store_dirs", [store("h1", total_size=10 * gib, observed_at=200),
+                                        store("h1", total_size=99 * gib, observed_at=50),
+                                        store("h1", "/db/in/1", total_size=90 * gib, observed_at=150)])
+    _append(spark, root, "holds", [hold("h2", action="suspend", reason="TICKET-2")])
+    second = streams.run_store_backlog_stream(spark, root, base)
+    assert _bag(second, ["ip", "directory", "backlog_gb", "severity"]) == [
+        ("h1", "/db/in/1", 90, "critical")]
+    t = open_tables(spark, root)
+    batch = storage.store_backlog_current(t.machines, t.store_dirs, t.holds)
+    assert _bag(second, second.columns) == _bag(batch, second.columns)
