@@ -113,3 +113,14 @@ def test_store_backlog_stream_replaces_rows_and_drops_held_hosts(spark, scratch)
     t = open_tables(spark, root)
     batch = storage.store_backlog_current(t.machines, t.store_dirs, t.holds)
     assert _bag(second, second.columns) == _bag(batch, second.columns)
+
+
+def test_heartbeat_six_hours_late_after_watermark_moved(spark, scratch):
+    root, base = f"{scratch}/src", f"{scratch}/run"
+    _append(spark, root, "heartbeats", [("h1", T0 + 10 * H, T0 + 10 * H, "4.2.0")])
+    _drain(spark, streams.heartbeat_hourly, root, base)           # event time now at T0 + 10h
+    _append(spark, root, "heartbeats", [("h2", T0 + 4 * H, T0 + 10 * H, "4.2.0")])   # 6 h late
+    got = _drain(spark, streams.heartbeat_hourly, root, base)
+    assert _bag(got.select("ip", F.unix_micros("hour").alias("h"), "beats"), ["ip", "h", "beats"]) == [
+        ("h1", int((T0 + 10 * H).timestamp()) * 1_000_000, 1),
+        ("h2", int((T0 + 4 * H).timestamp()) * 1_000_000, 1)]
