@@ -43,9 +43,13 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--tables", required=True)
     p.add_argument("--out", required=True)
     p.add_argument("--master", default=None)
+    for command in sub.choices.values():
+        command.add_argument("--shuffle-partitions", type=int, default=None,
+                             help="initial shuffle partitions; size for the largest table")
     args = parser.parse_args(argv)
 
-    spark = build_session(master=getattr(args, "master", None))
+    spark = build_session(master=getattr(args, "master", None),
+                          shuffle_partitions=args.shuffle_partitions)
     if args.command == "host-report":
         print(jobs.run_host_health_report(spark, args.tables, args.out, args.date))
     elif args.command == "storage-report":

@@ -31,7 +31,10 @@ def build_session(master: str | None = None, app_name: str = "fleetwatch",
 
     ``master`` is left to ``spark-submit`` when None.  On a cluster, size
     ``shuffle_partitions`` so that one shuffle partition holds roughly
-    100-200 MB of the largest fact table.
+    100-200 MB of the largest fact table's shuffled rows (about 800,000 for
+    a full shuffle of 100 TB).  Adaptive execution merges partitions that
+    turn out small but never splits large ones, so the number is also used
+    as the initial partition count that it coalesces from.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -39,7 +42,9 @@ def build_session(master: str | None = None, app_name: str = "fleetwatch",
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
-        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder = (builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+                   .config("spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+                           str(shuffle_partitions)))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
