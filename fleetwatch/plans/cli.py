@@ -6,6 +6,8 @@
     python -m fleetwatch.plans.cli validate       --tables ROOT --out OUT --date 2026-12-01
     python -m fleetwatch.plans.cli report-diff    --tables ROOT --out OUT --date 2026-11-30
     python -m fleetwatch.plans.cli check NAME     --tables ROOT --out OUT
+    python -m fleetwatch.plans.cli stream NAME    --tables ROOT --table T --checkpoint C
+                                                  [--every "5 minutes" | --once]
 
 Under ``spark-submit`` the session comes from the submit settings; run
 directly, a local session is started.  Each command prints the folder it
@@ -20,6 +22,11 @@ import sys
 
 from fleetwatch.plans import jobs, runs
 from fleetwatch.session import build_session
+from fleetwatch.streaming import streams
+
+# Streams the command line can run, by name.
+STREAMS = {spec.name: spec for spec in (streams.heartbeat_hourly, streams.store_state,
+                                        streams.arrival_counts, streams.holds_current)}
 
 
 def _date(text: str) -> dt.date:
@@ -38,6 +45,13 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--tables", required=True)
     p.add_argument("--out", required=True)
     p.add_argument("--as-of", required=True, type=_date)
+    p = sub.add_parser("stream", help="keep a table up to date from files arriving under --tables")
+    p.add_argument("name", choices=sorted(STREAMS))
+    p.add_argument("--tables", required=True)
+    p.add_argument("--table", required=True, help="folder of the maintained table")
+    p.add_argument("--checkpoint", required=True, help="shared folder for the stream's state")
+    p.add_argument("--every", default="1 minute", help="trigger interval")
+    p.add_argument("--once", action="store_true", help="process what is there, then stop")
     p = sub.add_parser("check")
     p.add_argument("name")
     p.add_argument("--tables", required=True)
@@ -60,6 +74,12 @@ def main(argv: list[str] | None = None) -> int:
         print(jobs.run_validation(spark, args.tables, args.out, args.date))
     elif args.command == "report-diff":
         print(jobs.run_storage_report_diff(spark, args.tables, args.out, args.date))
+    elif args.command == "stream":
+        query = streams.start_stream(spark, STREAMS[args.name], args.tables, args.table,
+                                     args.checkpoint, available_now=args.once,
+                                     processing_time=args.every)
+        query.awaitTermination()
+        print(args.table)
     else:
         fn = getattr(runs, args.name, None)
         if fn is None or args.name.startswith("_") or not callable(fn):

@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from fleetwatch.plans import cli, jobs
+from fleetwatch.sources.schemas import SCHEMAS
 from fleetwatch.sources.sinks import read_dated
+from fleetwatch.streaming.upsert import read_upsert_table
+from tests.rows import T0, hold
 
 
 def test_report_diff_and_validate_commands(spark, sf0001, scratch, capsys):
@@ -22,3 +25,18 @@ def test_report_diff_and_validate_commands(spark, sf0001, scratch, capsys):
                      "--date", day.isoformat()]) == 0
     counts = read_dated(spark, f"{scratch}/valid/counts", day)
     assert {"repeated_row", "unknown_host"} <= {r.rule for r in counts.collect()}
+
+
+def test_stream_command_drains_and_resumes(spark, scratch):
+    src = f"{scratch}/src"
+    args = ["stream", "holds_current", "--tables", src, "--table", f"{scratch}/table",
+            "--checkpoint", f"{scratch}/ckpt", "--once"]
+    spark.createDataFrame([hold("h1", "suspend", "db", "TICKET-1", T0)], SCHEMAS["holds"]) \
+        .write.mode("append").parquet(f"{src}/holds")
+    assert cli.main(args) == 0
+    later = T0 + dt.timedelta(hours=1)
+    spark.createDataFrame([hold("h1", "resume", "db", None, later)], SCHEMAS["holds"]) \
+        .write.mode("append").parquet(f"{src}/holds")
+    assert cli.main(args) == 0
+    table = read_upsert_table(spark, f"{scratch}/table", ["ip", "service"])
+    assert [(r.ip, r.action, r.held) for r in table.collect()] == [("h1", "resume", False)]
