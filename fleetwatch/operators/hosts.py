@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatch.functions.columns import contains, seconds_between, utc_hour
@@ -172,6 +172,25 @@ def heartbeat_gaps(heartbeats: DataFrame) -> DataFrame:
     return calendar.join(hours, ["ip", "hour"], "left_anti").select("ip", "hour")
 
 
+def heartbeat_gap_runs(heartbeats: DataFrame) -> DataFrame:
+    """Per reporting ip, each run of consecutive hours without a heartbeat (``heartbeat_gaps``).
+
+    ``first_hour`` and ``last_hour`` are the first and last missed hours of
+    the run and ``hours`` its length.  Consecutive hours share the value of
+    hour number minus position among the host's missed hours, so the runs
+    are one window over those missed hours (bounded by the host's time
+    span) and one aggregate.
+    """
+    gaps = heartbeat_gaps(heartbeats)
+    position = F.row_number().over(Window.partitionBy("ip").orderBy("hour"))
+    hour_no = F.floor(F.unix_seconds("hour") / 3600).cast("bigint")
+    runs = gaps.withColumn("_run", hour_no - position)
+    return (runs.groupBy("ip", "_run")
+            .agg(F.min("hour").alias("first_hour"), F.max("hour").alias("last_hour"),
+                 F.count(F.lit(1)).alias("hours"))
+            .select("ip", "first_hour", "last_hour", "hours"))
+
+
 def agent_version_mix(heartbeats: DataFrame) -> DataFrame:
     """Hosts per agent version, judged by each host's latest heartbeat."""
     latest = first_per_key(heartbeats.select("ip", "seen_at", "received_at", "agent_version"),

@@ -88,6 +88,10 @@ def heartbeat_gaps(spark: SparkSession, root: str) -> DataFrame:
     return hosts.heartbeat_gaps(open_tables(spark, root).heartbeats)
 
 
+def heartbeat_gap_runs(spark: SparkSession, root: str) -> DataFrame:
+    return hosts.heartbeat_gap_runs(open_tables(spark, root).heartbeats)
+
+
 def stale_heartbeat_hosts(spark: SparkSession, root: str) -> DataFrame:
     t = open_tables(spark, root)
     return hosts.stale_heartbeat_hosts(hosts.latest_machine_rows(t.machines), t.heartbeats,

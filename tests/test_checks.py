@@ -266,3 +266,15 @@ def test_hold_reopen_rate_day_boundary(spark):
                hold("h2", "resume", "webdb", None, T0), hold("h2", "resume", "webdb", "again", T0)]
     out = holds.hold_reopen_rate(table(spark, "holds", rows_in))
     assert rows(out, "service", "resumes", "reopened_within_day") == [("db", 3, 1), ("webdb", 1, 0)]
+
+
+def test_heartbeat_gap_runs_split_at_each_beat(spark):
+    beat = lambda ip, h: (ip, T0 + dt.timedelta(hours=h), T0, "1.0")
+    beats = spark.createDataFrame([beat("h1", h) for h in (0, 3, 4, 8)],
+                                  "ip string, seen_at timestamp, received_at timestamp, "
+                                  "agent_version string")
+    out = hosts.heartbeat_gap_runs(beats).selectExpr(
+        "ip", "unix_seconds(first_hour) AS a", "unix_seconds(last_hour) AS b", "hours")
+    s = int(T0.timestamp())
+    assert rows(out, "ip", "a", "b", "hours") == sorted(
+        [("h1", s + 3600, s + 2 * 3600, 2), ("h1", s + 5 * 3600, s + 7 * 3600, 3)], key=repr)

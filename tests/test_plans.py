@@ -22,7 +22,7 @@ BATCH_CHECKS = [
     "parse_result_dumps", "validate_fleet_tables", "render_html_rows", "data_gap_original_flags",
     "store_backlog_trend", "hold_reason_tickets", "feed_volume_drop", "host_status_changes",
     "report_diff", "replica_health_summary", "heartbeat_gaps", "unknown_host_facts",
-    "hold_reopen_rate", "replica_health_trend",
+    "hold_reopen_rate", "replica_health_trend", "heartbeat_gap_runs",
 ]
 
 
