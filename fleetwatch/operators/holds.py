@@ -15,6 +15,8 @@ from fleetwatch.operators.relational import (absent_from, first_per_key,
 HOLD_ACTIONS = ("suspend", "stop")   # actions that take a service out
 DB_SERVICE_REGEX = "^db.*$"          # database services: db, dbloader, ...
 TICKET_REGEX = r"(?i)ticket-([0-9]+)"  # ticket references in hold reasons
+STORE_HOLD_LABEL_LIKE = ("%DB%",)     # storage host labels whose holds explain a backlog
+TICKETED_REASON_LIKE = ("%-%",)       # reasons naming a ticket (TICKET-123456)
 
 
 def _qualifying_holds(machines: DataFrame, holds: DataFrame, label_like: Sequence[str],
@@ -31,9 +33,9 @@ def _qualifying_holds(machines: DataFrame, holds: DataFrame, label_like: Sequenc
 
 
 def held_storage_hosts(machines: DataFrame, holds: DataFrame,
-                       label_like: Sequence[str] = ("%DB%",),
+                       label_like: Sequence[str] = STORE_HOLD_LABEL_LIKE,
                        service_regex: str = DB_SERVICE_REGEX,
-                       reason_like: Sequence[str] = ("%-%",)) -> DataFrame:
+                       reason_like: Sequence[str] = TICKETED_REASON_LIKE) -> DataFrame:
     """Holds that take a storage host's database service out for a listed reason.
 
     Role ``Storage``, action suspend or stop, the whole service matching

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from fleetwatch.functions.columns import (GIB_IN_KIB, contains, epoch_day,
                                           epoch_seconds, format_epoch, int_div,
                                           severity_band)
-from fleetwatch.operators.holds import distinct_held_ips
+from fleetwatch.operators.holds import (STORE_HOLD_LABEL_LIKE, TICKETED_REASON_LIKE,
+                                        distinct_held_ips)
 from fleetwatch.operators.relational import (absent_from, first_per_key,
                                              with_machine)
 
@@ -81,9 +82,9 @@ def _backlog_rows(machines: DataFrame, store_rows: DataFrame, held_ips: DataFram
 
 def store_backlog(machines: DataFrame, store_dirs: DataFrame, holds: DataFrame,
                   exclude_dirs: Sequence[str] = EXCLUDE_DIRS, min_gb: int = MIN_BACKLOG_GB,
-                  hold_label_like: Sequence[str] = ("%DB%",),
+                  hold_label_like: Sequence[str] = STORE_HOLD_LABEL_LIKE,
                   service_regex: str = "^db.*$",
-                  hold_reason_like: Sequence[str] = ("%-%",),
+                  hold_reason_like: Sequence[str] = TICKETED_REASON_LIKE,
                   ordered: bool = True) -> DataFrame:
     """Storage backlogs of ``min_gb`` or more on hosts with no known hold.
 
@@ -101,9 +102,9 @@ def store_backlog(machines: DataFrame, store_dirs: DataFrame, holds: DataFrame,
 def store_backlog_current(machines: DataFrame, store_dirs: DataFrame, holds: DataFrame,
                           exclude_dirs: Sequence[str] = EXCLUDE_DIRS,
                           min_gb: int = MIN_BACKLOG_GB,
-                          hold_label_like: Sequence[str] = ("%DB%",),
+                          hold_label_like: Sequence[str] = STORE_HOLD_LABEL_LIKE,
                           service_regex: str = "^db.*$",
-                          hold_reason_like: Sequence[str] = ("%-%",),
+                          hold_reason_like: Sequence[str] = TICKETED_REASON_LIKE,
                           ordered: bool = True) -> DataFrame:
     """``store_backlog`` over each directory's latest observation only."""
     latest = current_store_state(store_dirs, CURRENT_BACKLOG_ORDER)

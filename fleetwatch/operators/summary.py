@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from fleetwatch.functions.columns import (GIB_IN_KIB, contains, epoch_day, full_match,
                                           int_div, like_any)
-from fleetwatch.operators.holds import DB_SERVICE_REGEX, HOLD_ACTIONS, distinct_held_ips
+from fleetwatch.operators.holds import (DB_SERVICE_REGEX, HOLD_ACTIONS, STORE_HOLD_LABEL_LIKE,
+                                        TICKETED_REASON_LIKE, distinct_held_ips)
 from fleetwatch.operators.hosts import latest_machine_rows
 from fleetwatch.operators.relational import first_per_key
 from fleetwatch.operators.storage import (EXCLUDE_DIRS, MIN_BACKLOG_GB, SNAPSHOT_ORDER,
@@ -95,7 +96,8 @@ def replica_health_trend(machines: DataFrame, heartbeats: DataFrame, holds: Data
         # NULL stays NULL: a fact without a time is never before a day's end.
         return F.when(day_col.isNotNull(), F.greatest(day_col, F.lit(first_day)))
 
-    in_span = lambda c: F.col(c) <= F.lit(last_day)
+    def in_span(c):
+        return F.col(c) <= F.lit(last_day)
 
     # Hosts: the best sync of each (ip, day), then carried forward.
     syncs = (machines.withColumn("day", clamp(F.to_date("synced_at")))
@@ -111,11 +113,11 @@ def replica_health_trend(machines: DataFrame, heartbeats: DataFrame, holds: Data
     qualifying_holds = (holds.filter(F.col("held_at").isNotNull()
                                      & F.col("action").isin(*HOLD_ACTIONS)
                                      & full_match("service", DB_SERVICE_REGEX)
-                                     & like_any("reason", ("%-%",)))
+                                     & like_any("reason", TICKETED_REASON_LIKE))
                         .groupBy("ip").agg(F.min("held_at").alias("_first_hold")))
     qualifying_hosts = (machines.filter(F.col("synced_at").isNotNull()
                                         & (F.col("role") == "Storage")
-                                        & like_any("label", ("%DB%",))
+                                        & like_any("label", STORE_HOLD_LABEL_LIKE)
                                         & ~contains("label", "SPARE"))
                         .groupBy("ip").agg(F.min("synced_at").alias("_first_row")))
     held_from = (qualifying_holds.join(qualifying_hosts, "ip")
@@ -126,9 +128,9 @@ def replica_health_trend(machines: DataFrame, heartbeats: DataFrame, holds: Data
     observed = (store_dirs.filter(~F.col("directory").isin(*EXCLUDE_DIRS))
                 .withColumn("day", clamp(epoch_day("observed_at")))
                 .filter(in_span("day")))
-    best_obs = first_per_key(observed.select("ip", "directory", "day", *[
-        c for c in ("num_files", "total_size", "max_size", "observed_at", "received_at")]),
-        ["ip", "directory", "day"], list(SNAPSHOT_ORDER))
+    best_obs = first_per_key(observed.select("ip", "directory", "day", "num_files", "total_size",
+                                             "max_size", "observed_at", "received_at"),
+                             ["ip", "directory", "day"], list(SNAPSHOT_ORDER))
     states = _forward_filled(
         best_obs.select("ip", "directory", "day", F.struct("total_size").alias("_dir")),
         ["ip", "directory"], "_dir", last_day)
