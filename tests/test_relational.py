@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fleetwatch.operators.relational import (absent_from, absent_from_null_aware,
-                                             first_per_key, in_live_group,
-                                             next_marked_time, previous_in_order)
+from fleetwatch.operators.relational import (_with_time_chunks, absent_from,
+                                             absent_from_null_aware, first_per_key,
+                                             in_live_group, next_marked_time,
+                                             previous_in_order)
 
 
 def _random_rows(n, seed):
@@ -123,3 +124,17 @@ def test_previous_in_order_matches_brute_force(spark, chunks):
     assert out.columns == ["k", "t", "v", "previous_t", "previous_v"]
     got = sorted((tuple(r) for r in out.collect()), key=repr)
     assert got == _previous_brute_force(rows_in)
+
+
+def test_time_chunks_split_a_hot_key(spark):
+    n, chunks = 4000, 16
+    rnd = random.Random(5)
+    # Two thirds of the rows belong to one key; times are spread over a month.
+    rows_in = [("hot" if i % 3 else f"k{i % 50}", rnd.randrange(0, 30 * 86400)) for i in range(n)]
+    df = spark.createDataFrame(rows_in, "k string, t bigint")
+    groups = (_with_time_chunks(df, "t", "c", chunks, 10000)
+              .groupBy("k", "c").count().collect())
+    hot = [r["count"] for r in groups if r["k"] == "hot"]
+    assert sum(hot) == sum(1 for k, _ in rows_in if k == "hot")
+    assert len(hot) == chunks
+    assert max(hot) <= 2 * n // chunks
