@@ -164,6 +164,9 @@ def start_stream(spark: SparkSession, spec: StreamSpec, source_root: str, table:
     ``checkpoint`` must be on shared storage; restarting with the same
     checkpoint resumes where the stream stopped.  ``available_now`` drains
     what is there and stops; otherwise ``processing_time`` sets the trigger.
+    The state is split into ``spark.sql.shuffle.partitions`` partitions at
+    the first start and keeps that number across restarts, so size it for
+    the number of keys before the first start.
     """
     src = read_stream(spark, source_root, spec.source, max_files_per_trigger)
     out = (updates or spec.updates)(src)
