@@ -243,6 +243,29 @@ def store_growth(store_dirs: DataFrame) -> DataFrame:
         (F.col("_last.kib") - F.col("_first.kib")).alias("growth_kib"))
 
 
+def daily_backlog(store_dirs: DataFrame) -> DataFrame:
+    """Per (ip, directory, UTC day of observation): rows, sized rows, smallest and largest KiB."""
+    return (store_dirs.select("ip", "directory", epoch_day("observed_at").alias("day"),
+                              "total_size")
+            .groupBy("ip", "directory", "day")
+            .agg(F.count(F.lit(1)).alias("observations"),
+                 F.count("total_size").alias("sized"),
+                 F.min("total_size").alias("min_kib"),
+                 F.max("total_size").alias("max_kib")))
+
+
+def backlog_trend_from_daily(daily: DataFrame, min_gb: int = MIN_BACKLOG_GB) -> DataFrame:
+    """``store_backlog_trend`` rows from ``daily_backlog`` rows (batch or maintained by a stream)."""
+    stayed = F.coalesce((F.col("sized") == F.col("observations"))
+                        & (F.col("min_kib") >= F.lit(min_gb * GIB_IN_KIB)), F.lit(False))
+    per_dir = Window.partitionBy("ip", "directory")
+    return (daily.withColumn("stayed_over", stayed)
+            .withColumn("days_over", F.sum(F.col("stayed_over").cast("bigint")).over(per_dir))
+            .select("ip", "directory", "day", "observations",
+                    backlog_gb("min_kib").alias("min_gb"), backlog_gb("max_kib").alias("max_gb"),
+                    "stayed_over", "days_over"))
+
+
 def store_backlog_trend(store_dirs: DataFrame, min_gb: int = MIN_BACKLOG_GB) -> DataFrame:
     """Per storage directory and UTC day of observation: how its backlog moved.
 
@@ -253,23 +276,7 @@ def store_backlog_trend(store_dirs: DataFrame, min_gb: int = MIN_BACKLOG_GB) ->
     days over the whole span.  The daily rows come from one partial
     aggregate; the per-directory count is a window over one row per day.
     """
-    limit_kib = F.lit(min_gb * GIB_IN_KIB)
-    daily = (store_dirs.select("ip", "directory", epoch_day("observed_at").alias("day"),
-                               "total_size")
-             .groupBy("ip", "directory", "day")
-             .agg(F.count(F.lit(1)).alias("observations"),
-                  F.count("total_size").alias("_sized"),
-                  F.min("total_size").alias("_min_kib"),
-                  F.max("total_size").alias("_max_kib")))
-    stayed = F.coalesce((F.col("_sized") == F.col("observations"))
-                        & (F.col("_min_kib") >= limit_kib), F.lit(False))
-    per_dir = Window.partitionBy("ip", "directory")
-    return (daily.withColumn("stayed_over", stayed)
-            .withColumn("days_over", F.sum(F.col("stayed_over").cast("bigint")).over(per_dir))
-            .select("ip", "directory", "day", "observations",
-                    backlog_gb("_min_kib").alias("min_gb"),
-                    backlog_gb("_max_kib").alias("max_gb"),
-                    "stayed_over", "days_over"))
+    return backlog_trend_from_daily(daily_backlog(store_dirs), min_gb)
 
 
 def _current_with_hosts(machines_latest: DataFrame, store_dirs: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ from fleetwatch.streaming import streams
 
 # Streams the command line can run, by name.
 STREAMS = {spec.name: spec for spec in (streams.heartbeat_hourly, streams.store_state,
-                                        streams.arrival_counts, streams.holds_current)}
+                                        streams.arrival_counts, streams.holds_current,
+                                        streams.backlog_trend)}
 
 
 def _date(text: str) -> dt.date:

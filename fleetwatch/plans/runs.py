@@ -412,6 +412,11 @@ def holds_current_stream(spark: SparkSession, root: str) -> DataFrame:
     return streams.run_to_table(spark, root, streams.holds_current)
 
 
+def store_backlog_trend_stream(spark: SparkSession, root: str) -> DataFrame:
+    from fleetwatch.streaming import streams
+    return streams.run_backlog_trend_stream(spark, root)
+
+
 def store_backlog_stream(spark: SparkSession, root: str) -> DataFrame:
     from fleetwatch.streaming import streams
     return streams.run_store_backlog_stream(spark, root)

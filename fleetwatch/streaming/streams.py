@@ -13,6 +13,8 @@ own folder, so none is counted twice.
 * ``arrival_counts``   - files and bytes per (series, day); files up to
   ``late_days`` after their day are accepted.
 * ``holds_current``    - latest action per (ip, service).
+* ``backlog_trend``    - rows and smallest and largest backlog per (ip,
+  directory, day); observations up to 48 hours late are accepted.
 * ``store_backlog``    - the current-state backlog check over two maintained
   tables (latest observations, held hosts).
 
@@ -120,6 +122,24 @@ def arrival_counts_updates(arrivals: DataFrame, late_days: int = 5) -> DataFrame
             .select("series", F.to_date("_day_ts").alias("day"), "files", "bytes"))
 
 
+def backlog_trend_updates(store_dirs: DataFrame, late_hours: int = 48) -> DataFrame:
+    """Rows, sized rows, smallest and largest KiB per (ip, directory, UTC day) of a store_dirs stream.
+
+    The day is a one-day event-time window on ``observed_at``; the
+    watermark accepts observations up to ``late_hours`` late (plus one hour
+    of margin) and then drops the day's state.
+    """
+    return (store_dirs.withColumn("_observed", F.timestamp_seconds("observed_at"))
+            .withWatermark("_observed", f"{late_hours + 1} hours")
+            .groupBy("ip", "directory", F.window("_observed", "1 day").alias("_w"))
+            .agg(F.count(F.lit(1)).alias("observations"),
+                 F.count("total_size").alias("sized"),
+                 F.min("total_size").alias("min_kib"),
+                 F.max("total_size").alias("max_kib"))
+            .select("ip", "directory", F.to_date("_w.start").alias("day"), "observations",
+                    "sized", "min_kib", "max_kib"))
+
+
 def holds_current_updates(holds: DataFrame) -> DataFrame:
     """Latest action per (ip, service) of a holds stream, and whether it holds."""
     latest = _latest_per_key(holds, ["ip", "service"],
@@ -152,6 +172,8 @@ store_state = StreamSpec("store_state", "store_dirs", ("ip", "directory"), store
 arrival_counts = StreamSpec("arrival_counts", "arrivals", ("series", "day"),
                             arrival_counts_updates)
 holds_current = StreamSpec("holds_current", "holds", ("ip", "service"), holds_current_updates)
+backlog_trend = StreamSpec("backlog_trend", "store_dirs", ("ip", "directory", "day"),
+                           backlog_trend_updates)
 
 
 def start_stream(spark: SparkSession, spec: StreamSpec, source_root: str, table: str,
@@ -191,6 +213,22 @@ def run_to_table(spark: SparkSession, source_root: str, spec: StreamSpec) -> Dat
     return read_upsert_table(spark, table, spec.keys, empty_schema)
 
 
+def run_backlog_trend_stream(spark: SparkSession, source_root: str,
+                             base: str | None = None) -> DataFrame:
+    """Keep the daily backlog per directory from a store_dirs stream; return the trend rows.
+
+    The stream maintains one row per (ip, directory, day); the trend's
+    per-directory count of days over the limit is computed when the table
+    is read, so it always reflects every day stored so far.
+    """
+    base = base or scratch_path(spark, "streams/backlog_trend")
+    table, checkpoint = f"{base}/table", f"{base}/checkpoint"
+    start_stream(spark, backlog_trend, source_root, table, checkpoint).awaitTermination()
+    schema = backlog_trend_updates(read_table(spark, source_root, "store_dirs").limit(0)).schema
+    daily = read_upsert_table(spark, table, backlog_trend.keys, schema)
+    return storage.backlog_trend_from_daily(daily)
+
+
 def run_store_backlog_stream(spark: SparkSession, source_root: str,
                              base: str | None = None) -> DataFrame:
     """Keep the current-state backlog check up to date from store_dirs and holds streams.
@@ -222,5 +260,5 @@ def run_store_backlog_stream(spark: SparkSession, source_root: str,
 
 
 __all__ = ["StreamSpec", "heartbeat_hourly", "store_state", "arrival_counts", "holds_current",
-           "start_stream", "run_to_table", "run_store_backlog_stream", "read_stream",
-           "stream_path"]
+           "backlog_trend", "start_stream", "run_to_table", "run_store_backlog_stream",
+           "run_backlog_trend_stream", "read_stream", "stream_path"]

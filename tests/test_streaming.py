@@ -124,3 +124,22 @@ def test_heartbeat_six_hours_late_after_watermark_moved(spark, scratch):
     assert _bag(got.select("ip", F.unix_micros("hour").alias("h"), "beats"), ["ip", "h", "beats"]) == [
         ("h1", int((T0 + 10 * H).timestamp()) * 1_000_000, 1),
         ("h2", int((T0 + 4 * H).timestamp()) * 1_000_000, 1)]
+
+
+def test_backlog_trend_stream_folds_in_late_observations(spark, scratch):
+    gib = 1024 * 1024
+    root, base = f"{scratch}/src", f"{scratch}/run"
+    day0 = 1_795_000_000 - 1_795_000_000 % 86400
+    _append(spark, root, "store_dirs", [store("h1", total_size=30 * gib, observed_at=day0),
+                                        store("h1", total_size=25 * gib, observed_at=day0 + 60)])
+    streams.run_backlog_trend_stream(spark, root, base)
+    # Next day's rows, and a row for the first day that arrives a day late.
+    _append(spark, root, "store_dirs", [store("h1", total_size=40 * gib, observed_at=day0 + 86400),
+                                        store("h1", total_size=5 * gib, observed_at=day0 + 120)])
+    got = streams.run_backlog_trend_stream(spark, root, base)
+    cols = ["day", "observations", "min_gb", "max_gb", "stayed_over", "days_over"]
+    want = storage.store_backlog_trend(open_tables(spark, root).store_dirs)
+    assert _bag(got, cols) == _bag(want, cols)
+    d0 = dt.date(1970, 1, 1) + dt.timedelta(days=day0 // 86400)
+    assert _bag(got, cols) == sorted([(d0, 3, 5, 30, False, 1),
+                                      (d0 + dt.timedelta(days=1), 1, 40, 40, True, 1)], key=repr)
