@@ -278,3 +278,22 @@ def test_heartbeat_gap_runs_split_at_each_beat(spark):
     s = int(T0.timestamp())
     assert rows(out, "ip", "a", "b", "hours") == sorted(
         [("h1", s + 3600, s + 2 * 3600, 2), ("h1", s + 5 * 3600, s + 7 * 3600, 3)], key=repr)
+
+
+def test_gap_flags_rank_by_flagged_days_then_shortfall_and_limit(spark):
+    as_of = dt.date(2026, 11, 10)
+    day = lambda n: as_of - dt.timedelta(days=n)
+    per_day = {  # rows per day for days 5..3 before as_of (baseline) and 2..0 (window)
+        "ma.a.1": [3, 3, 3, 3, 0, 1],
+        "ma.b.1": [6, 6, 6, 6, 0, 0],
+        "ma.c.1": [3, 3, 3, 3, 3, 0],
+    }
+    arr = [(s, day(5 - i), T0, 1) for s, counts in per_day.items()
+           for i, c in enumerate(counts) for _ in range(c)]
+    out = feeds.data_gaps_with_baseline(table(spark, "arrivals", arr), as_of=as_of, days=3,
+                                        drop_pct=15, limit=2)
+    got = rows(out, "series_rank", "series", "day", "n", "baseline_total", "flagged_days", "kind")
+    assert got == sorted([(1, "ma.b.1", day(1), 0, 18, 2, "missing"),
+                          (1, "ma.b.1", day(0), 0, 18, 2, "missing"),
+                          (2, "ma.a.1", day(1), 0, 9, 2, "missing"),
+                          (2, "ma.a.1", day(0), 1, 9, 2, "low")], key=repr)
