@@ -6,6 +6,12 @@ whole winning row travels inside one struct through ``min`` (or ``max``),
 which Spark computes partially on the map side before the shuffle.  A key that
 holds a third of all rows therefore reaches the reducer as one row per map
 task, instead of being sorted whole by a single window task.
+
+``next_marked_time`` (the next event of a kind after each row) and
+``previous_in_order`` (the row before each row) need each key's rows in time
+order.  They cut the time axis into chunks at global quantiles and run their
+window per (key, chunk), carrying what crosses a chunk boundary as one
+sentinel row per chunk, so no task sorts a whole key.
 """
 
 from __future__ import annotations
