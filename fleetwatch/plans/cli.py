@@ -3,7 +3,7 @@
     python -m fleetwatch.plans.cli host-report    --tables ROOT --out OUT --date 2026-12-01
     python -m fleetwatch.plans.cli storage-report --tables ROOT --out OUT --date 2026-12-01
     python -m fleetwatch.plans.cli gap-report     --tables ROOT --out OUT --as-of 2026-11-30
-    python -m fleetwatch.plans.cli validate       --tables ROOT --out OUT --date 2026-12-01
+    python -m fleetwatch.plans.cli validate       --tables ROOT --out OUT --date 2026-12-01 [--no-clean]
     python -m fleetwatch.plans.cli report-diff    --tables ROOT --out OUT --date 2026-11-30
     python -m fleetwatch.plans.cli check NAME     --tables ROOT --out OUT
     python -m fleetwatch.plans.cli stream NAME    --tables ROOT --table T --checkpoint C
@@ -46,6 +46,9 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--tables", required=True)
     p.add_argument("--out", required=True)
     p.add_argument("--as-of", required=True, type=_date)
+    sub.choices["validate"].add_argument(
+        "--no-clean", action="store_true",
+        help="write only the counts and the quarantine, not clean copies of the tables")
     p = sub.add_parser("stream", help="keep a table up to date from files arriving under --tables")
     p.add_argument("name", choices=sorted(STREAMS))
     p.add_argument("--tables", required=True)
@@ -72,7 +75,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "gap-report":
         print(jobs.run_data_gap_report(spark, args.tables, args.out, args.as_of))
     elif args.command == "validate":
-        print(jobs.run_validation(spark, args.tables, args.out, args.date))
+        print(jobs.run_validation(spark, args.tables, args.out, args.date,
+                                  write_clean=not args.no_clean))
     elif args.command == "report-diff":
         print(jobs.run_storage_report_diff(spark, args.tables, args.out, args.date))
     elif args.command == "stream":

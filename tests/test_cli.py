@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from fleetwatch.plans import cli, jobs
 from fleetwatch.sources.schemas import SCHEMAS
@@ -25,6 +26,12 @@ def test_report_diff_and_validate_commands(spark, sf0001, scratch, capsys):
                      "--date", day.isoformat()]) == 0
     counts = read_dated(spark, f"{scratch}/valid/counts", day)
     assert {"repeated_row", "unknown_host"} <= {r.rule for r in counts.collect()}
+    assert os.path.isdir(f"{scratch}/valid/clean/report_date={day.isoformat()}/store_dirs")
+
+    assert cli.main(["validate", "--tables", sf0001, "--out", f"{scratch}/quarantine_only",
+                     "--date", day.isoformat(), "--no-clean"]) == 0
+    assert os.path.isdir(f"{scratch}/quarantine_only/quarantine/report_date={day.isoformat()}")
+    assert not os.path.exists(f"{scratch}/quarantine_only/clean")
 
 
 def test_stream_command_drains_and_resumes(spark, scratch):
