@@ -138,3 +138,17 @@ def test_time_chunks_split_a_hot_key(spark):
     assert sum(hot) == sum(1 for k, _ in rows_in if k == "hot")
     assert len(hot) == chunks
     assert max(hot) <= 2 * n // chunks
+
+
+def test_previous_in_order_with_repeated_rows(spark):
+    rows_in = [("a", 1, "x"), ("a", 2, "y"), ("a", 2, "y"), ("a", 2, "y"), ("a", 3, None),
+               ("a", 3, "x")]
+    df = spark.createDataFrame(rows_in, "k string, t bigint, v string")
+    got = sorted((tuple(r) for r in previous_in_order(df, ["k"], "t", ["v"], chunks=2).collect()),
+                 key=repr)
+    # In (t, v NULLs first) order each row's previous is the row before it; copies follow one another.
+    ordered = [("a", 1, "x"), ("a", 2, "y"), ("a", 2, "y"), ("a", 2, "y"), ("a", 3, None),
+               ("a", 3, "x")]
+    want = [r + ((ordered[i - 1][1], ordered[i - 1][2]) if i else (None, None))
+            for i, r in enumerate(ordered)]
+    assert got == sorted(want, key=repr)
