@@ -23,6 +23,10 @@ CHECKS = {
         t("machines"), t("heartbeats"), t("holds"), t("store_dirs")),
     "validate_fleet_tables": lambda t: quality.validate_fleet_tables(
         {n: t(n) for n in ("machines", "store_dirs", "holds")}),
+    "hold_reopen_rate": lambda t: holds.hold_reopen_rate(t("holds")),
+    "hold_reason_tickets": lambda t: holds.hold_reason_tickets(t("holds")),
+    "heartbeat_gap_runs": lambda t: hosts.heartbeat_gap_runs(t("heartbeats")),
+    "store_backlog_trend": lambda t: storage.store_backlog_trend(t("store_dirs")),
 }
 
 
