@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from fleetwatch.operators import feeds, holds, hosts, pipeline, quality, storage, summary
+from fleetwatch.sources.schemas import HOST_FACT_TABLES
 from fleetwatch.sources.tables import open_tables
 
 CHECKS = {
@@ -59,3 +60,13 @@ def test_replica_health_trend_equals_the_summary_run_per_day(spark, request, roo
         a = open_tables(spark, folder, until)
         want = summary.replica_health_summary(a.machines, a.heartbeats, a.holds, a.store_dirs)
         assert sorted(got[day], key=repr) == _bag(want), day
+
+
+def test_unknown_host_counts_agree_between_validation_and_facts(spark, odd):
+    t = open_tables(spark, odd)
+    facts = {r.table_name: r.rows for r in hosts.unknown_host_facts(
+        t.machines, {n: t.table(n) for n in HOST_FACT_TABLES}).collect()}
+    checks = {r.table_name: r.bad_rows for r in quality.validate_fleet_tables(
+        {n: t.table(n) for n in ("machines", *HOST_FACT_TABLES)}).collect()
+        if r.rule == "unknown_host"}
+    assert facts == checks and set(facts) == set(HOST_FACT_TABLES)
