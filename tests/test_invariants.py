@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetwatch.operators import feeds, holds, hosts, pipeline, quality, storage, summary
 from fleetwatch.sources.schemas import HOST_FACT_TABLES
@@ -70,3 +71,17 @@ def test_unknown_host_counts_agree_between_validation_and_facts(spark, odd):
         {n: t.table(n) for n in ("machines", *HOST_FACT_TABLES)}).collect()
         if r.rule == "unknown_host"}
     assert facts == checks and set(facts) == set(HOST_FACT_TABLES)
+
+
+def test_replica_summary_totals_agree_with_the_single_checks(spark, odd):
+    t = open_tables(spark, odd)
+    latest = hosts.latest_machine_rows(t.machines)
+    totals = summary.replica_health_summary(t.machines, t.heartbeats, t.holds, t.store_dirs) \
+        .agg(*[F.sum(c).alias(c) for c in ("hosts", "silent_hosts", "held_hosts", "dirs")]).first()
+    assert totals["hosts"] == latest.count()
+    assert totals["silent_hosts"] == hosts.silent_hosts(latest, t.heartbeats).count()
+    held = holds.distinct_held_ips(t.machines, t.holds)
+    assert totals["held_hosts"] == latest.join(held, "ip", "left_semi").count()
+    current = storage.current_store_state(t.store_dirs).filter(
+        ~F.col("directory").isin(*storage.EXCLUDE_DIRS))
+    assert totals["dirs"] == current.join(latest, "ip", "left_semi").count()
