@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetwatch.operators import feeds, holds, hosts, pipeline, quality, storage, summary
+from fleetwatch.plans import reports
 from fleetwatch.sources.schemas import HOST_FACT_TABLES
 from fleetwatch.sources.tables import open_tables
 
@@ -85,3 +86,14 @@ def test_replica_summary_totals_agree_with_the_single_checks(spark, odd):
     current = storage.current_store_state(t.store_dirs).filter(
         ~F.col("directory").isin(*storage.EXCLUDE_DIRS))
     assert totals["dirs"] == current.join(latest, "ip", "left_semi").count()
+
+
+def test_severity_summary_and_current_backlog_agree_with_their_sources(spark, odd):
+    t = open_tables(spark, odd)
+    day = dt.date(2026, 12, 1)
+    both = reports.host_health_findings(t, day).unionByName(reports.storage_backlog_findings(t, day))
+    total = reports.report_severity_summary(both).agg(F.sum("findings")).first()[0]
+    assert total == both.count()
+    current = storage.store_backlog_current(t.machines, t.store_dirs, t.holds, ordered=False)
+    every = storage.store_backlog(t.machines, t.store_dirs, t.holds, ordered=False)
+    assert current.count() > 0 and current.exceptAll(every).count() == 0
