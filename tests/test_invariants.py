@@ -1,4 +1,4 @@
-"""Results do not depend on how the input tables are partitioned."""
+"""Invariants: results do not depend on input partitioning, and overlapping checks agree."""
 
 from __future__ import annotations
 
