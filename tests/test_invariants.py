@@ -97,3 +97,10 @@ def test_severity_summary_and_current_backlog_agree_with_their_sources(spark, od
     current = storage.store_backlog_current(t.machines, t.store_dirs, t.holds, ordered=False)
     every = storage.store_backlog(t.machines, t.store_dirs, t.holds, ordered=False)
     assert current.count() > 0 and current.exceptAll(every).count() == 0
+
+
+def test_gap_runs_cover_every_missed_hour(spark, odd):
+    beats = open_tables(spark, odd).heartbeats
+    runs = hosts.heartbeat_gap_runs(beats)
+    assert runs.agg(F.sum("hours")).first()[0] == hosts.heartbeat_gaps(beats).count()
+    assert runs.filter(F.col("last_hour") < F.col("first_hour")).count() == 0
