@@ -104,3 +104,10 @@ def test_gap_runs_cover_every_missed_hour(spark, odd):
     runs = hosts.heartbeat_gap_runs(beats)
     assert runs.agg(F.sum("hours")).first()[0] == hosts.heartbeat_gaps(beats).count()
     assert runs.filter(F.col("last_hour") < F.col("first_hour")).count() == 0
+
+
+def test_backlog_trend_counts_every_observation_once(spark, odd):
+    store_dirs = open_tables(spark, odd).store_dirs
+    trend = storage.store_backlog_trend(store_dirs)
+    assert trend.agg(F.sum("observations")).first()[0] == store_dirs.count()
+    assert trend.filter(F.col("min_gb") > F.col("max_gb")).count() == 0
