@@ -111,3 +111,11 @@ def test_backlog_trend_counts_every_observation_once(spark, odd):
     trend = storage.store_backlog_trend(store_dirs)
     assert trend.agg(F.sum("observations")).first()[0] == store_dirs.count()
     assert trend.filter(F.col("min_gb") > F.col("max_gb")).count() == 0
+
+
+def test_reopen_rate_counts_each_resume_instant_once(spark, odd):
+    h = open_tables(spark, odd).holds
+    rate = holds.hold_reopen_rate(h)
+    resumes = h.filter(F.col("action") == "resume").select("ip", "service", "held_at").distinct()
+    assert rate.agg(F.sum("resumes")).first()[0] == resumes.count()
+    assert rate.filter(F.col("reopened_within_day") > F.col("resumes")).count() == 0
