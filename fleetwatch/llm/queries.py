@@ -5,24 +5,25 @@ Each function takes a session and the folder and returns the full result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import decontamination, language_id, main_text, mixing, near_duplicates, personal_data, secret_scan
+from . import (decontamination, language_id, language_model, main_text, mixing, near_duplicates,
+               nearest_neighbours, personal_data, quality, secret_scan)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
 
 
-def fold(parts: int):
-    """Which of ``parts`` folds a document belongs to, by a checksum of its id."""
-    return F.crc32(F.col("doc_id").cast("string")) % parts
+def fold(parts: int) -> Column:
+    """Whether a document is held out: one in ``parts``, by a checksum of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == 1, F.lit(False))
 
 
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The language of every document, learned from two thirds of the labelled ones."""
-    docs = _table(spark, sf_dir, "documents").withColumn("held_out", F.coalesce(fold(3) == 1, F.lit(False)))
+    docs = _table(spark, sf_dir, "documents").withColumn("held_out", fold(3))
     dictionaries = language_id.learn_dictionaries(docs.where(~F.col("held_out")))
     return language_id.identify_language(docs, dictionaries, ["doc_id", "held_out"])
 
@@ -58,3 +59,22 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents that share 90 percent of their three-word shingles."""
     return near_duplicates.group_near_duplicates(
         _table(spark, sf_dir, "documents"), near_duplicates.Similarity(width=3, percent=90))
+
+
+def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest vectors found for every fiftieth vector."""
+    return nearest_neighbours.nearest_neighbours(_table(spark, sf_dir, "embeddings"),
+                                                 F.col("id") % 50 == 0)
+
+
+def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log-probability of every document, learned from four fifths of them."""
+    docs = _table(spark, sf_dir, "documents").withColumn("held_out", fold(5))
+    return language_model.fit_and_score(docs, ["doc_id", "held_out"], docs.where(~F.col("held_out")))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Perplexity of every document under a model of those labelled good."""
+    labels = _table(spark, sf_dir, "labels")
+    return quality.score_quality(_table(spark, sf_dir, "documents"),
+                                 labels.where("quality = 1 and toxic = 0"))
