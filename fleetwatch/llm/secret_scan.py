@@ -40,11 +40,12 @@ ALLOWED = (r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|(?i:example|pl
 def _located(text: Column, pattern: str, kind: str) -> Column:
     """Leftmost non-overlapping matches as structs of start, rank, kind, end and match.
 
-    A second pass takes each match together with the text since the last one;
-    the lengths of these pieces add up to the offsets.
+    A second pass takes each match together with the text since the last one
+    (``\\G`` keeps it from searching again behind the last match); the lengths
+    of these pieces add up to the offsets.
     """
     hits = F.regexp_extract_all(text, F.lit(f"({pattern})"), F.lit(1))
-    pieces = F.regexp_extract_all(text, F.lit(f"(?s)(.*?(?:{pattern}))"), F.lit(1))
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s)\\G(.*?(?:{pattern}))"), F.lit(1))
     lengths = F.transform(pieces, F.length)
     nothing = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int,match:string>>")
 
