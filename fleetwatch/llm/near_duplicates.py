@@ -126,11 +126,11 @@ def part_keys(shingles: np.ndarray, similarity: Similarity) -> np.ndarray:
 
 
 def bit_sketch(shingles: np.ndarray) -> bytes:
-    """Parity of the shingles on each bit position; at least one bit per shingle.
+    """Parity of the shingles on each bit position; four bits per shingle or more.
 
     Widths are powers of two, so a wide sketch folds onto a narrow one.
     """
-    bits = 1 << max(6, (len(shingles) - 1).bit_length())
+    bits = 1 << max(6, (4 * len(shingles)).bit_length())
     counts = np.bincount((_mixed(shingles) & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
 
@@ -184,9 +184,9 @@ def _keyed(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _shared_buckets(keyed: DataFrame) -> DataFrame:
-    """The rows of keys that several nodes share, with one of these as ``centre``.
+    """The rows of keys that several nodes share, with two of these as ``centres``.
 
-    Which node is the centre varies over eight orders, so that a group of
+    Which nodes are the centres varies over eight orders, so that a group of
     copies is compared with several of its members.
     """
     order = F.xxhash64(F.pmod("key", F.lit(8)))
@@ -195,7 +195,8 @@ def _shared_buckets(keyed: DataFrame) -> DataFrame:
             .withColumn("first", F.min("rank").over(bucket))
             .withColumn("last", F.max("rank").over(bucket))
             .where("first < last")
-            .select("key", "node", F.col("first").bitwiseXOR(order).alias("centre")).distinct())
+            .select("key", "node", F.array(F.col("first").bitwiseXOR(order),
+                                           F.col("last").bitwiseXOR(order)).alias("centres")).distinct())
 
 
 def _sifted(pairs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -219,34 +220,37 @@ def _cross_pairs(buckets: DataFrame, nodes: DataFrame, similarity: Similarity) -
 
     Within a bucket the largest component is home.  Rows outside it are
     compared with all rows; both sides are dealt into blocks, so no task holds
-    a whole bucket.  Buckets of two need no more than their centre's pair.
+    a whole bucket.  Buckets of three need no more than their centres' pairs.
     """
     sizes = buckets.groupBy("key", "component").agg(F.count("*").alias("rows"))
     homes = (sizes.groupBy("key").agg(F.max(F.struct("rows", "component")).alias("home"),
                                       F.sum("rows").alias("rows"), F.count("*").alias("parts"))
-             .where("parts > 1 and rows > 2")
+             .where("parts > 1 and rows > 3")
              .select("key", F.col("home.component").alias("home"),
                      F.ceil((F.col("rows") - F.col("home.rows")) / BLOCK_ROWS).alias("away_blocks"),
                      F.ceil(F.col("rows") / BLOCK_ROWS).alias("row_blocks")))
     members = (buckets.join(homes, "key").join(nodes, "node")
                .withColumn("draw", F.xxhash64("node", "key")))
-    away = (members.where("component <> home")
+    members = members.withColumn("at_home", F.col("component") == F.col("home"))
+    away = (members.where("not at_home")
             .withColumn("i", F.pmod("draw", "away_blocks"))
             .withColumn("j", F.explode(F.sequence(F.lit(0).cast("long"), F.col("row_blocks") - 1)))
             .withColumn("away", F.lit(True)))
     rows = (members.withColumn("j", F.pmod("draw", "row_blocks"))
             .withColumn("i", F.explode(F.sequence(F.lit(0).cast("long"), F.col("away_blocks") - 1)))
             .withColumn("away", F.lit(False)))
-    columns = ["key", "i", "j", "away", "node", "component", "n_shingles", "sketch"]
+    columns = ["key", "i", "j", "away", "at_home", "node", "component", "n_shingles", "sketch"]
 
-    def sift(key, i, j, away, node, component, size, sketch) -> dict:
+    def sift(key, i, j, away, at_home, node, component, size, sketch) -> dict:
         bits = _same_width(sketch)
         others = np.flatnonzero(~away)
         found_a, found_b = [node[:0]], [node[:0]]
         for one in np.flatnonzero(away):
             apart = np.bitwise_count(bits[others] ^ bits[one]).sum(axis=1, dtype=np.int64)
             near = others[_near(apart, size[others] + size[one], similarity)
-                          & (component[others] != component[one])]
+                          & (component[others] != component[one])
+                          # Two rows outside home meet twice.
+                          & (at_home[others] | (node[others] > node[one]))]
             found_a.append(np.minimum(node[near], node[one]))
             found_b.append(np.maximum(node[near], node[one]))
         return {"a": np.concatenate(found_a), "b": np.concatenate(found_b)}
@@ -262,6 +266,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, profiles: DataFrame,
     Each group holds one text and about a thousand partners at most, so a text
     with any number of partners is spread over tasks.
     """
+    pairs = stored(pairs, "candidate-pairs")
     blocks = pairs.groupBy("a").agg(F.ceil(F.count("*") / 1000).alias("blocks"))
     dealt = stored(pairs.join(blocks, "a").select(
         "a", F.pmod(F.xxhash64("b"), "blocks").alias("block"), "b"), "similar-pairs")
@@ -298,8 +303,9 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
         "node", "n_shingles", "sketch").dropDuplicates(["node"])
     buckets = stored(_shared_buckets(_keyed(docs.where("doc_id is not null"), similarity)), "shared-parts")
 
-    pairs = buckets.where("node <> centre").select(
-        F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+    pairs = (buckets.select("node", F.explode("centres").alias("centre")).where("node <> centre")
+             .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
+             .distinct())
     links = stored(_verified(_sifted(pairs, nodes, similarity), docs, profiles, similarity),
                    "similar-links")
     members = connected_components(links)
