@@ -58,6 +58,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sent_whole(ids: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """``ids``, a stored table of a column or two, to be broadcast if it is small.
+
+    Up to ``max_rows`` rows (some 16 MB) it is cheaper to send it to every task
+    than to shuffle the texts it is joined with; beyond that Spark chooses.
+    """
+    return F.broadcast(ids) if ids.count() <= max_rows else ids
+
+
 def map_texts(df: DataFrame, keys: list[str], text: str, fields: str,
               make: Callable[[], Callable[[str | None], tuple]]) -> DataFrame:
     """Apply a Python function to every text, one Arrow batch at a time.

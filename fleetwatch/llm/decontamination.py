@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import lower_ascii, stored, word_array
+from .common import lower_ascii, sent_whole, stored, word_array
 
 WIDTH = 5
 # Contained means PERCENT of the item's shingles or more.
@@ -69,7 +69,8 @@ def contained_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # One row per document: its text is cut into shingles once for all its candidates.
     wanted = (candidates.join(items, "item_id")
               .groupBy("doc_id").agg(F.collect_set(F.struct("item_id", "item_shingles")).alias("items")))
-    checked = (texts.join(wanted, "doc_id")
+    suspects = stored(candidates.select("doc_id").distinct(), "benchmark-suspects")
+    checked = (texts.join(sent_whole(suspects), "doc_id", "left_semi").join(wanted, "doc_id")
                .select("doc_id", "items", word_array(F.col("text")).alias("words"))
                .withColumn("shingles", _shingles("words"))
                .select("doc_id", F.explode("items").alias("item"), "shingles")
@@ -84,4 +85,4 @@ def contained_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that contain no benchmark item."""
     found = stored(contained_items(docs, benchmark).select("doc_id").distinct(), "contaminated")
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(sent_whole(found), "doc_id", "left_anti").select(docs.columns)

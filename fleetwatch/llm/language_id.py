@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import map_texts
+from .common import map_texts, sent_whole, stored
 
 UNKNOWN = "und"
 # A text is trusted when the runner-up language needs at least this share more bytes.
@@ -113,4 +113,5 @@ def keep_identified(docs: DataFrame, predictions: DataFrame,
     rejected = predictions.where((F.col("lang_pred") == UNKNOWN)
                                  | (F.col("n_bytes") >= SHORT_BYTES)
                                  & (F.col("margin") < narrow_margin))
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    ids = stored(rejected.select("doc_id").distinct(), "unknown-language")
+    return docs.join(sent_whole(ids), "doc_id", "left_anti").select(docs.columns)

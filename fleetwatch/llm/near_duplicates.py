@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .common import by_group, stored, words
+from .common import by_group, sent_whole, stored, words
 from .components import connected_components
 
 # Ratio between the largest and the smallest size in a band.
@@ -274,7 +274,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, profiles: DataFrame,
     wanted = roles.select(F.col("b").alias("node")).distinct()
     holders = stored(profiles.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")),
                      "similar-holders")
-    texts = docs.select("doc_id", "text").join(holders, "doc_id").select(F.col("node").alias("b"), "text")
+    texts = docs.select("doc_id", "text").join(sent_whole(holders), "doc_id").select(F.col("node").alias("b"), "text")
 
     def compare(a, block, b, text) -> dict:
         sets = {}
@@ -330,6 +330,7 @@ def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     ids = groups.groupBy("doc_id").agg(F.min("component_id").alias("component_id"),
                                        F.count("*").alias("rows")).where("doc_id is not null")
     flagged = stored(ids.where("component_id < doc_id or rows > 1"), "duplicate-documents")
-    single = docs.join(flagged, "doc_id", "left_anti").select(docs.columns)
-    repeated = docs.join(flagged.where("component_id = doc_id"), "doc_id", "left_semi")
+    single = docs.join(sent_whole(flagged.select("doc_id")), "doc_id", "left_anti").select(docs.columns)
+    twice = stored(flagged.where("component_id = doc_id").select("doc_id"), "repeated-documents")
+    repeated = docs.join(sent_whole(twice), "doc_id", "left_semi")
     return single.unionByName(repeated.select(docs.columns).dropDuplicates(["doc_id"]))
