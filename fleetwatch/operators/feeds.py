@@ -67,7 +67,7 @@ def data_gaps(arrivals: DataFrame, glob: str = GAP_GLOB,
 def data_gaps_with_baseline(arrivals: DataFrame, glob: str = GAP_GLOB,
                             as_of: dt.date | str = dt.date(2026, 11, 30),
                             days: int = GAP_DAYS, drop_pct: int = 15,
-                            limit: int = 100) -> DataFrame:
+                            limit: int | None = None) -> DataFrame:
     """The gap job with a baseline period, a percentage threshold and a limit.
 
     Each watched series gets a baseline: its mean daily count over the
@@ -75,9 +75,9 @@ def data_gaps_with_baseline(arrivals: DataFrame, glob: str = GAP_GLOB,
     is ``missing`` when it has no rows but the baseline does, and ``low``
     when it is more than ``drop_pct`` percent under the baseline, that is
     ``n * baseline_days * 100 < baseline_total * (100 - drop_pct)``.  The
-    report keeps the ``limit`` series with the most flagged days (ties by
-    the largest total shortfall, then the series name), ranked from 1; every
-    flagged day of a kept series is returned.
+    series are ranked from 1 by flagged days (ties by the largest total
+    shortfall, then the series name).  Every flagged day is returned, or with
+    ``limit`` those of the first ``limit`` series.
     """
     as_of = _as_date(as_of)
     window = daily_counts_window(arrivals, glob, as_of, days)
@@ -99,7 +99,7 @@ def data_gaps_with_baseline(arrivals: DataFrame, glob: str = GAP_GLOB,
                   .agg(F.count(F.lit(1)).alias("flagged_days"),
                        F.sum("shortfall_x_days").alias("total_shortfall")))
     order = [F.col("flagged_days").desc(), F.col("total_shortfall").desc(), F.col("series").asc()]
-    top = per_series.orderBy(*order).limit(limit)
+    top = per_series if limit is None else per_series.orderBy(*order).limit(limit)
     ranked = top.withColumn("series_rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return (flagged.join(ranked.select("series", "series_rank", "flagged_days"), "series")
             .select("series_rank", "series", "day", "n",
@@ -138,12 +138,13 @@ def report_date_labels(arrivals: DataFrame) -> DataFrame:
                        format_report_date("day", "file").alias("file_label"))
 
 
-def feed_volume_drop(arrivals: DataFrame, drop_pct: int = 50, lookback_days: int = 7) -> DataFrame:
+def feed_volume_drop(arrivals: DataFrame, as_of: dt.date | str = dt.date(2026, 11, 30),
+                     drop_pct: int = 50, lookback_days: int = 7) -> DataFrame:
     """Days on which a series' bytes fall more than ``drop_pct`` percent under its recent median.
 
     Bytes are summed per (series, data day), NULL sizes skipped.  Each
-    series gets a calendar from its first to its last data day, days
-    without files holding 0 bytes.  A day is reported when it has
+    series gets a calendar from its first data day to ``as_of``, days without
+    files holding 0 bytes, so a feed that stops is reported too.  A day is reported when it has
     ``lookback_days`` calendar days before it in the series and
     ``bytes * 100 < prior_median * (100 - drop_pct)``, where
     ``prior_median`` is the exact median of the previous ``lookback_days``
@@ -152,9 +153,9 @@ def feed_volume_drop(arrivals: DataFrame, drop_pct: int = 50, lookback_days: int
     """
     daily = (arrivals.groupBy("series", "day")
              .agg(F.coalesce(F.sum("file_bytes"), F.lit(0)).cast("bigint").alias("bytes")))
-    span = daily.groupBy("series").agg(F.min("day").alias("_first"), F.max("day").alias("_last"))
-    calendar = span.select("series", "_first",
-                           F.explode(F.sequence("_first", "_last")).alias("day"))
+    last = F.lit(_as_date(as_of))
+    span = (daily.filter(F.col("day") <= last).groupBy("series").agg(F.min("day").alias("_first")))
+    calendar = span.select("series", "_first", F.explode(F.sequence("_first", last)).alias("day"))
     filled = (calendar.join(daily, ["series", "day"], "left")
               .withColumn("bytes", F.coalesce("bytes", F.lit(0)).cast("bigint")))
     prior = (Window.partitionBy("series").orderBy(F.unix_date("day"))

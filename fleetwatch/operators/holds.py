@@ -32,6 +32,18 @@ def _qualifying_holds(machines: DataFrame, holds: DataFrame, label_like: Sequenc
                          & like_any("reason", reason_like))
 
 
+def ticketed_database_holds(holds: DataFrame) -> DataFrame:
+    """Holds that take a database service out for a ticketed reason, on any host."""
+    return holds.filter(F.col("action").isin(*HOLD_ACTIONS) & full_match("service", DB_SERVICE_REGEX)
+                        & like_any("reason", TICKETED_REASON_LIKE))
+
+
+def holdable_hosts(machines: DataFrame) -> DataFrame:
+    """Host rows of storage hosts whose ticketed holds explain a backlog."""
+    return machines.filter((F.col("role") == "Storage") & like_any("label", STORE_HOLD_LABEL_LIKE)
+                           & ~contains("label", "SPARE"))
+
+
 def held_storage_hosts(machines: DataFrame, holds: DataFrame,
                        label_like: Sequence[str] = STORE_HOLD_LABEL_LIKE,
                        service_regex: str = DB_SERVICE_REGEX,
@@ -68,7 +80,7 @@ def held_fetchers(machines: DataFrame, holds: DataFrame, tag: str = "PROC::FETCH
 
 
 def unavailable_storage_hosts(machines: DataFrame, holds: DataFrame, heartbeats: DataFrame,
-                              label_like: Sequence[str] = ("%DB_VD%",),
+                              label_like: Sequence[str] = (r"%DB\_VD%",),
                               service_regex: str = DB_SERVICE_REGEX,
                               reason_like: Sequence[str] = ("%evicted%", "%-%"),
                               down_reason: str = "down", ordered: bool = True) -> DataFrame:
@@ -170,7 +182,7 @@ def hold_reopen_rate(holds: DataFrame, within_s: int = 86400) -> DataFrame:
     with_next = next_marked_time(instants, ["ip", "service"], "held_at", F.col("is_hold"),
                                  "next_hold_at")
     resumes = with_next.filter(~F.col("is_hold"))
-    reopened = seconds_between("held_at", "next_hold_at") <= within_s
+    reopened = F.col("next_hold_at") <= F.timestamp_add("SECOND", F.lit(within_s), F.col("held_at"))
     return (resumes.groupBy("service")
             .agg(F.count(F.lit(1)).alias("resumes"),
                  F.count(F.when(reopened, 1)).alias("reopened_within_day")))

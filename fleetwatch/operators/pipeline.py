@@ -7,13 +7,14 @@ first, but the join then sees one row per host instead of every fact row.
 
 from __future__ import annotations
 
+import datetime as dt
 from typing import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.functions.columns import MB, contains, int_div, severity_band, span_hours
-from fleetwatch.operators.relational import first_per_key, with_machine
+from fleetwatch.operators.relational import first_per_key, present_in, with_machine
 
 FETCH_TAG = "PROC::FETCH"            # download hosts
 TRANSFER_LIMIT_BYTES = 50000          # transfer queue backlog limit
@@ -135,3 +136,21 @@ def throughput_imbalance(machines_latest: DataFrame, daily_transfers: DataFrame,
               .filter(F.col("gap") > over))
     return (with_machine(per_ip, machines_latest, ["label", "replica"])
             .select("ip", "label", "replica", "in_files", "out_files", "gap"))
+
+
+def input_backlog_age(machines: DataFrame, input_scans: DataFrame, as_of: dt.datetime,
+                      tag: str = "PROC::FETCH") -> DataFrame:
+    """Hours since the oldest waiting file of each inbound directory on download hosts.
+
+    Judged by the latest scan at or before ``as_of`` (ties by the oldest file,
+    then the most files); empty directories are listed with a NULL age, and a
+    file dated after ``as_of`` gives a negative one.
+    """
+    moment = int(as_of.timestamp())
+    columns = ["ip", "directory", "observed_at", "num_files", "total_size", "oldest_ts"]
+    latest = first_per_key(input_scans.filter(F.col("observed_at") <= moment), ["ip", "directory"],
+                           [("observed_at", "desc"), ("oldest_ts", "asc"), ("num_files", "desc"),
+                            ("total_size", "desc"), ("latest_ts", "desc")], columns)
+    age = F.when(F.col("num_files") == 0, None).otherwise(span_hours("oldest_ts", F.lit(moment)))
+    return present_in(latest, machines.filter(F.col("nwtag") == tag)).select(
+        *columns, age.cast("bigint").alias("age_hours"))

@@ -37,7 +37,6 @@ WITH watched AS (
   SELECT series, flagged_days,
          row_number() OVER (ORDER BY flagged_days DESC, total_shortfall DESC, series) AS series_rank
   FROM per_series
-  QUALIFY series_rank <= 100
 )
 SELECT CAST(r.series_rank AS INTEGER) AS series_rank, k.series, k.day, k.n, k.baseline_total,
        CAST(15 AS INTEGER) AS baseline_days, r.flagged_days, k.kind

@@ -1,10 +1,11 @@
 -- Days whose bytes fall more than 50 percent under the median of the series'
--- previous 7 calendar days (absent days hold 0 bytes).
+-- previous 7 calendar days (absent days hold 0 bytes), up to 2026-11-30.
 WITH daily AS (
   SELECT series, day, CAST(coalesce(sum(file_bytes), 0) AS BIGINT) AS bytes
   FROM arrivals GROUP BY series, day
 ), span AS (
-  SELECT series, min(day) AS first_day, max(day) AS last_day FROM daily GROUP BY series
+  SELECT series, min(day) AS first_day, DATE '2026-11-30' AS last_day FROM daily
+  WHERE day <= DATE '2026-11-30' GROUP BY series
 ), cal AS (
   SELECT series, first_day, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS day
   FROM span

@@ -11,6 +11,6 @@ WITH instants AS (
   FROM instants r WHERE NOT r.is_hold
 )
 SELECT service, count(*) AS resumes,
-       count(*) FILTER (WHERE (epoch_us(next_hold_at) - epoch_us(held_at)) // 1000000 <= 86400)
+       count(*) FILTER (WHERE next_hold_at <= held_at + INTERVAL 1 DAY)
          AS reopened_within_day
 FROM resumes GROUP BY service

@@ -19,9 +19,10 @@ from fleetwatch.functions.columns import (GIB_IN_KIB, contains, epoch_day,
                                           epoch_seconds, format_epoch, int_div,
                                           severity_band)
 from fleetwatch.operators.holds import (STORE_HOLD_LABEL_LIKE, TICKETED_REASON_LIKE,
-                                        distinct_held_ips)
+                                        distinct_held_ips, holdable_hosts,
+                                        ticketed_database_holds)
 from fleetwatch.operators.relational import (absent_from, first_per_key,
-                                             with_machine)
+                                             present_in, with_machine)
 
 EXCLUDE_DIRS = ("/db/backup/error",)  # error folder left out of backlog checks
 BACKLOG_WARN_OVER_GB = 40              # severity: warning above this many GB
@@ -70,9 +71,11 @@ def _backlog_rows(machines: DataFrame, store_rows: DataFrame, held_ips: DataFram
                   exclude_dirs: Sequence[str], min_gb: int, ordered: bool) -> DataFrame:
     rows = (store_rows.select("ip", "directory", "num_files", "total_size")
             .filter(~F.col("directory").isin(*exclude_dirs) & _min_size_filter(min_gb)))
-    rows = absent_from(rows, held_ips)
-    joined = with_machine(rows, machines, ["label", "replica", "status"])
-    kept = joined.filter(~contains("label", "SPARE") & (F.col("status") != "INACTIVE"))
+    # Hosts are filtered first, so that the observations are joined once.  Dealing the hosts by
+    # label leaves that join free to split a host that holds a large share of the observations.
+    hosts = machines.filter(~contains("label", "SPARE") & (F.col("status") != "INACTIVE"))
+    hosts = absent_from(hosts, held_ips).select("ip", "label", "replica").repartition("label")
+    kept = with_machine(rows, hosts, ["label", "replica"])
     gb = backlog_gb()
     return _by_backlog(
         kept.select("ip", "directory", "label", "num_files", gb.alias("backlog_gb"), "replica",
@@ -126,6 +129,29 @@ def store_backlog_from_state(machines: DataFrame, current_rows: DataFrame,
                          ordered)
 
 
+def explained_store_backlog(machines: DataFrame, store_dirs: DataFrame,
+                            holds: DataFrame) -> DataFrame:
+    """Current backlogs that ``store_backlog_current`` leaves out, with the hold that explains them.
+
+    The same directories, sizes and host conditions apply, on hosts with a
+    ticketed database hold.  The hold shown is the host's latest one, ties by
+    the smallest reason, action and service.
+    """
+    details = ["action", "service", "reason", "held_at"]
+    ticketed = present_in(ticketed_database_holds(holds), holdable_hosts(machines))
+    latest_hold = first_per_key(ticketed, ["ip"], [("held_at", "desc"), ("reason", "asc"),
+                                                   ("action", "asc"), ("service", "asc")],
+                                ["ip", *details])
+    hosts = (machines.filter(~contains("label", "SPARE") & (F.col("status") != "INACTIVE"))
+             .select("ip", "label", "replica").join(latest_hold, "ip").repartition("label"))
+    rows = (current_store_state(store_dirs, CURRENT_BACKLOG_ORDER)
+            .filter(~F.col("directory").isin(*EXCLUDE_DIRS) & _min_size_filter(MIN_BACKLOG_GB)))
+    gb = backlog_gb()
+    return with_machine(rows, hosts, ["label", "replica", *details]).select(
+        "ip", "directory", "label", "num_files", gb.alias("backlog_gb"), "replica",
+        severity_band(gb, BACKLOG_WARN_OVER_GB, BACKLOG_CRITICAL_FROM_GB).alias("severity"), *details)
+
+
 def nonempty_store_dirs(machines: DataFrame, store_dirs: DataFrame,
                         exclude_dirs: Sequence[str] = EXCLUDE_DIRS,
                         ordered: bool = True) -> DataFrame:

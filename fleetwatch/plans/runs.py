@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetwatch.operators import feeds, holds, hosts, pipeline, storage, summary
 from fleetwatch.plans import jobs, reports
-from fleetwatch.session import checkpoint_root
+from fleetwatch.session import scratch_path
 from fleetwatch.sources import dumps
 from fleetwatch.sources.schemas import HOST_FACT_TABLES
 from fleetwatch.sources.tables import load_fleet_tables as _load_fleet_tables
@@ -23,12 +23,14 @@ from fleetwatch.sources.tables import open_tables
 
 REPORT_DATE = dt.date(2026, 12, 1)          # run date of the daily reports
 GAP_AS_OF = dt.date(2026, 11, 30)            # last data day the gap job checks
+INPUT_AGE_AS_OF = dt.datetime(2026, 11, 30, tzinfo=dt.timezone.utc)
 SPAN_FIRST_DAY = dt.date(2026, 11, 1)        # first day of the daily trends
 HEARTBEAT_AS_OF = dt.datetime(2026, 12, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def _output_base(spark: SparkSession, name: str) -> str:
-    return f"{checkpoint_root(spark).rstrip('/')}/fleetwatch/outputs/{name}"
+    """A folder of its own for one run, so that a later run leaves its result readable."""
+    return scratch_path(spark, f"outputs/{name}")
 
 
 # --- host checks -----------------------------------------------------------
@@ -307,7 +309,7 @@ def series_activity_span(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_volume_drop(spark: SparkSession, root: str) -> DataFrame:
-    return feeds.feed_volume_drop(open_tables(spark, root).arrivals)
+    return feeds.feed_volume_drop(open_tables(spark, root).arrivals, GAP_AS_OF)
 
 
 def report_date_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -420,3 +422,13 @@ def store_backlog_trend_stream(spark: SparkSession, root: str) -> DataFrame:
 def store_backlog_stream(spark: SparkSession, root: str) -> DataFrame:
     from fleetwatch.streaming import streams
     return streams.run_store_backlog_stream(spark, root)
+
+
+def explained_store_backlog(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return storage.explained_store_backlog(t.machines, t.store_dirs, t.holds)
+
+
+def input_backlog_age(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return pipeline.input_backlog_age(t.machines, t.input_scans, INPUT_AGE_AS_OF)

@@ -53,6 +53,10 @@ SCHEMAS: dict[str, StructType] = {
 
 FLEET_TABLES: tuple[str, ...] = tuple(SCHEMAS)
 
+# Scans of inbound directories, kept apart from the tables that are loaded and validated as a set.
+SCHEMAS["input_scans"] = _schema(("ip", S), ("directory", S), ("observed_at", L), ("num_files", L),
+                                 ("total_size", L), ("oldest_ts", L), ("latest_ts", L))
+
 # Tables with an ip column that refers to the host table.
 HOST_FACT_TABLES: tuple[str, ...] = (
     "machine_regions", "installs", "heartbeats", "holds", "input_dirs",
@@ -68,6 +72,7 @@ EVENT_TIME_COLUMNS: dict[str, str] = {
     "heartbeats": "seen_at",
     "holds": "held_at",
     "store_dirs": "observed_at",
+    "input_scans": "observed_at",
     "arrivals": "arrived_at",
     "result_dumps": "taken_at",
 }

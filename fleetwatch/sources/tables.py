@@ -9,7 +9,6 @@ type fails at analysis time instead of producing wrong answers later.
 from __future__ import annotations
 
 import datetime as dt
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,14 +34,34 @@ _COMPATIBLE = {
 }
 
 
-def table_path(root: str, name: str) -> str:
-    """Location of table ``name`` under ``root``."""
-    root = root.rstrip("/")
-    candidate = f"{root}/{name}.parquet"
-    local = candidate[5:] if candidate.startswith("file:") else candidate
-    if "://" in root or os.path.exists(local):
-        return candidate
-    return f"{root}/{name}"
+def _opened(spark: SparkSession, path: str):
+    """Spark's own file system for ``path``, and the path in its terms."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    system, location = _opened(spark, path)
+    return system.exists(location)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, none if it does not exist."""
+    system, location = _opened(spark, path)
+    if not system.exists(location):
+        return []
+    return [status.getPath().getName() for status in system.listStatus(location)]
+
+
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    system, location = _opened(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
+def table_path(spark: SparkSession, root: str, name: str) -> str:
+    """Location of table ``name`` under ``root``: ``name.parquet`` if it exists, else ``name``."""
+    candidate = f"{root.rstrip('/')}/{name}.parquet"
+    return candidate if path_exists(spark, candidate) else f"{root.rstrip('/')}/{name}"
 
 
 def conform(df: DataFrame, schema: StructType, name: str = "table") -> DataFrame:
@@ -72,7 +91,7 @@ def conform(df: DataFrame, schema: StructType, name: str = "table") -> DataFrame
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one fleet table from ``root`` with its declared schema."""
     pin_utc(spark)
-    df = spark.read.parquet(table_path(root, name))
+    df = spark.read.parquet(table_path(spark, root, name))
     return conform(df, SCHEMAS[name], name)
 
 

@@ -1,22 +1,27 @@
 """Structured Streaming versions of the stateful summaries.
 
 Each stream reads a fleet table's folder as a file stream with its declared
-schema, keeps one aggregate per key in Spark's checkpointed state store, and
-emits changed keys in ``update`` mode to an idempotent keyed table
-(``upsert.batch_writer``).  A restart from the same checkpoint resumes at the
-last committed batch: no row is lost, and a replayed batch overwrites its
-own folder, so none is counted twice.
-
-* ``heartbeat_hourly`` - beats per (ip, hour); a watermark on ``seen_at``
-  accepts reports up to ``late_hours`` late and bounds the dedupe state.
+schema and stores every micro-batch under its batch id (``upsert``).  A
+restart from the same checkpoint resumes at the last committed batch: no row
+is lost, and a replayed batch overwrites its own folder, so none is counted
+twice.
+
+Sums, minima and maxima need no state: each batch stores its own partial
+result, and partials merge when the table is read.  No watermark is involved,
+so a host whose clock runs ahead costs no other host a row, however late.
+
+* ``heartbeat_hourly`` - beats per (ip, hour).
+* ``arrival_counts``   - files and bytes per (series, day).
+* ``backlog_trend``    - rows and smallest and largest backlog per (ip,
+  directory, day).
+
+Streams that keep the latest row per key hold it in Spark's checkpointed state
+store and store changed keys only:
+
 * ``store_state``      - latest observation per (ip, directory).
-* ``arrival_counts``   - files and bytes per (series, day); files up to
-  ``late_days`` after their day are accepted.
 * ``holds_current``    - latest action per (ip, service).
-* ``backlog_trend``    - rows and smallest and largest backlog per (ip,
-  directory, day); observations up to 48 hours late are accepted.
 * ``store_backlog``    - the current-state backlog check over two maintained
-  tables (latest observations, held hosts).
+  tables (latest observations, hosts with a ticketed hold).
 
 "Latest row per key" aggregates use the arg-min struct of
 ``relational.winner_struct``, so a late row replaces the stored one only if
@@ -26,36 +31,33 @@ it wins by the order, whatever order rows arrive in.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
+from fleetwatch.functions.columns import epoch_day
 from fleetwatch.operators import holds as holds_ops
 from fleetwatch.operators import storage
-from fleetwatch.operators.relational import winner_struct
+from fleetwatch.operators.relational import present_in, winner_struct
 from fleetwatch.session import pin_utc, scratch_path
 from fleetwatch.sources.schemas import SCHEMAS
-from fleetwatch.sources.tables import read_table, table_path
-from fleetwatch.streaming.upsert import batch_writer, read_upsert_table
+from fleetwatch.sources.tables import is_single_file, read_table, table_path
+from fleetwatch.streaming.upsert import Merge, batch_writer, latest_by_key, read_maintained
 
 HOLD_ACTIONS = holds_ops.HOLD_ACTIONS
 
 
-def stream_path(root: str, name: str) -> str:
+def stream_path(spark: SparkSession, root: str, name: str) -> str:
     """Path for a file stream over table ``name``.
 
     A folder is streamed as it is.  A single Parquet file is given as a glob
     that matches only itself, because a file stream needs a folder or a glob.
     """
-    path = table_path(root, name)
-    local = path[5:] if path.startswith("file:") else path
-    if "://" not in path and os.path.isfile(local):
-        return path[:-1] + "[" + path[-1] + "]"
-    return path
+    path = table_path(spark, root, name)
+    return path[:-1] + "[" + path[-1] + "]" if is_single_file(spark, path) else path
 
 
 def read_stream(spark: SparkSession, root: str, name: str,
@@ -65,7 +67,7 @@ def read_stream(spark: SparkSession, root: str, name: str,
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_path(root, name))
+    return reader.parquet(stream_path(spark, root, name))
 
 
 def _latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str, str]],
@@ -78,18 +80,15 @@ def _latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[st
             .select(*keys, *[F.col(f"_w._p_{c}").alias(c) for c in payload]))
 
 
-def heartbeat_hourly_updates(heartbeats: DataFrame, late_hours: int = 6) -> DataFrame:
-    """Beats (distinct seen_at) and last receipt per (ip, UTC hour) of a heartbeat stream.
+def distinct_beats(heartbeats: DataFrame) -> DataFrame:
+    """Each distinct (ip, seen_at) with its latest receipt."""
+    return heartbeats.groupBy("ip", "seen_at").agg(F.max("received_at").alias("received_at"))
 
-    The watermark allows ``late_hours`` of lateness plus one hour of margin;
-    the dedupe on (ip, seen_at) and the hourly windows are dropped from state
-    once the watermark passes them.
-    """
-    return (heartbeats.withWatermark("seen_at", f"{late_hours + 1} hours")
-            .dropDuplicates(["ip", "seen_at"])
-            .groupBy("ip", F.window("seen_at", "1 hour").alias("_w"))
-            .agg(F.count(F.lit(1)).alias("beats"), F.max("received_at").alias("last_received"))
-            .select("ip", F.col("_w.start").alias("hour"), "beats", "last_received"))
+
+def hourly_beats(beats: DataFrame) -> DataFrame:
+    """Beats and last receipt per (ip, UTC hour) of distinct beats."""
+    return (beats.groupBy("ip", F.date_trunc("hour", "seen_at").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("beats"), F.max("received_at").alias("last_received")))
 
 
 # Latest observation per directory; an observation received twice keeps its
@@ -109,35 +108,28 @@ def current_backlog_state_updates(store_dirs: DataFrame) -> DataFrame:
                            storage.STORE_COLUMNS)
 
 
-def arrival_counts_updates(arrivals: DataFrame, late_days: int = 5) -> DataFrame:
-    """Files and bytes per (series, day) of an arrivals stream.
+def arrival_counts_partial(arrivals: DataFrame) -> DataFrame:
+    """Files and bytes per (series, day) of one batch."""
+    return (arrivals.groupBy("series", "day")
+            .agg(F.count(F.lit(1)).alias("files"), F.sum("file_bytes").alias("bytes")))
 
-    A file may arrive up to ``late_days`` after the end of its day; the
-    watermark on the day's midnight therefore allows ``late_days + 1`` days.
-    """
-    return (arrivals.withColumn("_day_ts", F.col("day").cast("timestamp"))
-            .withWatermark("_day_ts", f"{late_days + 1} days")
-            .groupBy("series", "_day_ts")
-            .agg(F.count(F.lit(1)).alias("files"), F.sum("file_bytes").alias("bytes"))
-            .select("series", F.to_date("_day_ts").alias("day"), "files", "bytes"))
 
+def merge_arrival_counts(partials: DataFrame) -> DataFrame:
+    return (partials.groupBy("series", "day")
+            .agg(F.sum("files").alias("files"), F.sum("bytes").alias("bytes")))
 
-def backlog_trend_updates(store_dirs: DataFrame, late_hours: int = 48) -> DataFrame:
-    """Rows, sized rows, smallest and largest KiB per (ip, directory, UTC day) of a store_dirs stream.
 
-    The day is a one-day event-time window on ``observed_at``; the
-    watermark accepts observations up to ``late_hours`` late (plus one hour
-    of margin) and then drops the day's state.
-    """
-    return (store_dirs.withColumn("_observed", F.timestamp_seconds("observed_at"))
-            .withWatermark("_observed", f"{late_hours + 1} hours")
-            .groupBy("ip", "directory", F.window("_observed", "1 day").alias("_w"))
-            .agg(F.count(F.lit(1)).alias("observations"),
-                 F.count("total_size").alias("sized"),
-                 F.min("total_size").alias("min_kib"),
-                 F.max("total_size").alias("max_kib"))
-            .select("ip", "directory", F.to_date("_w.start").alias("day"), "observations",
-                    "sized", "min_kib", "max_kib"))
+def backlog_trend_partial(store_dirs: DataFrame) -> DataFrame:
+    """Rows, sized rows, smallest and largest KiB per (ip, directory, UTC day) of one batch."""
+    return (store_dirs.groupBy("ip", "directory", epoch_day("observed_at").alias("day"))
+            .agg(F.count(F.lit(1)).alias("observations"), F.count("total_size").alias("sized"),
+                 F.min("total_size").alias("min_kib"), F.max("total_size").alias("max_kib")))
+
+
+def merge_backlog_trend(partials: DataFrame) -> DataFrame:
+    return (partials.groupBy("ip", "directory", "day")
+            .agg(F.sum("observations").alias("observations"), F.sum("sized").alias("sized"),
+                 F.min("min_kib").alias("min_kib"), F.max("max_kib").alias("max_kib")))
 
 
 def holds_current_updates(holds: DataFrame) -> DataFrame:
@@ -149,38 +141,56 @@ def holds_current_updates(holds: DataFrame) -> DataFrame:
                          F.col("action").isin(*HOLD_ACTIONS).alias("held"))
 
 
-def held_ip_updates(machines: DataFrame, holds: DataFrame) -> DataFrame:
-    """Hosts with a ticketed database hold, from a holds stream joined to the host table."""
-    rows = holds_ops.held_storage_hosts(machines, holds)
-    return rows.groupBy("ip").agg(F.count(F.lit(1)).alias("holds"))
+def held_ip_updates(holds: DataFrame) -> DataFrame:
+    """Hosts with a ticketed database hold, of a holds stream, whatever the host table says."""
+    return (holds_ops.ticketed_database_holds(holds).groupBy("ip")
+            .agg(F.count(F.lit(1)).alias("holds")))
 
 
 @dataclass(frozen=True)
 class StreamSpec:
-    """One stream: its source table, its update query and its table's key."""
+    """One stream: its source table, what each batch stores, and how batches merge.
+
+    ``partial`` streams apply ``updates`` to each micro-batch on its own; the
+    others apply it to the stream, whose state then spans batches.  ``finish``
+    turns the merged rows into the result.
+    """
 
     name: str
     source: str
-    keys: tuple[str, ...]
     updates: Callable[[DataFrame], DataFrame]
-    schema: StructType | None = field(default=None, compare=False)
-
-
-heartbeat_hourly = StreamSpec("heartbeat_hourly", "heartbeats", ("ip", "hour"),
-                              heartbeat_hourly_updates)
-store_state = StreamSpec("store_state", "store_dirs", ("ip", "directory"), store_state_updates)
-arrival_counts = StreamSpec("arrival_counts", "arrivals", ("series", "day"),
-                            arrival_counts_updates)
-holds_current = StreamSpec("holds_current", "holds", ("ip", "service"), holds_current_updates)
-backlog_trend = StreamSpec("backlog_trend", "store_dirs", ("ip", "directory", "day"),
-                           backlog_trend_updates)
+    merge: Merge
+    partial: bool = False
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+
+heartbeat_hourly = StreamSpec("heartbeat_hourly", "heartbeats", distinct_beats, distinct_beats,
+                              partial=True, finish=hourly_beats)
+arrival_counts = StreamSpec("arrival_counts", "arrivals", arrival_counts_partial,
+                            merge_arrival_counts, partial=True)
+backlog_trend = StreamSpec("backlog_trend", "store_dirs", backlog_trend_partial,
+                           merge_backlog_trend, partial=True)
+store_state = StreamSpec("store_state", "store_dirs", store_state_updates,
+                         latest_by_key(["ip", "directory"]))
+holds_current = StreamSpec("holds_current", "holds", holds_current_updates,
+                           latest_by_key(["ip", "service"]))
+store_backlog_state = StreamSpec("store_backlog_state", "store_dirs", current_backlog_state_updates,
+                                 latest_by_key(["ip", "directory"]))
+store_backlog_holds = StreamSpec("store_backlog_holds", "holds", held_ip_updates,
+                                 latest_by_key(["ip"]))
+
+
+def read_stream_table(spark: SparkSession, spec: StreamSpec, source_root: str,
+                      table: str) -> DataFrame:
+    """The current result of the stream ``spec`` that maintains ``table``."""
+    schema = spec.updates(read_table(spark, source_root, spec.source).limit(0)).schema
+    return spec.finish(read_maintained(spark, table, spec.merge, schema))
 
 
 def start_stream(spark: SparkSession, spec: StreamSpec, source_root: str, table: str,
                  checkpoint: str, available_now: bool = True,
                  processing_time: str | None = None,
-                 max_files_per_trigger: int | None = None,
-                 updates: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+                 max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Start ``spec`` reading ``source_root`` and maintaining the table at ``table``.
 
     ``checkpoint`` must be on shared storage; restarting with the same
@@ -191,9 +201,9 @@ def start_stream(spark: SparkSession, spec: StreamSpec, source_root: str, table:
     the number of keys before the first start.
     """
     src = read_stream(spark, source_root, spec.source, max_files_per_trigger)
-    out = (updates or spec.updates)(src)
-    writer = (out.writeStream.outputMode("update")
-              .foreachBatch(batch_writer(table))
+    out = src if spec.partial else spec.updates(src)
+    writer = (out.writeStream.outputMode("append" if spec.partial else "update")
+              .foreachBatch(batch_writer(table, spec.updates if spec.partial else None))
               .option("checkpointLocation", checkpoint)
               .queryName(f"fleetwatch_{spec.name}_{os.path.basename(checkpoint.rstrip('/'))}"))
     if available_now:
@@ -209,8 +219,7 @@ def run_to_table(spark: SparkSession, source_root: str, spec: StreamSpec) -> Dat
     table, checkpoint = f"{base}/table", f"{base}/checkpoint"
     query = start_stream(spark, spec, source_root, table, checkpoint, available_now=True)
     query.awaitTermination()
-    empty_schema = spec.updates(read_table(spark, source_root, spec.source).limit(0)).schema
-    return read_upsert_table(spark, table, spec.keys, empty_schema)
+    return read_stream_table(spark, spec, source_root, table)
 
 
 def run_backlog_trend_stream(spark: SparkSession, source_root: str,
@@ -224,9 +233,7 @@ def run_backlog_trend_stream(spark: SparkSession, source_root: str,
     base = base or scratch_path(spark, "streams/backlog_trend")
     table, checkpoint = f"{base}/table", f"{base}/checkpoint"
     start_stream(spark, backlog_trend, source_root, table, checkpoint).awaitTermination()
-    schema = backlog_trend_updates(read_table(spark, source_root, "store_dirs").limit(0)).schema
-    daily = read_upsert_table(spark, table, backlog_trend.keys, schema)
-    return storage.backlog_trend_from_daily(daily)
+    return storage.backlog_trend_from_daily(read_stream_table(spark, backlog_trend, source_root, table))
 
 
 def run_store_backlog_stream(spark: SparkSession, source_root: str,
@@ -243,22 +250,17 @@ def run_store_backlog_stream(spark: SparkSession, source_root: str,
     """
     base = base or scratch_path(spark, "streams/store_backlog")
     machines = read_table(spark, source_root, "machines")
-    state_spec = StreamSpec("store_backlog_state", "store_dirs", ("ip", "directory"),
-                            current_backlog_state_updates)
-    held_spec = StreamSpec("store_backlog_holds", "holds", ("ip",),
-                           lambda h: held_ip_updates(machines, h))
-    q1 = start_stream(spark, state_spec, source_root, f"{base}/state", f"{base}/state_ckpt")
-    q2 = start_stream(spark, held_spec, source_root, f"{base}/held", f"{base}/held_ckpt")
+    q1 = start_stream(spark, store_backlog_state, source_root, f"{base}/state", f"{base}/state_ckpt")
+    q2 = start_stream(spark, store_backlog_holds, source_root, f"{base}/held", f"{base}/held_ckpt")
     q1.awaitTermination()
     q2.awaitTermination()
-    state_schema = current_backlog_state_updates(
-        read_table(spark, source_root, "store_dirs").limit(0)).schema
-    held_schema = held_ip_updates(machines, read_table(spark, source_root, "holds").limit(0)).schema
-    current = read_upsert_table(spark, f"{base}/state", state_spec.keys, state_schema)
-    held = read_upsert_table(spark, f"{base}/held", held_spec.keys, held_schema)
-    return storage.store_backlog_from_state(machines, current, held)
+    current = read_stream_table(spark, store_backlog_state, source_root, f"{base}/state")
+    held = read_stream_table(spark, store_backlog_holds, source_root, f"{base}/held")
+    # The host conditions are applied now, so a host row may arrive after its hold.
+    return storage.store_backlog_from_state(
+        machines, current, present_in(held, holds_ops.holdable_hosts(machines)))
 
 
 __all__ = ["StreamSpec", "heartbeat_hourly", "store_state", "arrival_counts", "holds_current",
            "backlog_trend", "start_stream", "run_to_table", "run_store_backlog_stream",
-           "run_backlog_trend_stream", "read_stream", "stream_path"]
+           "run_backlog_trend_stream", "read_stream", "read_stream_table", "stream_path"]

@@ -1,52 +1,81 @@
-"""A keyed table maintained from a stream's ``update``-mode output.
-
-Each micro-batch's changed keys are written to ``<table>/batch_id=<n>/``
-with overwrite, so replaying a batch after a restart rewrites the same folder
-and never doubles rows.  The streaming state store already holds the winning
-row per key, so the current table is, per key, the row of the highest batch;
-``read_upsert_table`` resolves that with one partial aggregate, and
-``compact_upsert_table`` folds the batches into one snapshot folder.
+"""A table maintained from a stream, as one folder per micro-batch.
+
+Batch ``n`` is written to ``<table>/batches/batch_id=<n>/`` with overwrite, so
+replaying it after a restart rewrites the same folder and never doubles rows.
+A batch holds partial results that merge in any order, or the changed rows of
+a keyed state, of which the highest batch counts.  ``compact`` folds the
+batches so far into ``<table>/snapshots/through=<n>/``; readers take the
+latest complete snapshot and the batches after it.
 """
 
 from __future__ import annotations
 
-from typing import Callable, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetwatch.operators.relational import first_per_key
+from fleetwatch.sources.tables import folder_names, path_exists
 
 BATCH_COLUMN = "batch_id"
+Merge = Callable[[DataFrame], DataFrame]
+
 
+def latest_by_key(keys: Sequence[str]) -> Merge:
+    """A merge that keeps, per key, the row of the highest batch."""
+    def merge(rows: DataFrame) -> DataFrame:
+        columns = [c for c in rows.columns if c != BATCH_COLUMN]
+        return first_per_key(rows, list(keys), [(BATCH_COLUMN, "desc")], columns)
+    return merge
 
-def batch_writer(table_path: str, files_per_batch: int | None = None
-                 ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that stores each batch's updates idempotently."""
+
+def batch_writer(table_path: str, prepare: Merge | None = None) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that stores each batch, after ``prepare``, idempotently."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = batch.coalesce(files_per_batch) if files_per_batch else batch
-        out.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
+        rows = prepare(batch) if prepare else batch
+        rows.write.mode("overwrite").parquet(
+            f"{table_path.rstrip('/')}/batches/{BATCH_COLUMN}={batch_id}")
     return write
 
 
-def read_upsert_table(spark: SparkSession, table_path: str, keys: Sequence[str],
-                      schema: StructType | None = None) -> DataFrame:
-    """The current table: per key, the row from the highest batch.
+def _snapshot(spark: SparkSession, table_path: str) -> int:
+    """The last batch in the latest complete snapshot, -1 without one."""
+    base = f"{table_path.rstrip('/')}/snapshots"
+    through = [int(name.removeprefix("through=")) for name in folder_names(spark, base)
+               if name.startswith("through=") and path_exists(spark, f"{base}/{name}/_SUCCESS")]
+    return max(through, default=-1)
+
 
-    With no batch written yet, returns an empty frame of ``schema``.
+def read_maintained(spark: SparkSession, table_path: str, merge: Merge,
+                    schema: StructType | None = None) -> DataFrame:
+    """The current table: the latest snapshot and all later batches, merged.
+
+    With nothing written yet, returns an empty frame of ``schema``; any other
+    failure to read is raised.
     """
-    try:
-        stored = spark.read.parquet(table_path)
-    except Exception:
+    base = table_path.rstrip("/")
+    if not path_exists(spark, f"{base}/batches"):
         if schema is None:
-            raise
+            raise FileNotFoundError(f"no table at {table_path}")
         return spark.createDataFrame([], schema)
-    cols = [c for c in stored.columns if c != BATCH_COLUMN]
-    return first_per_key(stored, list(keys), [(BATCH_COLUMN, "desc")], cols)
+    through = _snapshot(spark, base)
+    rows = spark.read.parquet(f"{base}/batches").where(F.col(BATCH_COLUMN) > through)
+    if through >= 0:
+        snapshot = spark.read.parquet(f"{base}/snapshots/through={through}")
+        rows = rows.unionByName(snapshot.withColumn(BATCH_COLUMN, F.lit(through)))
+    return merge(rows)
+
 
+def compact(spark: SparkSession, table_path: str, merge: Merge) -> int:
+    """Fold all batches so far into a snapshot; return the last batch it holds.
 
-def compact_upsert_table(spark: SparkSession, table_path: str, keys: Sequence[str],
-                         out_path: str) -> str:
-    """Write the current table as one snapshot (to publish or to start over from)."""
-    read_upsert_table(spark, table_path, keys).write.mode("overwrite").parquet(out_path)
-    return out_path
+    Run it between two triggers of the stream or while it is stopped.  Folded
+    batches stay on disk and are no longer read.
+    """
+    base = table_path.rstrip("/")
+    last = max(int(name.removeprefix(f"{BATCH_COLUMN}="))
+               for name in folder_names(spark, f"{base}/batches") if name.startswith(BATCH_COLUMN))
+    read_maintained(spark, base, merge).write.mode("overwrite").parquet(f"{base}/snapshots/through={last}")
+    return last

@@ -205,10 +205,13 @@ def test_feed_volume_drop_fills_absent_days_with_zero(spark):
         size = 30 if i == 9 else 100
         arr += [("ma.web.1", d0 + dt.timedelta(days=i), T0, size)]
     arr += [("ma.web.1", d0 + dt.timedelta(days=2), T0, None)]    # unknown size is skipped
-    out = feeds.feed_volume_drop(table(spark, "arrivals", arr))
+    out = feeds.feed_volume_drop(table(spark, "arrivals", arr), as_of=d0 + dt.timedelta(days=11))
     assert rows(out, "series", "day", "bytes", "prior_median") == sorted([
         ("ma.web.1", d0 + dt.timedelta(days=8), 0, 100),
-        ("ma.web.1", d0 + dt.timedelta(days=9), 30, 100)], key=repr)
+        ("ma.web.1", d0 + dt.timedelta(days=9), 30, 100),
+        # The feed has stopped.
+        ("ma.web.1", d0 + dt.timedelta(days=10), 0, 100),
+        ("ma.web.1", d0 + dt.timedelta(days=11), 0, 100)], key=repr)
 
 
 def test_host_status_changes_null_and_same_instant(spark):
@@ -297,3 +300,26 @@ def test_gap_flags_rank_by_flagged_days_then_shortfall_and_limit(spark):
                           (1, "ma.b.1", day(0), 0, 18, 2, "missing"),
                           (2, "ma.a.1", day(1), 0, 9, 2, "missing"),
                           (2, "ma.a.1", day(0), 1, 9, 2, "low")], key=repr)
+
+
+def test_every_flagged_series_is_returned(spark):
+    as_of = dt.date(2026, 11, 10)
+    arr = [(f"ma.web.{i}", as_of - dt.timedelta(days=4), T0, 1) for i in range(101)]
+    out = feeds.data_gaps_with_baseline(
+        table(spark, "arrivals", arr + [(f"ma.web.{i}", as_of, T0, 1) for i in range(101)]), as_of=as_of, days=3)
+    assert out.select("series").distinct().count() == 101
+
+
+def test_host_class_is_matched_literally(spark):
+    machines = table(spark, "machines", [host("h1", label="DBXVD-1"), host("h2", label="DB_VD_1")])
+    out = holds.unavailable_storage_hosts(machines, table(spark, "holds", []),
+                                          table(spark, "heartbeats", []))
+    assert [r.ip for r in out.collect()] == ["h2"]
+
+
+def test_reopened_means_within_a_day_to_the_instant(spark):
+    day, half = dt.timedelta(days=1), dt.timedelta(milliseconds=500)
+    out = holds.hold_reopen_rate(table(spark, "holds", [
+        hold("h1", "resume", held_at=T0), hold("h1", "suspend", held_at=T0 + day + half),
+        hold("h2", "resume", held_at=T0), hold("h2", "suspend", held_at=T0 + day)]))
+    assert rows(out, "service", "resumes", "reopened_within_day") == [("db", 2, 1)]

@@ -8,7 +8,7 @@ import os
 from fleetwatch.plans import cli, jobs
 from fleetwatch.sources.schemas import SCHEMAS
 from fleetwatch.sources.sinks import read_dated
-from fleetwatch.streaming.upsert import read_upsert_table
+from fleetwatch.streaming import streams
 from tests.rows import T0, hold
 
 
@@ -45,5 +45,5 @@ def test_stream_command_drains_and_resumes(spark, scratch):
     spark.createDataFrame([hold("h1", "resume", "db", None, later)], SCHEMAS["holds"]) \
         .write.mode("append").parquet(f"{src}/holds")
     assert cli.main(args) == 0
-    table = read_upsert_table(spark, f"{scratch}/table", ["ip", "service"])
+    table = streams.read_stream_table(spark, streams.holds_current, src, f"{scratch}/table")
     assert [(r.ip, r.action, r.held) for r in table.collect()] == [("h1", "resume", False)]

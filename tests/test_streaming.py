@@ -4,6 +4,9 @@ and the maintained tables equal the batch answers over the same rows."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
+
+import pytest
 
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from fleetwatch.operators.relational import first_per_key
 from fleetwatch.sources.schemas import SCHEMAS
 from fleetwatch.sources.tables import open_tables
 from fleetwatch.streaming import streams
-from fleetwatch.streaming.upsert import read_upsert_table
+from fleetwatch.streaming.upsert import compact
 from tests.rows import T0, hold, host, store
 
 H = dt.timedelta(hours=1)
@@ -26,7 +29,7 @@ def _append(spark, root, name, rows):
 def _drain(spark, spec, root, base):
     q = streams.start_stream(spark, spec, root, f"{base}/table", f"{base}/ckpt")
     q.awaitTermination()
-    return read_upsert_table(spark, f"{base}/table", spec.keys)
+    return streams.read_stream_table(spark, spec, root, f"{base}/table")
 
 
 def _bag(df, cols):
@@ -115,7 +118,7 @@ def test_store_backlog_stream_replaces_rows_and_drops_held_hosts(spark, scratch)
     assert _bag(second, second.columns) == _bag(batch, second.columns)
 
 
-def test_heartbeat_six_hours_late_after_watermark_moved(spark, scratch):
+def test_heartbeat_six_hours_late_is_counted(spark, scratch):
     root, base = f"{scratch}/src", f"{scratch}/run"
     _append(spark, root, "heartbeats", [("h1", T0 + 10 * H, T0 + 10 * H, "4.2.0")])
     _drain(spark, streams.heartbeat_hourly, root, base)           # event time now at T0 + 10h
@@ -143,3 +146,57 @@ def test_backlog_trend_stream_folds_in_late_observations(spark, scratch):
     d0 = dt.date(1970, 1, 1) + dt.timedelta(days=day0 // 86400)
     assert _bag(got, cols) == sorted([(d0, 3, 5, 30, False, 1),
                                       (d0 + dt.timedelta(days=1), 1, 40, 40, True, 1)], key=repr)
+
+
+def test_clock_ahead_costs_no_other_host_and_later_receipt_counts(spark, scratch):
+    root, base = f"{scratch}/src", f"{scratch}/run"
+    _append(spark, root, "heartbeats", [("fast", T0 + 30 * H, T0, "1"), ("h1", T0, T0 + H, "1")])
+    _drain(spark, streams.heartbeat_hourly, root, base)
+    _append(spark, root, "heartbeats", [("h2", T0, T0, "1"), ("h1", T0, T0 + 3 * H, "1")])
+    got = _drain(spark, streams.heartbeat_hourly, root, base).selectExpr(
+        "ip", "beats", "unix_seconds(last_received) AS last")
+    t = int(T0.timestamp())
+    assert _bag(got, ["ip", "beats", "last"]) == [
+        ("fast", 1, t), ("h1", 1, t + 3 * 3600), ("h2", 1, t)]
+
+
+def test_restart_after_compaction_counts_nothing_twice(spark, scratch):
+    root, base = f"{scratch}/src", f"{scratch}/run"
+    day = dt.date(2026, 11, 20)
+    for size in (10, 20):
+        _append(spark, root, "arrivals", [("ma.web.1", day, T0, size)])
+        _drain(spark, streams.arrival_counts, root, base)
+    assert compact(spark, f"{base}/table", streams.arrival_counts.merge) == 1
+    _append(spark, root, "arrivals", [("ma.web.1", day, T0, 5)])
+    got = _drain(spark, streams.arrival_counts, root, base)
+    assert _bag(got, ["series", "files", "bytes"]) == [("ma.web.1", 3, 35)]
+
+
+def test_damaged_table_raises(spark, scratch):
+    root, base = f"{scratch}/src", f"{scratch}/run"
+    _append(spark, root, "arrivals", [("ma.web.1", dt.date(2026, 11, 20), T0, 1)])
+    _drain(spark, streams.arrival_counts, root, base)
+    for part in glob.glob(f"{base}/table/batches/*/*.parquet"):
+        with open(part, "wb") as file:
+            file.write(b"not parquet")
+    with pytest.raises(Exception):
+        streams.read_stream_table(spark, streams.arrival_counts, root, f"{base}/table").collect()
+
+
+def test_host_row_after_its_hold_gives_the_batch_result(spark, scratch):
+    root, base = f"{scratch}/src", f"{scratch}/run"
+    _append(spark, root, "store_dirs", [store("h1", total_size=30 * 1024 * 1024)])
+    _append(spark, root, "holds", [hold("h1")])
+    _append(spark, root, "machines", [host("h9")])
+    streams.run_store_backlog_stream(spark, root, base)
+    _append(spark, root, "machines", [host("h1")])
+    t = open_tables(spark, root)
+    assert streams.run_store_backlog_stream(spark, root, base).count() == 0
+    assert storage.store_backlog_current(t.machines, t.store_dirs, t.holds).count() == 0
+
+
+def test_folder_tables_open_and_stream_under_a_url_root(spark, scratch):
+    _append(spark, f"{scratch}/src", "arrivals", [("ma.web.1", dt.date(2026, 11, 20), T0, 1)])
+    root = f"file://{scratch}/src"
+    assert open_tables(spark, root).arrivals.count() == 1
+    assert _drain(spark, streams.arrival_counts, root, f"{scratch}/run").count() == 1
