@@ -299,10 +299,14 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     document's own included.
     """
     profiles = stored(_profiles(docs, similarity), "shingle-profiles")
-    nodes = profiles.where("n_shingles > 0 and doc_id is not null").select(
-        "node", "n_shingles", "sketch").dropDuplicates(["node"])
     buckets = stored(_shared_buckets(_keyed(docs.where("doc_id is not null"), similarity)), "shared-parts")
 
+    partners = stored(buckets.select("node").distinct(), "shared-part-nodes")
+    # Sketches of texts that share no part are never moved; the others are gathered once.
+    nodes = stored(profiles.select("node", "n_shingles", "sketch")
+                   .join(sent_whole(partners), "node", "left_semi").dropDuplicates(["node"]),
+                   "shared-part-sketches")
+
     pairs = (buckets.select("node", F.explode("centres").alias("centre")).where("node <> centre")
              .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b"))
              .distinct())
