@@ -126,11 +126,13 @@ def part_keys(shingles: np.ndarray, similarity: Similarity) -> np.ndarray:
 
 
 def bit_sketch(shingles: np.ndarray) -> bytes:
-    """Parity of the shingles on each bit position; four bits per shingle or more.
+    """Parity of the shingles on each bit position; two to four bits per shingle.
 
-    Widths are powers of two, so a wide sketch folds onto a narrow one.
+    Twice the width would rule out hardly any more pairs, and sketches are what
+    the join moves most.  Widths are powers of two, so a wide sketch folds onto
+    a narrow one.
     """
-    bits = 1 << max(6, (4 * len(shingles)).bit_length())
+    bits = 1 << max(6, (2 * len(shingles)).bit_length())
     counts = np.bincount((_mixed(shingles) & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
     return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
 
