@@ -305,9 +305,15 @@ def store_backlog_trend(store_dirs: DataFrame, min_gb: int = MIN_BACKLOG_GB) ->
     return backlog_trend_from_daily(daily_backlog(store_dirs), min_gb)
 
 
-def _current_with_hosts(machines_latest: DataFrame, store_dirs: DataFrame) -> DataFrame:
-    latest = current_store_state(store_dirs)
-    return with_machine(latest, machines_latest, ["label", "status", "datacenter", "replica"])
+def _backlog_per_host(machines_latest: DataFrame, store_dirs: DataFrame) -> DataFrame:
+    """Current directories, files and KiB summed per known host, with its attributes.
+
+    Directories are summed before the join, so it moves one row per host.
+    """
+    per_ip = (current_store_state(store_dirs).groupBy("ip")
+              .agg(F.count(F.lit(1)).alias("dirs"), F.sum("num_files").alias("files"),
+                   F.sum("total_size").alias("total_kib")))
+    return with_machine(per_ip, machines_latest, ["label", "status", "datacenter", "replica"])
 
 
 def backlog_by_datacenter(machines_latest: DataFrame, store_dirs: DataFrame) -> DataFrame:
@@ -315,21 +321,15 @@ def backlog_by_datacenter(machines_latest: DataFrame, store_dirs: DataFrame) ->
 
     ``machines_latest`` is one host row per ip (``latest_machine_rows``).
     """
-    cur = _current_with_hosts(machines_latest, store_dirs)
-    return (cur.groupBy("datacenter", "replica")
-            .agg(F.countDistinct("ip").alias("hosts"),
-                 F.count(F.lit(1)).alias("dirs"),
-                 F.sum("total_size").alias("total_kib"))
+    return (_backlog_per_host(machines_latest, store_dirs).groupBy("datacenter", "replica")
+            .agg(F.count(F.lit(1)).alias("hosts"), F.sum("dirs").alias("dirs"),
+                 F.sum("total_kib").alias("total_kib"))
             .withColumn("backlog_gb", int_div("total_kib", GIB_IN_KIB)))
 
 
 def host_backlog_totals(machines_latest: DataFrame, store_dirs: DataFrame) -> DataFrame:
     """Current total backlog per host, with its label and status."""
-    cur = _current_with_hosts(machines_latest, store_dirs)
-    # label and status depend on ip alone (one host row per ip).
-    return (cur.groupBy("ip", "label", "status")
-            .agg(F.count(F.lit(1)).alias("dirs"), F.sum("num_files").alias("files"),
-                 F.sum("total_size").alias("total_kib"))
+    return (_backlog_per_host(machines_latest, store_dirs)
             .withColumn("backlog_gb", int_div("total_kib", GIB_IN_KIB))
             .select("ip", "label", "status", "dirs", "files", "total_kib", "backlog_gb"))
 

@@ -101,6 +101,8 @@ def test_host_totals_and_top_directories(spark):
         store("unknown", "/db/in/0", num_files=1, total_size=gib, observed_at=10)])
     assert naive(storage.host_backlog_totals(machines, dirs).collect()) == [
         ("a", "A", "ACTIVE", 2, 2, 2 * gib - 1, 1), ("b", "B", None, 1, None, None, None)]
+    assert naive(storage.backlog_by_datacenter(machines, dirs).collect()) == [
+        ("dc1", "r0", 1, 2, 2 * gib - 1, 1), ("dc2", "r0", 1, 1, None, None)]
     top = [tuple(row) for row in storage.top_backlog_directories(dirs).orderBy("rank").collect()]
     assert top == [(1, "a", "/db/in/0", gib, 20), (2, "unknown", "/db/in/0", gib, 10),
                    (3, "a", "/db/in/1", gib - 1, 10), (4, "b", "/db/in/0", None, 10)]
