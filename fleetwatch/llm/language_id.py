@@ -2,6 +2,9 @@
 
 A text is compressed once per language with a zstandard dictionary made of raw
 text of that language; the language whose dictionary makes it smallest wins.
+Long texts are compressed in pieces, each starting from the dictionary alone:
+otherwise a text's own beginning would soon serve better than any dictionary,
+and the rest of it would say nothing about the language.
 
 Defined results for odd rows: NULL text and text without a letter give
 ``und`` with score 0; ties go to the language with more learned documents; an
@@ -23,6 +26,7 @@ UNKNOWN = "und"
 # A text is trusted when the runner-up language needs at least this share more bytes.
 NARROW_MARGIN = 0.004
 SHORT_BYTES = 500
+PIECE_BYTES = 20_000
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
@@ -63,6 +67,12 @@ def _letters(text: str) -> str:
     return _NOT_LETTERS.sub(" ", text.lower())
 
 
+def _pieces(data: bytes) -> list[bytes]:
+    """``data`` in equal parts of at most ``PIECE_BYTES``."""
+    count = -(-len(data) // PIECE_BYTES)
+    return [data[len(data) * i // count:len(data) * (i + 1) // count] for i in range(count)]
+
+
 def identify_language(docs: DataFrame, dictionaries: list[tuple[str, bytes]],
                       keys: list[str] | None = None) -> DataFrame:
     """Per row: ``keys``, ``lang_pred``, ``score`` (0 to 1), ``margin`` and ``n_bytes``.
@@ -90,7 +100,8 @@ def identify_language(docs: DataFrame, dictionaries: list[tuple[str, bytes]],
             data = data.encode()
             # Short texts need the level that also finds matches of three bytes.
             chosen = thorough if len(data) < SHORT_BYTES else fast
-            sizes = [len(one.compress(data)) for one in chosen]
+            pieces = _pieces(data)
+            sizes = [sum(len(one.compress(piece)) for piece in pieces) for one in chosen]
             best = min(range(len(sizes)), key=sizes.__getitem__)
             rest = [size for i, size in enumerate(sizes) if i != best]
             margin = (min(rest) - sizes[best]) / min(rest) if rest else 1.0
