@@ -1,14 +1,15 @@
 """Log-bilinear language model, trained by noise-contrastive estimation.
 
-The most frequent words, and groups of the others by their ending, are the
-model's classes.  Two preceding classes predict the next: their vectors, each
-through its own matrix, add up to the predicted vector, whose products with
-all class vectors are normalised.  As there are few class pairs, one batch of
-matrix products gives the log-probabilities of every class after every pair.
-Inside a group, words share the probability by their counts.
+Frequent words have vectors of their own, and their number grows with the
+training texts; the others share one vector for each group of endings.  The
+vectors of the two preceding words, each through its own matrix, add up to a
+query.  It predicts a class, which is one of the most frequent words or a
+group, and then the word within the group.  Both steps are normalised, at the
+cost of the classes and one group instead of all words.  Words without a vector
+share the probability left to them in their group by their counts.
 
-Class statistics and word counts cover all training documents.  The model is
-trained in NumPy from the class triples, whose number is bounded.
+All training documents are learned from.  In each round tasks improve the model
+on their shares of the texts, and the results are averaged.
 
 Defined results for odd rows: NULL and empty texts consist of the end token
 alone; repeated rows are each scored and each counted in training; without
@@ -22,14 +23,17 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .common import stored, words
+from .common import by_group, stored, words
 
 # Classes that stand for one word each (the first for the end of a text), and groups of words.
+# Units are what has a vector: the classes, a group's standing for its words without one, then
+# the other words with their own.
 SINGLES, GROUPS = 96, 96
 CLASSES = SINGLES + GROUPS
 DIMENSIONS = 32
@@ -38,6 +42,11 @@ HELD_WORDS = 200_000
 # Distinct words that a task remembers at a time.
 REMEMBERED_WORDS = 1_000_000
 END = b""
+# Rounds of training, tokens learned from at least (small tables are repeated), tokens of a
+# stored piece, and tokens that a task learns from in a round at least.
+ROUNDS, LEAST_TOKENS, PIECE_TOKENS, SHARE_TOKENS = 8, 4_000_000, 10_000, 250_000
+# Numbers of the model that are averaged together.
+BLOCK = 1 << 16
 
 
 class _Words(dict):
@@ -77,14 +86,16 @@ class Vocabulary:
     distinct: int
     held: np.ndarray
     held_counts: np.ndarray
-    singles: np.ndarray
+    own: np.ndarray
     group_mass: np.ndarray
+    unit_classes: np.ndarray
+    unit_mass: np.ndarray
 
-    def classes(self, hashes: np.ndarray, groups: np.ndarray) -> np.ndarray:
-        """The class of each word, from its hash and its group."""
-        order = np.argsort(self.singles)
-        at = np.minimum(np.searchsorted(self.singles, hashes, sorter=order), len(order) - 1)
-        return np.where(self.singles[order[at]] == hashes, order[at], SINGLES + groups)
+    def units(self, hashes: np.ndarray, groups: np.ndarray) -> np.ndarray:
+        """The unit of each word, from its hash and its group."""
+        order = np.argsort(self.own)
+        at = order[np.minimum(np.searchsorted(self.own, hashes, sorter=order), len(order) - 1)]
+        return np.where(self.own[at] == hashes, np.where(at < SINGLES, at, at + GROUPS), SINGLES + groups)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -118,107 +129,209 @@ def summarise_words(counts: DataFrame) -> Vocabulary:
     frequent = frequent.sort_values(["n", "word"], ascending=[False, True])
     end = _Words()
     end[END]
-    singles = np.array([end.hashes[0], *frequent["word"][frequent["word"] != end.hashes[0]]][:SINGLES],
-                       dtype=np.int64)
     groups = counts.groupBy("group").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
+    tokens = int(groups["n"].sum())
+    own = pd.concat([pd.DataFrame({"word": end.hashes, "group": end.groups, "n": 0}), frequent])
+    own = own.groupby("word", sort=False).agg({"group": "first", "n": "sum"}).reset_index()
+    own = own[:SINGLES + int(tokens ** 0.5)]
+    own_groups, own_mass = own["group"].to_numpy(dtype=np.int64), own["n"].to_numpy() + 0.5
     mass = np.full(GROUPS, 0.5)
     mass[groups["group"]] += groups["n"] + 0.5 * groups["words"]
-    own = frequent[frequent["word"].isin(singles)]
-    np.subtract.at(mass, own["group"].to_numpy(dtype=np.int64), own["n"].to_numpy() + 0.5)
+    np.subtract.at(mass, own_groups[own["n"] > 0], own_mass[own["n"] > 0])
+    # Without a training text the end token is the only single.
+    single_mass = np.full(SINGLES, 0.5)
+    single_mass[:len(own_mass)] = own_mass[:SINGLES]
     frequent = frequent.sort_values("word")
-    return Vocabulary(int(groups["n"].sum()), int(groups["words"].sum()),
+    return Vocabulary(tokens, int(groups["words"].sum()),
                       frequent["word"].to_numpy(dtype=np.int64), frequent["n"].to_numpy(dtype=np.int64),
-                      singles, mass)
+                      own["word"].to_numpy(dtype=np.int64), mass,
+                      np.concatenate([np.arange(CLASSES), SINGLES + own_groups[SINGLES:]]),
+                      np.concatenate([single_mass, mass, own_mass[SINGLES:]]))
 
 
-def _triples(known: _Words, vocabulary: Vocabulary, numbers: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Each token's class and the two before it, as one number; texts start after end tokens."""
-    by_word = vocabulary.classes(np.array(known.hashes, dtype=np.int64), np.array(known.groups, dtype=np.int64))
-    classes = by_word[numbers]
-    first = np.concatenate([[0], classes[:-1]])
-    second = np.concatenate([[0, 0], classes[:-2]])[:len(classes)]
-    starts = ends[:-1]
+def _contexts(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The unit before each token and the one before that; texts start after end tokens."""
+    near, far = np.zeros_like(units), np.zeros_like(units)
+    near[1:], far[2:] = units[:-1], units[:-2]
     # The token after a start would otherwise see the last word of the text before.
-    second[starts] = 0
-    return (second * CLASSES + first) * CLASSES + classes
+    far[near == 0] = 0
+    return near, far
 
 
-def count_triples(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """How often each class follows each pair of classes, over all texts."""
+def number_texts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The units of all texts in pieces of whole texts, dealt over the rounds as ``turn``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, counts = _Words(), np.zeros(CLASSES ** 3, dtype=np.int64)
+        known, turn = _Words(), 0
         for batch in batches:
             numbers, ends = known.number(batch["text"].to_pylist())
-            if len(numbers):
-                counts += np.bincount(_triples(known, vocabulary, numbers, ends), minlength=len(counts))
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(counts[seen])],
-                                         names=["triple", "n"])
+            if not len(ends):
+                continue
+            by_word = vocabulary.units(np.array(known.hashes, dtype=np.int64), np.array(known.groups, dtype=np.int64))
+            cuts = ends[np.flatnonzero(np.diff(ends // PIECE_TOKENS))]
+            pieces = [piece.tobytes() for piece in np.split(by_word[numbers].astype(np.int32), cuts)]
+            turns = (turn + np.arange(len(pieces))) % ROUNDS
+            turn += len(pieces)
+            yield pa.RecordBatch.from_arrays([pa.array(turns.astype(np.int32)), pa.array(pieces, pa.binary())],
+                                             names=["turn", "units"])
+
+    return stored(texts.select("text").mapInArrow(run, "turn int, units binary"), "training-units")
+
+
+def untrained(vocabulary: Vocabulary) -> dict[str, np.ndarray]:
+    """A model that predicts by frequency alone; the last column of a target is its bias."""
+    rng = np.random.default_rng(11)
+    units = len(vocabulary.unit_mass)
+    class_mass = np.bincount(vocabulary.unit_classes, vocabulary.unit_mass, CLASSES)
+
+    def targets(mass: np.ndarray) -> np.ndarray:
+        return np.column_stack([rng.normal(0, 0.1, (len(mass), DIMENSIONS)), np.log(mass / mass.sum())])
 
-    total = np.zeros(CLASSES ** 3)
-    rows = (texts.select("text").mapInArrow(run, "triple int, n long")
-            .groupBy("triple").agg(F.sum("n").alias("n")).toArrow())
-    total[rows["triple"].to_numpy()] = rows["n"].to_numpy()
-    return total
+    model = {"context": rng.normal(0, 0.1, (units, DIMENSIONS)), "word": targets(vocabulary.unit_mass),
+             "class": targets(class_mass), "near": np.eye(DIMENSIONS), "far": np.eye(DIMENSIONS) * 0.5}
+    # Squared slopes so far of each row, by which its steps get shorter.
+    model |= {f"{name} slopes": np.full(len(value), 1e-2) for name, value in model.items()}
+    return {name: value.astype(np.float32) for name, value in model.items()}
 
 
-def train(triples: np.ndarray, steps: int = 2000, batch: int = 2048, noise: int = 128,
-          rate: float = 0.01) -> dict[str, np.ndarray]:
-    """Fit the model by telling observed classes from noise drawn by class frequency.
+def _move(model: dict[str, np.ndarray], name: str, rows: np.ndarray, slopes: np.ndarray, rate: float) -> None:
+    """Take one step down the slopes, which are summed for each row."""
+    order = np.argsort(rows, kind="stable")
+    rows = rows[order]
+    starts = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
+    rows, slopes = rows[starts], np.add.reduceat(slopes[order], starts, axis=0)
+    past = model[f"{name} slopes"]
+    past[rows] += (slopes * slopes).mean(axis=1)
+    model[name][rows] -= rate * slopes / np.sqrt(past[rows])[:, None]
 
-    Starts from the class frequencies and follows Adam; the noise of a step is
-    shared by its batch, so that all scores are matrix products.
+
+def learn(model: dict[str, np.ndarray], vocabulary: Vocabulary, units: np.ndarray, rng: np.random.Generator,
+          rate: float, batch: int = 4096, noise: int = 128) -> None:
+    """Improve ``model`` by telling the tokens of ``units`` from noise drawn by frequency.
+
+    The noise of a step is shared by its batch, so that all scores are matrix products.
     """
-    rng = np.random.default_rng(11)
-    seen = np.flatnonzero(triples)
-    frequency = triples.reshape(-1, CLASSES).sum(axis=0) + 0.5
-    frequency /= frequency.sum()
-    model = {"context": rng.normal(0, 0.1, (CLASSES, DIMENSIONS)),
-             "target": rng.normal(0, 0.1, (CLASSES, DIMENSIONS)),
-             "near": np.eye(DIMENSIONS), "far": np.eye(DIMENSIONS) * 0.5, "bias": np.log(frequency)}
-    model = {name: value.astype(np.float32) for name, value in model.items()}
-    if not len(seen):
+    near, far = _contexts(units)
+    levels = []
+    for name, mass in (("class", np.bincount(vocabulary.unit_classes, vocabulary.unit_mass, CLASSES)),
+                       ("word", np.where(np.arange(len(vocabulary.unit_mass)) < SINGLES, 0, vocabulary.unit_mass))):
+        share = mass / mass.sum()
+        levels.append((name, np.cumsum(share), np.log(noise * np.maximum(share, 1e-30)).astype(np.float32)))
+    order = rng.permutation(len(units))
+    for start in range(0, len(order), batch):
+        at = order[start:start + batch]
+        before, earlier = model["context"][near[at]], model["context"][far[at]]
+        query = np.ones((len(at), DIMENSIONS + 1), dtype=np.float32)
+        query[:, :-1] = before @ model["near"] + earlier @ model["far"]
+        slope = np.zeros((len(at), DIMENSIONS), dtype=np.float32)
+        for name, cumulated, log_noise in levels:
+            true = units[at]
+            chosen = np.flatnonzero(true >= SINGLES) if name == "word" else np.arange(len(at))
+            if not len(chosen):
+                continue
+            true = true[chosen] if name == "word" else vocabulary.unit_classes[true]
+            false = np.minimum(np.searchsorted(cumulated, rng.random(noise), side="right"), len(cumulated) - 1)
+            asked, right, wrong = query[chosen], model[name][true], model[name][false]
+            true_score = (asked * right).sum(axis=1) - log_noise[true]
+            false_score = asked @ wrong.T - log_noise[false]
+            true_error = -1 / (1 + np.exp(np.clip(true_score, -30, 30)))
+            false_error = 1 / (1 + np.exp(np.clip(-false_score, -30, 30)))
+            slope[chosen] += (true_error[:, None] * right + false_error @ wrong)[:, :-1]
+            _move(model, name, np.concatenate([true, false]),
+                  np.concatenate([true_error[:, None] * asked, false_error.T @ asked]), rate)
+        back = np.concatenate([slope @ model["near"].T, slope @ model["far"].T])
+        for name, vectors in (("near", before), ("far", earlier)):
+            _move(model, name, np.arange(DIMENSIONS), vectors.T @ slope, rate / 10)
+        _move(model, "context", np.concatenate([near[at], far[at]]), back, rate)
+
+
+def train(pieces: DataFrame, vocabulary: Vocabulary, rate: float = 0.1) -> dict[str, np.ndarray]:
+    """Fit the model to all ``pieces``, in rounds of tasks whose results are averaged."""
+    model = untrained(vocabulary)
+    if not vocabulary.tokens:
         return model
-    moments = {name: [np.zeros_like(value), np.zeros_like(value)] for name, value in model.items()}
-    cumulated = np.cumsum(triples[seen])
-    log_noise = np.log(noise * frequency).astype(np.float32)
-    identity = np.eye(CLASSES, dtype=np.float32)
-    for step in range(1, steps + 1):
-        drawn = seen[np.searchsorted(cumulated, rng.random(batch) * cumulated[-1], side="right")]
-        far, near, word = drawn // CLASSES ** 2, drawn // CLASSES % CLASSES, drawn % CLASSES
-        false = rng.choice(CLASSES, noise, p=frequency)
-        context, target = model["context"], model["target"]
-        query = context[near] @ model["near"] + context[far] @ model["far"]
-        true_score = (query * target[word]).sum(axis=1) + model["bias"][word] - log_noise[word]
-        false_score = query @ target[false].T + model["bias"][false] - log_noise[false]
-        true_error = -1 / (1 + np.exp(np.clip(true_score, -30, 30))) / batch
-        false_error = 1 / (1 + np.exp(np.clip(-false_score, -30, 30))) / batch
-        query_slope = true_error[:, None] * target[word] + false_error @ target[false]
-        slopes = {
-            "target": (identity[word].T @ (true_error[:, None] * query)
-                       + identity[false].T @ (false_error.T @ query)),
-            "bias": identity[word].T @ true_error + identity[false].T @ false_error.sum(axis=0),
-            "near": context[near].T @ query_slope, "far": context[far].T @ query_slope,
-            "context": (identity[near].T @ (query_slope @ model["near"].T)
-                        + identity[far].T @ (query_slope @ model["far"].T))}
-        pace = rate * (1 - step / (steps + 1))
-        for name, slope in slopes.items():
-            mean, square = moments[name]
-            mean += 0.1 * (slope - mean)
-            square += 0.01 * (slope * slope - square)
-            model[name] -= pace * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
+    passes = max(1.0, LEAST_TOKENS / vocabulary.tokens)
+    # Small tables are taken whole in every round, large ones in as many parts as there are rounds.
+    parts = max(1, int(ROUNDS / passes))
+    repeats = max(1, round(passes / ROUNDS))
+    tasks = max(1, vocabulary.tokens // parts // SHARE_TOKENS)
+    for turn in range(ROUNDS):
+        pace = rate * (1 - turn / ROUNDS)
+
+        def run(batches: Iterator[pa.RecordBatch], model=model, turn=turn, pace=pace) -> Iterator[pa.RecordBatch]:
+            rng, learned, tokens = np.random.default_rng(turn), {k: v.copy() for k, v in model.items()}, 0
+            for batch in batches:
+                units = np.frombuffer(b"".join(batch["units"].to_pylist()), dtype=np.int32)
+                tokens += len(units)
+                for _ in range(repeats):
+                    learn(learned, vocabulary, units, rng, pace)
+            if tokens:
+                flat = np.concatenate([value.ravel() for value in learned.values()])
+                blocks = [flat[i:i + BLOCK].tobytes() for i in range(0, len(flat), BLOCK)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(range(len(blocks)), pa.int32()), pa.array([float(tokens)] * len(blocks)),
+                     pa.array(blocks, pa.binary())], names=["block", "tokens", "numbers"])
+
+        share = pieces.where(F.col("turn") % parts == turn % parts).select("units").coalesce(tasks)
+        found = by_group(share.mapInArrow(run, "block int, tokens double, numbers binary"), ["block"], _average,
+                         "block int, numbers binary").toArrow().sort_by("block")
+        if len(found):
+            flat, at = np.frombuffer(b"".join(found["numbers"].to_pylist()), dtype=np.float32), 0
+            for name, value in model.items():
+                model = model | {name: flat[at:at + value.size].reshape(value.shape)}
+                at += value.size
     return model
 
 
-def log_probabilities(model: dict[str, np.ndarray]) -> np.ndarray:
-    """log10 probability of every class after every pair of classes, flat."""
-    near, far = model["context"] @ model["near"], model["context"] @ model["far"]
-    result = np.empty((CLASSES, CLASSES, CLASSES), dtype=np.float32)
-    for second in range(CLASSES):
-        scores = (near + far[second]) @ model["target"].T + model["bias"]
-        scores -= scores.max(axis=1, keepdims=True)
-        result[second] = scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
-    return result.ravel() / np.float32(np.log(10))
+def _average(block: np.ndarray, tokens: np.ndarray, numbers: np.ndarray) -> dict:
+    """The mean of several versions of one block, weighted by the tokens behind each."""
+    total = sum(weight * np.frombuffer(one, dtype=np.float32) for weight, one in zip(tokens, numbers))
+    mean = np.empty(1, dtype=object)
+    mean[0] = (total / tokens.sum()).astype(np.float32).tobytes()
+    return {"block": block[:1], "numbers": mean}
+
+
+class Predictor:
+    """Normalised log10 probabilities of units after two others."""
+
+    def __init__(self, model: dict[str, np.ndarray], vocabulary: Vocabulary):
+        self.near, self.far = model["context"] @ model["near"], model["context"] @ model["far"]
+        self.word, self.top, self.classes = model["word"], model["class"], vocabulary.unit_classes
+        self.members = [np.flatnonzero(self.classes == group) for group in range(CLASSES)]
+
+    def __call__(self, far: np.ndarray, near: np.ndarray, units: np.ndarray) -> np.ndarray:
+        # In slices, so that what is held besides the tokens does not grow with them.
+        slices = [slice(i, i + 200_000) for i in range(0, len(units), 200_000)]
+        return np.concatenate([self._predict(far[s], near[s], units[s]) for s in slices])
+
+    def _predict(self, far: np.ndarray, near: np.ndarray, units: np.ndarray, chunk: int = 1024) -> np.ndarray:
+        result = np.empty(len(units), dtype=np.float32)
+        # Tokens of one class lie together, so that each group is one matrix product.
+        classes = self.classes[units]
+        order = np.argsort(classes, kind="stable")
+        for start in range(0, len(order), chunk):
+            at = order[start:start + chunk]
+            query = self.near[near[at]] + self.far[far[at]]
+            result[at] = _log_share(query, self.top, classes[at])
+        bounds = np.searchsorted(classes[order], np.arange(SINGLES, CLASSES + 1))
+        for group, first, last in zip(range(SINGLES, CLASSES), bounds, bounds[1:]):
+            members = self.members[group]
+            if len(members) == 1:
+                continue
+            for start in range(first, last, chunk):
+                at = order[start:min(start + chunk, last)]
+                query = self.near[near[at]] + self.far[far[at]]
+                # A group's own unit comes first, the others in ascending order.
+                result[at] += _log_share(query, self.word[members], np.searchsorted(members, units[at]))
+        return result / np.float32(np.log(10))
+
+
+def _log_share(query: np.ndarray, targets: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Logarithm of the chosen target's share among all ``targets``, per query."""
+    scores = query @ targets[:, :-1].T
+    scores += targets[:, -1]
+    scores -= scores.max(axis=1, keepdims=True)
+    picked = scores[np.arange(len(scores)), chosen]
+    return picked - np.log(np.exp(scores, out=scores).sum(axis=1))
 
 
 def score_texts(docs: DataFrame, keys: list[str], counts: DataFrame, vocabulary: Vocabulary,
@@ -234,8 +347,9 @@ def score_texts(docs: DataFrame, keys: list[str], counts: DataFrame, vocabulary:
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema if f.name != "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, table = _Words(), log_probabilities(model)
-        log_mass = np.concatenate([np.zeros(SINGLES), np.log10(vocabulary.group_mass)])
+        known, predict = _Words(), Predictor(model, vocabulary)
+        log_mass = np.zeros(len(vocabulary.unit_mass))
+        log_mass[SINGLES:CLASSES] = np.log10(vocabulary.group_mass)
         for batch in batches:
             numbers, ends = known.number(batch["text"].to_pylist())
             if not len(ends):
@@ -245,15 +359,16 @@ def score_texts(docs: DataFrame, keys: list[str], counts: DataFrame, vocabulary:
             is_held = vocabulary.held[at] == hashes if len(vocabulary.held) else np.zeros(len(hashes), bool)
             log_count = np.zeros(len(hashes))
             log_count[is_held] = np.log10(vocabulary.held_counts[at[is_held]] + 0.5)
-            triples = _triples(known, vocabulary, numbers, ends)
-            classes = triples % CLASSES
+            units = vocabulary.units(hashes, np.array(known.groups, dtype=np.int64)).astype(np.int32)[numbers]
+            near, far = _contexts(units)
+            shared = (units >= SINGLES) & (units < CLASSES)
             starts = np.concatenate([[0], ends[:-1]])
             total = lambda values: np.add.reduceat(values, starts)
             rare = ~is_held[numbers]
             offsets = np.concatenate([[0], np.cumsum(rare)[ends - 1]])
             values = [ends - starts, total((~rare).astype(np.int64)), total(log_count[numbers]),
-                      total(np.where(classes >= SINGLES, log_count[numbers], 0.0)),
-                      total(table[triples].astype(np.float64) - log_mass[classes])]
+                      total(np.where(shared, log_count[numbers], 0.0)),
+                      total(predict(far, near, units).astype(np.float64) - log_mass[units])]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:len(keys)], *map(pa.array, values),
                  pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(hashes[numbers[rare]]))],
@@ -278,5 +393,5 @@ def fit_and_score(docs: DataFrame, keys: list[str], training: DataFrame) -> Data
     """Learn from the texts of ``training`` and score every row of ``docs``."""
     counts = count_words(training)
     vocabulary = summarise_words(counts)
-    model = train(count_triples(training, vocabulary))
+    model = train(number_texts(training, vocabulary), vocabulary)
     return score_texts(docs, keys, counts, vocabulary, model)
