@@ -67,6 +67,21 @@ def sent_whole(ids: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     return F.broadcast(ids) if ids.count() <= max_rows else ids
 
 
+def looked_up(rows: DataFrame, table: DataFrame, keys: list[str], uses: str) -> DataFrame:
+    """``rows`` joined with a stored ``table`` that holds each of ``keys`` once.
+
+    For keys of which a few serve a large share of the rows.  ``uses`` is the
+    table's column that says how many rows want an entry.  Entries that more
+    than one row in a thousand wants, a thousand at most, are sent to every
+    task; only the rows of the others are shuffled.
+    """
+    total = table.agg(F.sum(uses)).first()[0] or 0
+    common = F.col(uses) > total / 1000
+    sent = F.broadcast(table.where(common))
+    rest = rows.join(F.broadcast(table.where(common).select(keys)), keys, "left_anti")
+    return rows.join(sent, keys).unionByName(rest.join(table.where(~common), keys))
+
+
 def map_texts(df: DataFrame, keys: list[str], text: str, fields: str,
               make: Callable[[], Callable[[str | None], tuple]]) -> DataFrame:
     """Apply a Python function to every text, one Arrow batch at a time.

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import (decontamination, language_id, language_model, main_text, mixing, near_duplicates,
-               nearest_neighbours, personal_data, quality, secret_scan)
+               nearest_neighbours, personal_data, quality, secret_scan, similar_vectors,
+               token_alignment)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -78,3 +79,18 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     labels = _table(spark, sf_dir, "labels")
     return quality.score_quality(_table(spark, sf_dir, "documents"),
                                  labels.where("quality = 1 and toxic = 0"))
+
+
+def aligned_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How two tokenizers' tokens align in every document, with a digest of the groups."""
+    aligned = token_alignment.align_tokens(_table(spark, sf_dir, "documents"),
+                                           *token_alignment.default_paths())
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    rated = token_alignment.rate_links(aligned.withColumn("groups", digest))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
+                        F.col("groups").alias("groups_sha256"))
+
+
+def vector_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of vectors of one label with a cosine of 0.93 or more."""
+    return similar_vectors.link_similar_vectors(_table(spark, sf_dir, "embeddings"))
