@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import (decontamination, language_id, language_model, main_text, mixing, near_duplicates,
-               nearest_neighbours, personal_data, quality, secret_scan, similar_vectors,
-               token_alignment)
+               nearest_neighbours, personal_data, quality, secret_scan,
+               token_alignment, vector_links)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -93,4 +93,4 @@ def aligned_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def vector_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of vectors of one label with a cosine of 0.93 or more."""
-    return similar_vectors.link_similar_vectors(_table(spark, sf_dir, "embeddings"))
+    return vector_links.link_similar_vectors(_table(spark, sf_dir, "embeddings"))

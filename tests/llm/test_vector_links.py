@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from fleetwatch.llm import similar_vectors
+from fleetwatch.llm import vector_links
 
 KIND = "vec_id long, embedding array<float>, label int, node string, bucket string"
 
@@ -46,14 +46,14 @@ def made_up(seed: int) -> list[tuple]:
     return [(*row, "x", "y") for row in table + [(1000 + i, values, 1) for i, values in enumerate(odd)]]
 
 
-@pytest.mark.parametrize("block_rows", [similar_vectors.BLOCK_ROWS, 40])
+@pytest.mark.parametrize("block_rows", [vector_links.BLOCK_ROWS, 40])
 def test_links_equal_all_pairs(spark, monkeypatch, block_rows):
-    monkeypatch.setattr(similar_vectors, "BLOCK_ROWS", block_rows)
-    monkeypatch.setattr(similar_vectors, "TILE_ROWS", 16)
-    monkeypatch.setattr(similar_vectors, "RECALL", 1 - 1e-9)
+    monkeypatch.setattr(vector_links, "BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(vector_links, "TILE_ROWS", 16)
+    monkeypatch.setattr(vector_links, "RECALL", 1 - 1e-9)
     rows = made_up(3)
     table = spark.createDataFrame(rows + rows[:30], KIND).repartition(5)
-    found = similar_vectors.link_similar_vectors(table)
+    found = vector_links.link_similar_vectors(table)
     assert sorted(map(tuple, found.collect())) == brute_force(rows, 0.93)
 
 
@@ -67,12 +67,12 @@ def test_recall_at_the_threshold():
     side /= np.linalg.norm(side, axis=1, keepdims=True)
     second = 0.93 * first + np.sqrt(1 - 0.93 ** 2) * side
     for rows in (100, 1_000_000):
-        hashing = similar_vectors.Hashing.for_rows(rows, 0.93)
+        hashing = vector_links.Hashing.for_rows(rows, 0.93)
         met = (hashing.buckets(first) == hashing.buckets(second)).any(axis=1)
         assert met.mean() > 0.98
 
 
 def test_no_vectors(spark):
-    assert similar_vectors.link_similar_vectors(spark.createDataFrame([], KIND)).isEmpty()
+    assert vector_links.link_similar_vectors(spark.createDataFrame([], KIND)).isEmpty()
     lone = spark.createDataFrame([(None, [1.0], 1, "", ""), (4, None, None, "", "")], KIND)
-    assert list(map(tuple, similar_vectors.link_similar_vectors(lone).collect())) == [(4, 0, 4, True)]
+    assert list(map(tuple, vector_links.link_similar_vectors(lone).collect())) == [(4, 0, 4, True)]
