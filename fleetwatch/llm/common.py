@@ -72,11 +72,11 @@ def looked_up(rows: DataFrame, table: DataFrame, keys: list[str], uses: str) ->
 
     For keys of which a few serve a large share of the rows.  ``uses`` is the
     table's column that says how many rows want an entry.  Entries that more
-    than one row in a thousand wants, a thousand at most, are sent to every
+    than one row in a million wants, a million at most, are sent to every
     task; only the rows of the others are shuffled.
     """
     total = table.agg(F.sum(uses)).first()[0] or 0
-    common = F.col(uses) > total / 1000
+    common = F.col(uses) > total / 1_000_000
     sent = F.broadcast(table.where(common))
     rest = rows.join(F.broadcast(table.where(common).select(keys)), keys, "left_anti")
     return rows.join(sent, keys).unionByName(rest.join(table.where(~common), keys))

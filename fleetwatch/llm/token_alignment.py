@@ -22,8 +22,10 @@ repeat or are NULL; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -35,6 +37,8 @@ from .common import looked_up, stored
 
 # Characters of text that are tokenized at once; a longer text goes alone.
 SLICE_CHARS = 1_000_000
+# How byte-level BPE splits a text before it merges bytes.
+BYTE_LEVEL_WORDS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 # An id pair in one number: the first id times this, plus the second.
 PAIR = 1 << 22
 
@@ -71,23 +75,25 @@ class _Side:
             if b"".join(map(self.spelled.__getitem__, ids)) != expected[i]:
                 encoded[i] = []
         counts = np.array([len(ids) for ids in encoded], dtype=np.int64)
-        return np.fromiter((token for ids in encoded for token in ids), np.int64, counts.sum()), counts
+        return np.fromiter(chain.from_iterable(encoded), np.int64, counts.sum()), counts
 
 
 def _byte_level(definition: str) -> _Side:
-    from tokenizers import Tokenizer
+    """A byte-level BPE whose ids rise in the order of its merges, as they do by default.
 
-    # Spark runs a task per core already.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(definition)
-    # Strings that name special tokens are ordinary text in a document.
-    tokenizer.encode_special_tokens = True
+    The ids then serve as merge ranks, with which texts are tokenized several
+    times faster than by the file's own merge list.
+    """
+    from tiktoken import Encoding
+
+    model = json.loads(definition)["model"]
     byte = _byte_of_character()
-    spelled = [b""] * tokenizer.get_vocab_size()
-    for piece, token in tokenizer.get_vocab().items():
-        spelled[token] = bytes(byte[character] for character in piece)
-    return _Side(lambda texts: [found.ids for found in tokenizer.encode_batch_fast(
-        [" " + text for text in texts], add_special_tokens=False)], spelled)
+    pieces = {token: bytes(byte[character] for character in piece) for piece, token in model["vocab"].items()
+              if not piece.startswith("<|")}
+    encoding = Encoding("byte-level", pat_str=BYTE_LEVEL_WORDS, special_tokens={},
+                        mergeable_ranks={piece: token for token, piece in pieces.items()})
+    spelled = [pieces.get(token, b"") for token in range(max(pieces) + 1)]
+    return _Side(lambda texts: [encoding.encode_ordinary(" " + text) for text in texts], spelled)
 
 
 def _pieces(model: bytes) -> _Side:
@@ -125,7 +131,7 @@ def _overlaps(a: pd.DataFrame, b: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]
     return both["doc"].to_numpy(), (both["id_a"] * PAIR + both["id_b"]).to_numpy(dtype=np.int64)
 
 
-def _align(texts: list[str], first: _Side, second: _Side, written: tuple[list[str], list[str]]) -> dict:
+def _align(texts: list[str], first: _Side, second: _Side, written: list[str]) -> dict:
     """The result columns, but ``doc_id``, for some texts."""
     expected = [b" " + text.encode() if text else b"" for text in texts]
     docs = np.arange(len(texts))
@@ -147,21 +153,18 @@ def _align(texts: list[str], first: _Side, second: _Side, written: tuple[list[st
     pair_ends = np.append(0, np.cumsum(np.bincount(doc[new], minlength=len(texts))))
 
     cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
-    group = np.concatenate([np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)])
-    is_b = np.repeat([0, 1], [len(ids_a), len(ids_b)])
-    order = np.argsort(2 * group + is_b, kind="stable")
-    part = (2 * group + is_b)[order]
-    closes = np.diff(part, append=-1) != 0
-    codes = np.concatenate([ids_a, ids_b])[order]
-    plain, closing = written
-    text_of = [closing[side][code] if close else plain[code] for code, side, close
-               in zip(codes.tolist(), is_b[order].tolist(), closes.tolist())]
+    # Groups in order, A's ids before B's; each id is written with what follows it.
+    part = np.concatenate([2 * np.searchsorted(cuts, ends_a), 2 * np.searchsorted(cuts, ends_b) + 1])
+    order = np.argsort(part, kind="stable")
+    part = part[order]
+    mark = np.where(np.diff(part, append=-1) != 0, 1 + part % 2, 0)
+    codes = (3 * np.concatenate([ids_a, ids_b])[order] + mark).tolist()
     token_ends = np.append(0, np.cumsum(n_a + n_b)).tolist()
     return {
         "n_a": pa.array(n_a), "n_b": pa.array(n_b),
         "n_groups": pa.array(np.bincount(doc_a[np.isin(ends_a, cuts)], minlength=len(texts))),
         "n_links": pa.array(np.bincount(doc, minlength=len(texts))),
-        "groups": pa.array(["".join(text_of[start:end])[:-1]
+        "groups": pa.array(["".join(map(written.__getitem__, codes[start:end]))[:-1]
                             for start, end in zip(token_ends, token_ends[1:])], pa.string()),
         "pairs": pa.ListArray.from_arrays(pa.array(pair_ends, pa.int32()), pa.array(pair[new])),
         "pair_links": pa.ListArray.from_arrays(pa.array(pair_ends, pa.int32()),
@@ -185,8 +188,8 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first, second = _byte_level(definition), _pieces(model)
-        numbers = [str(i) for i in range(max(len(first.spelled), len(second.spelled)))]
-        written = ([f"{n}," for n in numbers], ([f"{n}|" for n in numbers], [f"{n};" for n in numbers]))
+        ids = range(max(len(first.spelled), len(second.spelled)))
+        written = [f"{token}{mark}" for token in ids for mark in ",|;"]
         for batch in batches:
             done = 0
             for texts in _slices(batch.column(1).to_pylist()):
