@@ -100,6 +100,32 @@ def storage_backlog_findings(tables: FleetTables, report_date: dt.date) -> DataF
     return _build(tables, STORAGE_SECTIONS, "storage", report_date)
 
 
+TROUBLE_SECTIONS = (*HOST_SECTIONS[:5], (
+    "store_backlog_current",
+    lambda t: S.store_backlog_current(t.machines, t.store_dirs, t.holds, ordered=False), "severity"))
+
+
+def troubled_hosts(tables: FleetTables) -> DataFrame:
+    """Every host that a host or storage check reports, for whoever is on call.
+
+    ``checks`` names the checks, ``findings`` counts all their rows for the
+    host, and ``severity`` is the worst of these.  Each check's rows are
+    reduced to one per host and severity before they meet.
+    """
+    severities = F.array(*map(F.lit, SEVERITY_COLOURS))
+    counted = []
+    for name, make, severity in TROUBLE_SECTIONS:
+        level = F.array_position(severities, F.col(severity) if severity else F.lit("ok"))
+        counted.append(make(tables).groupBy("ip").agg(F.count(F.lit(1)).alias("findings"), F.max(level).alias("level"))
+                       .withColumn("check_name", F.lit(name)))
+    per_host = union_all(counted).groupBy("ip").agg(
+        F.array_sort(F.collect_set("check_name")).alias("checks"), F.sum("findings").alias("findings"),
+        F.max("level").cast("int").alias("level"))
+    labels = tables.machines.groupBy("ip").agg(F.min("label").alias("label"))
+    return per_host.join(labels, "ip", "left").select(
+        "ip", "label", "checks", "findings", F.element_at(severities, F.col("level")).alias("severity"))
+
+
 def render_html_rows(findings: DataFrame) -> DataFrame:
     """Add ``html``: one coloured table row per finding, every cell escaped."""
     colour = F.coalesce(*[F.when(F.col("severity") == k, F.lit(v))

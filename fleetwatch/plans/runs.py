@@ -12,11 +12,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetwatch.operators import feeds, holds, hosts, pipeline, storage, summary
+from fleetwatch.operators import (availability, feeds, holds, hosts, incidents, pipeline, storage,
+                                  summary)
 from fleetwatch.plans import jobs, reports
 from fleetwatch.session import scratch_path
-from fleetwatch.sources import dumps
+from fleetwatch.sources import dumps, history
 from fleetwatch.sources.schemas import HOST_FACT_TABLES
 from fleetwatch.sources.tables import load_fleet_tables as _load_fleet_tables
 from fleetwatch.sources.tables import open_tables
@@ -25,6 +27,7 @@ REPORT_DATE = dt.date(2026, 12, 1)          # run date of the daily reports
 GAP_AS_OF = dt.date(2026, 11, 30)            # last data day the gap job checks
 INPUT_AGE_AS_OF = dt.datetime(2026, 11, 30, tzinfo=dt.timezone.utc)
 SPAN_FIRST_DAY = dt.date(2026, 11, 1)        # first day of the daily trends
+HISTORY_CUT = dt.datetime(2026, 11, 29, tzinfo=dt.timezone.utc)  # later receipts are a load of their own
 HEARTBEAT_AS_OF = dt.datetime(2026, 12, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
@@ -432,3 +435,59 @@ def explained_store_backlog(spark: SparkSession, root: str) -> DataFrame:
 def input_backlog_age(spark: SparkSession, root: str) -> DataFrame:
     t = open_tables(spark, root)
     return pipeline.input_backlog_age(t.machines, t.input_scans, INPUT_AGE_AS_OF)
+
+
+# --- history -------------------------------------------------------------------------
+
+def storage_backlog_incidents(spark: SparkSession, root: str) -> DataFrame:
+    return incidents.storage_backlog_incidents(open_tables(spark, root).store_dirs)
+
+
+def storage_backlog_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return incidents.storage_backlog_forecast(open_tables(spark, root).store_dirs, HEARTBEAT_AS_OF)
+
+
+def saved_backlog_audit(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return incidents.saved_backlog_audit(dumps.saved_backlog_lines(t.result_dumps), t.store_dirs)
+
+
+def saved_results_import(spark: SparkSession, root: str) -> DataFrame:
+    """Import the archive of saved results into one table per check; return all of them together."""
+    base = _output_base(spark, "saved_results")
+    jobs.import_saved_results(spark, root, base)
+    return jobs.read_saved_results(spark, base)
+
+
+def store_history_load(spark: SparkSession, root: str) -> DataFrame:
+    """File the storage observations by day, in two loads.
+
+    Observations received from ``HISTORY_CUT`` on join days that the first load filed.
+    """
+    base = _output_base(spark, "store_history")
+    rows = open_tables(spark, root).store_dirs
+    in_time = F.col("received_at") < F.lit(HISTORY_CUT)
+    history.load_history(spark, base, rows.filter(in_time))
+    history.load_history(spark, base, rows.filter(~in_time))
+    return history.read_history(spark, base)
+
+
+def region_availability(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return availability.region_availability(t.machine_regions, t.heartbeats, HEARTBEAT_AS_OF)
+
+
+def unexplained_silent_hours(spark: SparkSession, root: str) -> DataFrame:
+    t = open_tables(spark, root)
+    return availability.unexplained_silent_hours(t.machines, t.heartbeats, t.holds, HEARTBEAT_AS_OF)
+
+
+def reporting_hosts_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Store one sketch of reporting hosts per day, then answer every period from these."""
+    base = _output_base(spark, "reporting_hosts")
+    jobs.store_host_sketches(spark, root, base, REPORT_DATE)
+    return availability.reporting_hosts_by_period(jobs.read_host_sketches(spark, base), SPAN_FIRST_DAY, GAP_AS_OF)
+
+
+def troubled_hosts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.troubled_hosts(open_tables(spark, root))

@@ -76,3 +76,8 @@ EVENT_TIME_COLUMNS: dict[str, str] = {
     "arrivals": "arrived_at",
     "result_dumps": "taken_at",
 }
+
+# Columns that saved text results of the checks may have.
+SAVED_RESULT_SCHEMA = _schema(
+    *((name, S) for name in ("ip", "directory", "action", "service", "label", "replica", "role", "status",
+                             "nwtag", "reason")), ("num_files", L), ("backlog_gb", L))
