@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwatch.functions.columns import (GIB_IN_KIB, contains, epoch_day,
@@ -67,13 +67,18 @@ def _by_backlog(df: DataFrame, ordered: bool) -> DataFrame:
                       F.col("directory").asc_nulls_last())
 
 
+def _in_service() -> Column:
+    """Whether a host is one whose backlogs are reported, holds aside."""
+    return ~contains("label", "SPARE") & (F.col("status") != "INACTIVE")
+
+
 def _backlog_rows(machines: DataFrame, store_rows: DataFrame, held_ips: DataFrame,
                   exclude_dirs: Sequence[str], min_gb: int, ordered: bool) -> DataFrame:
     rows = (store_rows.select("ip", "directory", "num_files", "total_size")
             .filter(~F.col("directory").isin(*exclude_dirs) & _min_size_filter(min_gb)))
     # Hosts are filtered first, so that the observations are joined once.  Dealing the hosts by
     # label leaves that join free to split a host that holds a large share of the observations.
-    hosts = machines.filter(~contains("label", "SPARE") & (F.col("status") != "INACTIVE"))
+    hosts = machines.filter(_in_service())
     hosts = absent_from(hosts, held_ips).select("ip", "label", "replica").repartition("label")
     kept = with_machine(rows, hosts, ["label", "replica"])
     gb = backlog_gb()
@@ -142,7 +147,7 @@ def explained_store_backlog(machines: DataFrame, store_dirs: DataFrame,
     latest_hold = first_per_key(ticketed, ["ip"], [("held_at", "desc"), ("reason", "asc"),
                                                    ("action", "asc"), ("service", "asc")],
                                 ["ip", *details])
-    hosts = (machines.filter(~contains("label", "SPARE") & (F.col("status") != "INACTIVE"))
+    hosts = (machines.filter(_in_service())
              .select("ip", "label", "replica").join(latest_hold, "ip").repartition("label"))
     rows = (current_store_state(store_dirs, CURRENT_BACKLOG_ORDER)
             .filter(~F.col("directory").isin(*EXCLUDE_DIRS) & _min_size_filter(MIN_BACKLOG_GB)))
@@ -182,6 +187,38 @@ def store_backlog_for_label(machines: DataFrame, store_dirs: DataFrame,
                        ordered)
 
 
+def report_hosts(machines: DataFrame, holds: DataFrame, label_like: str = "DB_DLA_%") -> DataFrame:
+    """Every host with the storage checks that may report it.
+
+    ``unexplained`` hosts are those of ``store_backlog``, ``of_label`` hosts
+    those of ``store_backlog_for_label``.
+    """
+    held = distinct_held_ips(machines, holds).withColumn("held", F.lit(True))
+    return machines.join(held, "ip", "left").select(
+        "ip", "label", "replica",
+        F.coalesce(_in_service() & F.col("held").isNull(), F.lit(False)).alias("unexplained"),
+        F.coalesce(F.col("label").like(label_like), F.lit(False)).alias("of_label"))
+
+
+def reported_store_rows(hosts: DataFrame, store_dirs: DataFrame) -> DataFrame:
+    """The rows of three storage checks from one scan and one join.
+
+    ``hosts`` is ``report_hosts``.  A row comes with its host's columns and
+    the marks ``in_backlog``, ``in_nonempty`` and ``in_label``, which tell whether
+    ``store_backlog``, ``nonempty_store_dirs`` and ``store_backlog_for_label`` return it.
+    """
+    large, filled = _min_size_filter(MIN_BACKLOG_GB), F.col("num_files") > 0
+    rows = (store_dirs.filter(~F.col("directory").isin(*EXCLUDE_DIRS) & (large | filled))
+            .select("ip", "directory", "num_files", "total_size", "max_size", "observed_at"))
+    joined = with_machine(rows, hosts.repartition("label"), [c for c in hosts.columns if c != "ip"])
+    marks = {"in_backlog": large & F.col("unexplained"), "in_nonempty": filled,
+             "in_label": large & F.col("of_label")}
+    gb = backlog_gb()
+    return joined.withColumns({name: F.coalesce(mark, F.lit(False)) for name, mark in marks.items()}).withColumns({
+        "backlog_gb": gb, "max_gb": backlog_gb("max_size"),
+        "severity": severity_band(gb, BACKLOG_WARN_OVER_GB, BACKLOG_CRITICAL_FROM_GB)})
+
+
 def store_snapshot(machines: DataFrame, store_dirs: DataFrame,
                    ordered: bool = True) -> DataFrame:
     """The latest observed state of each storage directory, with its host's replica.

@@ -13,6 +13,7 @@ run in parallel; nothing is assembled on the driver.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 from typing import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -24,7 +25,7 @@ from fleetwatch.operators import hosts as M
 from fleetwatch.operators import pipeline as P
 from fleetwatch.operators import storage as S
 from fleetwatch.operators.relational import union_all
-from fleetwatch.sources.tables import FleetTables
+from fleetwatch.sources.tables import FleetTables, end_of_day
 
 FINDING_COLUMNS = ("report", "report_date", "section_no", "check_name", "severity", "cells")
 
@@ -70,20 +71,17 @@ HOST_SECTIONS: tuple[tuple[str, Callable[[FleetTables], DataFrame], str | None],
      lambda t: P.daily_throughput_by_replica(t.machines, t.daily_transfers), None),
 )
 
-STORAGE_SECTIONS: tuple[tuple[str, Callable[[FleetTables], DataFrame], str | None], ...] = (
-    ("store_backlog", lambda t: S.store_backlog(t.machines, t.store_dirs, t.holds, ordered=False), "severity"),
-    ("nonempty_store_dirs", lambda t: S.nonempty_store_dirs(t.machines, t.store_dirs, ordered=False), None),
-    ("store_backlog_for_label",
-     lambda t: S.store_backlog_for_label(t.machines, t.store_dirs, ordered=False), None),
+# Check, mark of its rows, whether they are banded, and its columns.
+STORAGE_SECTIONS = (
+    ("store_backlog", "in_backlog", True,
+     ("ip", "directory", "label", "num_files", "backlog_gb", "replica", "severity")),
+    ("nonempty_store_dirs", "in_nonempty", False,
+     ("ip", "directory", "label", "num_files", "backlog_gb", "replica")),
+    ("store_backlog_for_label", "in_label", False,
+     ("ip", "label", "directory", "num_files", "backlog_gb", "max_gb", "replica")),
 )
 
 
-def _build(tables: FleetTables, spec, report: str, report_date: dt.date) -> DataFrame:
-    parts = [section(make(tables), i, name, sev)
-             for i, (name, make, sev) in enumerate(spec, start=1)]
-    return report_findings(parts, report, report_date)
-
-
 def host_health_findings(tables: FleetTables, report_date: dt.date) -> DataFrame:
     """The host and data-flow report: seven checks as one findings table.
 
@@ -91,13 +89,44 @@ def host_health_findings(tables: FleetTables, report_date: dt.date) -> DataFrame
     (banded), 4 unavailable_storage_hosts, 5 transfer_backlog,
     6 outgoing_files_by_replica, 7 daily_throughput_by_replica.
     """
-    return _build(tables, HOST_SECTIONS, "hosts", report_date)
+    parts = [section(make(tables), i, name, sev)
+             for i, (name, make, sev) in enumerate(HOST_SECTIONS, start=1)]
+    return report_findings(parts, "hosts", report_date)
+
+
+def _storage_sections(rows: DataFrame) -> DataFrame:
+    """One finding for each section that a row of ``reported_store_rows`` belongs to."""
+    sections = [F.when(F.col(mark), F.struct(
+        F.lit(i).cast("int").alias("section_no"), F.lit(name).alias("check_name"),
+        (F.col("severity") if banded else F.lit("ok")).alias("severity"),
+        F.array(*map(as_cell, columns)).alias("cells")))
+        for i, (name, mark, banded, columns) in enumerate(STORAGE_SECTIONS, start=1)]
+    kept = [c for c in rows.columns if c == "report_date"]
+    return rows.select(*kept, F.explode(F.array_compact(F.array(*sections))).alias("_f")).select(*kept, "_f.*")
 
 
 def storage_backlog_findings(tables: FleetTables, report_date: dt.date) -> DataFrame:
     """The storage backlog report: 1 store_backlog (banded), 2 nonempty_store_dirs,
-    3 store_backlog_for_label."""
-    return _build(tables, STORAGE_SECTIONS, "storage", report_date)
+    3 store_backlog_for_label.  The observations are read and joined once."""
+    rows = S.reported_store_rows(S.report_hosts(tables.machines, tables.holds), tables.store_dirs)
+    return report_findings([_storage_sections(rows)], "storage", report_date)
+
+
+def storage_findings_by_day(tables: FleetTables, days: Sequence[dt.date]) -> DataFrame:
+    """The storage reports of several days, each from what was timestamped before its end.
+
+    Hosts and holds are small and taken per day; the observations are read
+    once and meet the hosts of every day by whose end they were made.
+    """
+    hosts = []
+    for day in days:
+        end = end_of_day(day)
+        then = replace(tables, until=end)
+        hosts.append(S.report_hosts(then.machines, then.holds).withColumns(
+            {"report_date": F.lit(day), "_end": F.lit(int(end.timestamp()))}))
+    rows = S.reported_store_rows(union_all(hosts), replace(tables, until=end_of_day(max(days))).store_dirs)
+    findings = _storage_sections(rows.filter(F.col("observed_at") < F.col("_end")))
+    return findings.select(F.lit("storage").alias("report"), *findings.columns)
 
 
 TROUBLE_SECTIONS = (*HOST_SECTIONS[:5], (
@@ -147,20 +176,25 @@ DIFF_KEYS = ("report", "section_no", "check_name", "severity", "cells")
 
 def report_diff(current: DataFrame, previous: DataFrame, report_date: dt.date,
                 previous_date: dt.date) -> DataFrame:
-    """Findings new in ``current`` or gone since ``previous``, per report section.
+    """Findings new in ``current`` or gone since ``previous``, per report section."""
+    keys = list(DIFF_KEYS)
+    both = (current.select(*keys, F.lit(report_date).alias("report_date"))
+            .unionByName(previous.select(*keys, F.lit(previous_date).alias("report_date"))))
+    return changed_findings(both, report_date, previous_date)
+
+
+def changed_findings(findings: DataFrame, report_date: dt.date, previous_date: dt.date) -> DataFrame:
+    """Findings of two dates in one table, reduced to those new or gone on ``report_date``.
 
     Findings are compared whole (report, section, check, severity and
     cells) as bags: a finding listed three times before and once now gives
     two ``resolved`` rows.  ``change`` is ``new`` or ``resolved``.  Both
-    sides are marked +1 / -1 and summed per finding in one partially
+    dates count +1 / -1 and are summed per finding in one partially
     aggregated shuffle, so a finding repeated many times moves once per map
     task; only net differences are expanded back into rows.
     """
-    keys = list(DIFF_KEYS)
-    marked = (current.select(*keys, F.lit(1).alias("_side"))
-              .unionByName(previous.select(*keys, F.lit(-1).alias("_side"))))
-    net = (marked.groupBy(*keys).agg(F.sum("_side").alias("_net"))
-           .filter(F.col("_net") != 0))
+    side = F.when(F.col("report_date") == F.lit(report_date), 1).otherwise(-1)
+    net = findings.groupBy(*DIFF_KEYS).agg(F.sum(side).alias("_net")).filter(F.col("_net") != 0)
     copies = F.explode(F.array_repeat(F.lit(True), F.abs(F.col("_net")).cast("int")))
     return net.select(
         "report", F.lit(previous_date).cast("date").alias("previous_date"),

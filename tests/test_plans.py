@@ -45,6 +45,13 @@ def test_backlog_size_bound_is_pushed_to_parquet(spark, sf0001):
     assert "GreaterThanOrEqual(total_size,20971520)" in text
 
 
+@pytest.mark.parametrize("name", ["render_html_rows", "report_diff"])
+def test_storage_reports_read_observations_once(spark, sf0001, name):
+    text = plan_text(getattr(runs, name)(spark, sf0001))
+    scans = [line for line in text.splitlines() if line.startswith("Location") and "store_dirs" in line]
+    assert len(scans) == 1
+
+
 def test_current_state_is_partially_aggregated(spark, sf0001):
     text = plan_text(runs.store_snapshot(spark, sf0001))
     assert "partial_min" in text
