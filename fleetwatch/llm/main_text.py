@@ -4,9 +4,10 @@ Every DOM node gets a density: characters per tag, lowered by the share of
 characters and tags that belong to links.  A node's score is the sum of its
 children's densities; the subtree with the highest score is the article.  It
 is widened towards the body while the ancestor stays at least as dense as the
-body itself, or to the page's own article element if it has one.  Elements
-that are never article text (menus, forms, scripts, notices, comments, ...)
-are left out before densities are computed.
+body itself.  A page's own article element, or else its main element, goes
+first: it is taken whole, link lists included.  Elements that are never
+article text (menus, forms, scripts, notices, comments, ...) are left out
+before densities are computed.
 
 Defined results for odd rows: NULL, empty and text-free pages give an empty
 text; broken markup is read as browsers do, unclosed elements included;
@@ -39,6 +40,7 @@ MARKS = frozenset("""ad ads adsense advert advertisement adverts banner breadcru
     responses share sharing sidebar signup social sponsor sponsored subscribe toolbar
     widget""".split())
 ROLES = frozenset("banner navigation complementary contentinfo search form dialog alert menu".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SPACE_RUN = re.compile(f"[{SPACES}\xa0]+")
 # An open element that a new one of these closes.
@@ -120,9 +122,15 @@ def _is_boilerplate(tag: str, attrs, opened: dict[str, int]) -> bool:
             return True
         if name == "aria-hidden" and value == "true":
             return True
-        if name in ("class", "id") and value:
+        if name == "class" and value:
             if not MARKS.isdisjoint(part.lower() for part in _NAME_PARTS.findall(value)):
                 return True
+        # Headings, and what they head, are often named after their words: in "related-work" or
+        # "cookie-recipes" the last word tells, as it does in "cookie-notice".
+        if name == "id" and value and tag not in HEADINGS:
+            parts = _NAME_PARTS.findall(value)
+            if parts and parts[-1].lower() in MARKS:
+                return True
     return False
 
 
@@ -155,20 +163,34 @@ def _measure(nodes: list[_Node]) -> None:
             node.parent.children_density += node.density
 
 
+def _own_article(nodes: list[_Node]) -> _Node | None:
+    """The element that the page itself declares to be its article.
+
+    Of several, such as teasers beside it, the one that holds more than half
+    of their text; without one, the method has to find the article.
+    """
+    for tag in ("article", "main"):
+        declared = [node for node in nodes if node.tag == tag and not node.out and node.chars]
+        if declared:
+            longest = max(declared, key=lambda node: node.chars)
+            outer = sum(node.chars for node in declared if not _inside(node, tag))
+            if 2 * longest.chars > outer:
+                return longest
+    return None
+
+
+def _inside(node: _Node, tag: str) -> bool:
+    while node.parent is not None:
+        node = node.parent
+        if node.tag == tag:
+            return True
+    return False
+
+
 def _article(nodes: list[_Node]) -> _Node:
-    """The subtree that holds the article."""
+    """The subtree that holds the article, where the page declares none."""
     body = next((node for node in nodes if node.tag == "body"), nodes[0])
     best = max((node for node in nodes if not node.out), key=lambda n: n.children_density)
-    own = None
-    node = best
-    while node is not None:
-        if node.tag in ("article", "main"):
-            own = node
-            if node.tag == "article":
-                break
-        node = node.parent
-    if own is not None:
-        return own
     while best is not body and best.parent is not None and best.parent.density >= body.density:
         best = best.parent
     return best
@@ -180,8 +202,11 @@ def _is_menu(node: _Node) -> bool:
             and node.link_chars > 0.8 * node.chars)
 
 
-def _lines(top: _Node) -> list[str]:
-    """The text of a subtree, one line for each block, white space collapsed."""
+def _lines(top: _Node, menus: bool) -> list[str]:
+    """The text of a subtree, one line for each block, white space collapsed.
+
+    Lists of links are part of it only with ``menus``.
+    """
     lines: list[str] = []
     line: list[str] = []
 
@@ -203,7 +228,7 @@ def _lines(top: _Node) -> list[str]:
                 line.append(item)
             elif item.tag == "br":
                 line.append(" ")
-            elif not item.out and not _is_menu(item):
+            elif not item.out and (menus or not _is_menu(item)):
                 stack.append((node, i))
                 stack.append((item, 0))
                 break
@@ -221,7 +246,8 @@ def main_text(html: str | None) -> str:
     tree.feed(html)
     tree.close()
     _measure(tree.nodes)
-    return "\n".join(_lines(_article(tree.nodes)))
+    own = _own_article(tree.nodes)
+    return "\n".join(_lines(own or _article(tree.nodes), menus=own is not None))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
