@@ -8,7 +8,8 @@ and the rest of it would say nothing about the language.
 
 Defined results for odd rows: NULL text and text without a letter give
 ``und`` with score 0; ties go to the language with more learned documents; an
-empty training table makes every text ``und``; repeated rows are each judged.
+empty training table makes every text ``und``; repeated rows are each judged;
+long texts are judged whole.
 """
 
 from __future__ import annotations
@@ -31,26 +32,30 @@ _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 
 def learn_dictionaries(docs: DataFrame, dictionary_bytes: int = 200_000,
-                       documents_per_language: int = 300,
+                       documents_per_language: int = 300, piece_chars: int = 20_000,
                        max_languages: int = 200) -> list[tuple[str, bytes]]:
     """Raw-content dictionaries per language, most frequent language first.
 
     Learned from a bounded sample of the labelled rows (``text`` and ``lang``
-    not NULL): at most ``documents_per_language`` whole documents of up to
-    20,000 characters, chosen by a hash of their text, for each of the
-    ``max_languages`` most frequent languages.
+    not NULL): at most ``documents_per_language`` different texts, chosen by a
+    hash, for each of the ``max_languages`` most frequent languages.  Of a text
+    above ``piece_chars`` characters, one piece of that size is taken, from a
+    place that the hash chooses.
     """
-    labelled = docs.select("text", "lang").where(
-        F.col("text").isNotNull() & F.col("lang").isNotNull() & (F.length("text") <= 20_000))
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
-    counts = counts.collect()
+    labelled = (docs.select("text", "lang").where("text is not null and lang is not null")
+                .withColumn("hash", F.xxhash64("text")))
+    counts = (labelled.groupBy("lang", "hash").agg(F.count("*").alias("rows"))
+              .groupBy("lang").agg(F.sum("rows").alias("rows"), F.count("*").alias("texts"))
+              .orderBy(F.desc("rows"), "lang").limit(max_languages).collect())
     if not counts:
         return []
     # Thin each language out by hash before ranking, so no window sorts a whole language.
     share = F.create_map(*(F.lit(x) for row in counts for x in
-                           (row["lang"], min(1.0, 3 * documents_per_language / row["count"]))))
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / F.lit(1_000_003)
-    ranked = (labelled.withColumn("draw", draw).where(F.col("draw") < share[F.col("lang")])
+                           (row["lang"], min(1.0, 3 * documents_per_language / row["texts"]))))
+    start = F.pmod(F.shiftright("hash", 20), F.greatest(F.length("text") - piece_chars, F.lit(0)) + 1) + 1
+    ranked = (labelled.withColumn("draw", F.pmod("hash", F.lit(1_000_003)) / F.lit(1_000_003))
+              .where(F.col("draw") < share[F.col("lang")])
+              .select("lang", "draw", F.substring("text", start.cast("int"), F.lit(piece_chars)).alias("text"))
               .dropDuplicates(["lang", "text"])
               .withColumn("rank", F.row_number().over(
                   Window.partitionBy("lang").orderBy("draw", "text")))
