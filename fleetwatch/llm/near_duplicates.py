@@ -24,6 +24,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,9 @@ from .components import connected_components
 BAND_RATIO = 1.5
 # Rows of a bucket that meet in one task.
 BLOCK_ROWS = 2048
+# Times that the texts are read for their join keys, a share of these each time.  The keys are
+# much of what a run keeps on disk; reading again costs less than holding all of them at once.
+KEY_PASSES = 3
 
 @dataclass(frozen=True)
 class Similarity:
@@ -165,8 +169,8 @@ def _profiles(docs: DataFrame, similarity: Similarity) -> DataFrame:
         run, f"doc_id {kind}, node long, n_shingles long, sketch binary")
 
 
-def _keyed(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """``key`` and ``node`` for every join key of every text."""
+def _keyed(docs: DataFrame, similarity: Similarity, share: int) -> DataFrame:
+    """``key`` and ``node`` for every join key of every text that is in one share of all keys."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: dict[int, np.ndarray] = {}
@@ -174,7 +178,8 @@ def _keyed(docs: DataFrame, similarity: Similarity) -> DataFrame:
                 shingles = shingle_set(text.as_py(), similarity.width)
                 node = _node(shingles)
                 if len(shingles) and node not in found:
-                    found[node] = part_keys(shingles, similarity)
+                    keys = part_keys(shingles, similarity)
+                    found[node] = keys[keys % KEY_PASSES == share]
             if found:
                 counts = [len(keys) for keys in found.values()]
                 yield pa.RecordBatch.from_arrays(
@@ -301,7 +306,9 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     document's own included.
     """
     profiles = stored(_profiles(docs, similarity), "shingle-profiles")
-    buckets = stored(_shared_buckets(_keyed(docs.where("doc_id is not null"), similarity)), "shared-parts")
+    named = docs.where("doc_id is not null")
+    buckets = reduce(DataFrame.union, [stored(_shared_buckets(_keyed(named, similarity, share)), "shared-parts")
+                                       for share in range(KEY_PASSES)])
 
     partners = stored(buckets.select("node").distinct(), "shared-part-nodes")
     # Sketches of texts that share no part are never moved; the others are gathered once.
