@@ -39,9 +39,9 @@ from .components import connected_components
 BAND_RATIO = 1.5
 # Rows of a bucket that meet in one task.
 BLOCK_ROWS = 2048
-# Times that the texts are read for their join keys, a share of these each time.  The keys are
-# much of what a run keeps on disk; reading again costs less than holding all of them at once.
-KEY_PASSES = 3
+# Join keys per shingle that are on disk at a time.  Lower similarities need more of them than
+# that; the texts are then read several times, each time for a share of their keys.
+KEYS_HELD = 0.11
 
 @dataclass(frozen=True)
 class Similarity:
@@ -57,6 +57,11 @@ class Similarity:
         """Most shingles that only one of two linked texts has, from the sum of their sizes."""
         return int((100 - self.percent) / (100 + self.percent) * sizes + 1e-9)
 
+    @property
+    def key_passes(self) -> int:
+        """How often the texts are read for their join keys."""
+        return max(1, math.ceil(2 * (100 - self.percent) / (100 + self.percent) / KEYS_HELD))
+
 
 def _mixed(values: np.ndarray) -> np.ndarray:
     """A second hash of 64-bit hashes (the finaliser of MurmurHash3)."""
@@ -179,7 +184,7 @@ def _keyed(docs: DataFrame, similarity: Similarity, share: int) -> DataFrame:
                 node = _node(shingles)
                 if len(shingles) and node not in found:
                     keys = part_keys(shingles, similarity)
-                    found[node] = keys[keys % KEY_PASSES == share]
+                    found[node] = keys[keys % similarity.key_passes == share]
             if found:
                 counts = [len(keys) for keys in found.values()]
                 yield pa.RecordBatch.from_arrays(
@@ -308,7 +313,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     profiles = stored(_profiles(docs, similarity), "shingle-profiles")
     named = docs.where("doc_id is not null")
     buckets = reduce(DataFrame.union, [stored(_shared_buckets(_keyed(named, similarity, share)), "shared-parts")
-                                       for share in range(KEY_PASSES)])
+                                       for share in range(similarity.key_passes)])
 
     partners = stored(buckets.select("node").distinct(), "shared-part-nodes")
     # Sketches of texts that share no part are never moved; the others are gathered once.
