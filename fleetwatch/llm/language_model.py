@@ -195,10 +195,11 @@ def untrained(vocabulary: Vocabulary) -> dict[str, np.ndarray]:
 
 def _move(model: dict[str, np.ndarray], name: str, rows: np.ndarray, slopes: np.ndarray, rate: float) -> None:
     """Take one step down the slopes, which are summed for each row."""
-    order = np.argsort(rows, kind="stable")
+    # Short integers sort several times faster.
+    order = np.argsort(rows.astype(np.min_scalar_type(len(model[name]))), kind="stable")
     rows = rows[order]
     starts = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
-    rows, slopes = rows[starts], np.add.reduceat(slopes[order], starts, axis=0)
+    rows, slopes = rows[starts], np.add.reduceat(slopes.take(order, axis=0), starts, axis=0)
     past = model[f"{name} slopes"]
     past[rows] += (slopes * slopes).mean(axis=1)
     model[name][rows] -= rate * slopes / np.sqrt(past[rows])[:, None]
@@ -219,7 +220,7 @@ def learn(model: dict[str, np.ndarray], vocabulary: Vocabulary, units: np.ndarra
     order = rng.permutation(len(units))
     for start in range(0, len(order), batch):
         at = order[start:start + batch]
-        before, earlier = model["context"][near[at]], model["context"][far[at]]
+        before, earlier = (model["context"].take(side[at], axis=0) for side in (near, far))
         query = np.ones((len(at), DIMENSIONS + 1), dtype=np.float32)
         query[:, :-1] = before @ model["near"] + earlier @ model["far"]
         slope = np.zeros((len(at), DIMENSIONS), dtype=np.float32)
@@ -230,12 +231,25 @@ def learn(model: dict[str, np.ndarray], vocabulary: Vocabulary, units: np.ndarra
                 continue
             true = true[chosen] if name == "word" else vocabulary.unit_classes[true]
             false = np.minimum(np.searchsorted(cumulated, rng.random(noise), side="right"), len(cumulated) - 1)
-            asked, right, wrong = query[chosen], model[name][true], model[name][false]
-            true_score = (asked * right).sum(axis=1) - log_noise[true]
-            false_score = asked @ wrong.T - log_noise[false]
+            asked = query if len(chosen) == len(at) else query[chosen]
+            right, wrong = model[name].take(true, axis=0), model[name].take(false, axis=0)
+            true_score = np.einsum("ij,ij->i", asked, right) - log_noise[true]
             true_error = -1 / (1 + np.exp(np.clip(true_score, -30, 30)))
-            false_error = 1 / (1 + np.exp(np.clip(-false_score, -30, 30)))
-            slope[chosen] += (true_error[:, None] * right + false_error @ wrong)[:, :-1]
+            # The noise scores are by far the most numbers here, so they change in place; where
+            # the exponential overflows, the error is zero.
+            opposed = -wrong
+            opposed[:, -1] += log_noise[false]
+            false_error = asked @ opposed.T
+            with np.errstate(over="ignore"):
+                np.exp(false_error, out=false_error)
+            false_error += 1
+            np.reciprocal(false_error, out=false_error)
+            back = false_error @ wrong
+            back += true_error[:, None] * right
+            if len(chosen) == len(at):
+                slope += back[:, :-1]
+            else:
+                slope[chosen] += back[:, :-1]
             _move(model, name, np.concatenate([true, false]),
                   np.concatenate([true_error[:, None] * asked, false_error.T @ asked]), rate)
         back = np.concatenate([slope @ model["near"].T, slope @ model["far"].T])
@@ -294,7 +308,10 @@ class Predictor:
     """Normalised log10 probabilities of units after two others."""
 
     def __init__(self, model: dict[str, np.ndarray], vocabulary: Vocabulary):
-        self.near, self.far = model["context"] @ model["near"], model["context"] @ model["far"]
+        near, far = model["context"] @ model["near"], model["context"] @ model["far"]
+        # A last column of ones in every query adds the targets' biases.
+        self.near = np.column_stack([near, np.ones(len(near), dtype=np.float32)])
+        self.far = np.column_stack([far, np.zeros(len(far), dtype=np.float32)])
         self.word, self.top, self.classes = model["word"], model["class"], vocabulary.unit_classes
         self.members = [np.flatnonzero(self.classes == group) for group in range(CLASSES)]
 
@@ -310,7 +327,7 @@ class Predictor:
         order = np.argsort(classes, kind="stable")
         for start in range(0, len(order), chunk):
             at = order[start:start + chunk]
-            query = self.near[near[at]] + self.far[far[at]]
+            query = self.near.take(near[at], axis=0) + self.far.take(far[at], axis=0)
             result[at] = _log_share(query, self.top, classes[at])
         bounds = np.searchsorted(classes[order], np.arange(SINGLES, CLASSES + 1))
         for group, first, last in zip(range(SINGLES, CLASSES), bounds, bounds[1:]):
@@ -319,7 +336,7 @@ class Predictor:
                 continue
             for start in range(first, last, chunk):
                 at = order[start:min(start + chunk, last)]
-                query = self.near[near[at]] + self.far[far[at]]
+                query = self.near.take(near[at], axis=0) + self.far.take(far[at], axis=0)
                 # A group's own unit comes first, the others in ascending order.
                 result[at] += _log_share(query, self.word[members], np.searchsorted(members, units[at]))
         return result / np.float32(np.log(10))
@@ -327,11 +344,17 @@ class Predictor:
 
 def _log_share(query: np.ndarray, targets: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """Logarithm of the chosen target's share among all ``targets``, per query."""
-    scores = query @ targets[:, :-1].T
-    scores += targets[:, -1]
+    scores = query @ targets.T
+    rows = np.arange(len(scores))
+    picked = scores[rows, chosen]
+    with np.errstate(over="ignore"):
+        total = np.exp(scores, out=scores) @ np.ones(len(targets), dtype=np.float32)
+    if total.min() > 1e-30 and total.max() < 1e30:
+        return picked - np.log(total)
+    # Exponentials near the limits of their type: shift each row by its largest score.
+    scores = query @ targets.T
     scores -= scores.max(axis=1, keepdims=True)
-    picked = scores[np.arange(len(scores)), chosen]
-    return picked - np.log(np.exp(scores, out=scores).sum(axis=1))
+    return scores[rows, chosen] - np.log(np.exp(scores).sum(axis=1))
 
 
 def score_texts(docs: DataFrame, keys: list[str], counts: DataFrame, vocabulary: Vocabulary,
