@@ -7,7 +7,8 @@
     python -m fleetwatch.plans.cli report-diff    --tables ROOT --out OUT --date 2026-11-30
     python -m fleetwatch.plans.cli check NAME     --tables ROOT --out OUT
     python -m fleetwatch.plans.cli stream NAME    --tables ROOT --table T --checkpoint C
-                                                  [--every "5 minutes" | --once]
+                                                  [--every "5 minutes" | --once] [--files-per-trigger N]
+    python -m fleetwatch.plans.cli stream-backlog --tables ROOT --base B --out OUT [--files-per-trigger N]
 
 Under ``spark-submit`` the session comes from the submit settings; run
 directly, a local session is started.  Each command prints the folder it
@@ -56,6 +57,13 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--checkpoint", required=True, help="shared folder for the stream's state")
     p.add_argument("--every", default="1 minute", help="trigger interval")
     p.add_argument("--once", action="store_true", help="process what is there, then stop")
+    p.add_argument("--files-per-trigger", type=int, default=None, help="most files taken in one batch")
+    p = sub.add_parser("stream-backlog",
+                       help="take in new observations and holds, then write the current storage backlog check")
+    p.add_argument("--tables", required=True)
+    p.add_argument("--base", required=True, help="shared folder kept between runs")
+    p.add_argument("--out", required=True)
+    p.add_argument("--files-per-trigger", type=int, default=None, help="most files taken in one batch")
     p = sub.add_parser("check")
     p.add_argument("name")
     p.add_argument("--tables", required=True)
@@ -82,9 +90,14 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "stream":
         query = streams.start_stream(spark, STREAMS[args.name], args.tables, args.table,
                                      args.checkpoint, available_now=args.once,
-                                     processing_time=args.every)
+                                     processing_time=args.every,
+                                     max_files_per_trigger=args.files_per_trigger)
         query.awaitTermination()
         print(args.table)
+    elif args.command == "stream-backlog":
+        rows = streams.run_store_backlog_stream(spark, args.tables, args.base, args.files_per_trigger)
+        rows.write.mode("overwrite").parquet(args.out)
+        print(args.out)
     else:
         fn = getattr(runs, args.name, None)
         if fn is None or args.name.startswith("_") or not callable(fn):

@@ -53,6 +53,12 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in system.listStatus(location)]
 
 
+def complete_folders(spark: SparkSession, path: str, pattern: str) -> list[str]:
+    """Names of the folders in ``path`` that match ``pattern`` and that a job wrote to its end."""
+    system, location = _opened(spark, f"{path}/{pattern}/_SUCCESS")
+    return [status.getPath().getParent().getName() for status in system.globStatus(location) or []]
+
+
 def is_single_file(spark: SparkSession, path: str) -> bool:
     system, location = _opened(spark, path)
     return system.exists(location) and system.getFileStatus(location).isFile()

@@ -6,18 +6,16 @@ restart from the same checkpoint resumes at the last committed batch: no row
 is lost, and a replayed batch overwrites its own folder, so none is counted
 twice.
 
-Sums, minima and maxima need no state: each batch stores its own partial
-result, and partials merge when the table is read.  No watermark is involved,
-so a host whose clock runs ahead costs no other host a row, however late.
+No stream keeps state: each batch stores its own partial result, and partials
+merge when the table is read.  That works for sums, minima and maxima, and for
+the latest row per key, which is the latest of the batches' latest rows.  No
+watermark is involved, so a host whose clock runs ahead costs no other host a
+row, however late.
 
 * ``heartbeat_hourly`` - beats per (ip, hour).
 * ``arrival_counts``   - files and bytes per (series, day).
 * ``backlog_trend``    - rows and smallest and largest backlog per (ip,
   directory, day).
-
-Streams that keep the latest row per key hold it in Spark's checkpointed state
-store and store changed keys only:
-
 * ``store_state``      - latest observation per (ip, directory).
 * ``holds_current``    - latest action per (ip, service).
 * ``store_backlog``    - the current-state backlog check over two maintained
@@ -45,7 +43,7 @@ from fleetwatch.operators.relational import present_in, winner_struct
 from fleetwatch.session import pin_utc, scratch_path
 from fleetwatch.sources.schemas import SCHEMAS
 from fleetwatch.sources.tables import is_single_file, read_table, table_path
-from fleetwatch.streaming.upsert import Merge, batch_writer, latest_by_key, read_maintained
+from fleetwatch.streaming.upsert import Merge, batch_writer, read_maintained
 
 HOLD_ACTIONS = holds_ops.HOLD_ACTIONS
 
@@ -147,37 +145,37 @@ def held_ip_updates(holds: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("holds")))
 
 
+def merge_held_ips(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("ip").agg(F.sum("holds").alias("holds"))
+
+
 @dataclass(frozen=True)
 class StreamSpec:
     """One stream: its source table, what each batch stores, and how batches merge.
 
-    ``partial`` streams apply ``updates`` to each micro-batch on its own; the
-    others apply it to the stream, whose state then spans batches.  ``finish``
-    turns the merged rows into the result.
+    ``updates`` makes a batch's partial result, ``merge`` folds the partial
+    results of all batches, and ``finish`` turns the merged rows into the result.
     """
 
     name: str
     source: str
     updates: Callable[[DataFrame], DataFrame]
     merge: Merge
-    partial: bool = False
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
 heartbeat_hourly = StreamSpec("heartbeat_hourly", "heartbeats", distinct_beats, distinct_beats,
-                              partial=True, finish=hourly_beats)
+                              finish=hourly_beats)
 arrival_counts = StreamSpec("arrival_counts", "arrivals", arrival_counts_partial,
-                            merge_arrival_counts, partial=True)
+                            merge_arrival_counts)
 backlog_trend = StreamSpec("backlog_trend", "store_dirs", backlog_trend_partial,
-                           merge_backlog_trend, partial=True)
-store_state = StreamSpec("store_state", "store_dirs", store_state_updates,
-                         latest_by_key(["ip", "directory"]))
+                           merge_backlog_trend)
+store_state = StreamSpec("store_state", "store_dirs", store_state_updates, store_state_updates)
 holds_current = StreamSpec("holds_current", "holds", holds_current_updates,
-                           latest_by_key(["ip", "service"]))
+                           holds_current_updates)
 store_backlog_state = StreamSpec("store_backlog_state", "store_dirs", current_backlog_state_updates,
-                                 latest_by_key(["ip", "directory"]))
-store_backlog_holds = StreamSpec("store_backlog_holds", "holds", held_ip_updates,
-                                 latest_by_key(["ip"]))
+                                 current_backlog_state_updates)
+store_backlog_holds = StreamSpec("store_backlog_holds", "holds", held_ip_updates, merge_held_ips)
 
 
 def read_stream_table(spark: SparkSession, spec: StreamSpec, source_root: str,
@@ -196,14 +194,12 @@ def start_stream(spark: SparkSession, spec: StreamSpec, source_root: str, table:
     ``checkpoint`` must be on shared storage; restarting with the same
     checkpoint resumes where the stream stopped.  ``available_now`` drains
     what is there and stops; otherwise ``processing_time`` sets the trigger.
-    The state is split into ``spark.sql.shuffle.partitions`` partitions at
-    the first start and keeps that number across restarts, so size it for
-    the number of keys before the first start.
+    ``max_files_per_trigger`` bounds a batch, so that a long backlog of files
+    is taken in pieces.
     """
     src = read_stream(spark, source_root, spec.source, max_files_per_trigger)
-    out = src if spec.partial else spec.updates(src)
-    writer = (out.writeStream.outputMode("append" if spec.partial else "update")
-              .foreachBatch(batch_writer(table, spec.updates if spec.partial else None))
+    writer = (src.writeStream.outputMode("append")
+              .foreachBatch(batch_writer(table, spec.updates))
               .option("checkpointLocation", checkpoint)
               .queryName(f"fleetwatch_{spec.name}_{os.path.basename(checkpoint.rstrip('/'))}"))
     if available_now:
@@ -236,8 +232,8 @@ def run_backlog_trend_stream(spark: SparkSession, source_root: str,
     return storage.backlog_trend_from_daily(read_stream_table(spark, backlog_trend, source_root, table))
 
 
-def run_store_backlog_stream(spark: SparkSession, source_root: str,
-                             base: str | None = None) -> DataFrame:
+def run_store_backlog_stream(spark: SparkSession, source_root: str, base: str | None = None,
+                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep the current-state backlog check up to date from store_dirs and holds streams.
 
     Two streams maintain two tables: each directory's latest observation and
@@ -250,8 +246,10 @@ def run_store_backlog_stream(spark: SparkSession, source_root: str,
     """
     base = base or scratch_path(spark, "streams/store_backlog")
     machines = read_table(spark, source_root, "machines")
-    q1 = start_stream(spark, store_backlog_state, source_root, f"{base}/state", f"{base}/state_ckpt")
-    q2 = start_stream(spark, store_backlog_holds, source_root, f"{base}/held", f"{base}/held_ckpt")
+    q1 = start_stream(spark, store_backlog_state, source_root, f"{base}/state", f"{base}/state_ckpt",
+                      max_files_per_trigger=max_files_per_trigger)
+    q2 = start_stream(spark, store_backlog_holds, source_root, f"{base}/held", f"{base}/held_ckpt",
+                      max_files_per_trigger=max_files_per_trigger)
     q1.awaitTermination()
     q2.awaitTermination()
     current = read_stream_table(spark, store_backlog_state, source_root, f"{base}/state")

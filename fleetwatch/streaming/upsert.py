@@ -2,70 +2,60 @@
 
 Batch ``n`` is written to ``<table>/batches/batch_id=<n>/`` with overwrite, so
 replaying it after a restart rewrites the same folder and never doubles rows.
-A batch holds partial results that merge in any order, or the changed rows of
-a keyed state, of which the highest batch counts.  ``compact`` folds the
+A batch holds partial results that merge in any order.  ``compact`` folds the
 batches so far into ``<table>/snapshots/through=<n>/``; readers take the
-latest complete snapshot and the batches after it.
+latest complete snapshot and the complete batches after it, so a batch that is
+being written counts as a whole or not at all.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetwatch.operators.relational import first_per_key
-from fleetwatch.sources.tables import folder_names, path_exists
+from fleetwatch.sources.tables import complete_folders, path_exists
 
 BATCH_COLUMN = "batch_id"
 Merge = Callable[[DataFrame], DataFrame]
 
 
-def latest_by_key(keys: Sequence[str]) -> Merge:
-    """A merge that keeps, per key, the row of the highest batch."""
-    def merge(rows: DataFrame) -> DataFrame:
-        columns = [c for c in rows.columns if c != BATCH_COLUMN]
-        return first_per_key(rows, list(keys), [(BATCH_COLUMN, "desc")], columns)
-    return merge
-
-
-def batch_writer(table_path: str, prepare: Merge | None = None) -> Callable[[DataFrame, int], None]:
+def batch_writer(table_path: str, prepare: Merge) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that stores each batch, after ``prepare``, idempotently."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(batch) if prepare else batch
-        rows.write.mode("overwrite").parquet(
+        prepare(batch).write.mode("overwrite").parquet(
             f"{table_path.rstrip('/')}/batches/{BATCH_COLUMN}={batch_id}")
     return write
 
 
-def _snapshot(spark: SparkSession, table_path: str) -> int:
-    """The last batch in the latest complete snapshot, -1 without one."""
-    base = f"{table_path.rstrip('/')}/snapshots"
-    through = [int(name.removeprefix("through=")) for name in folder_names(spark, base)
-               if name.startswith("through=") and path_exists(spark, f"{base}/{name}/_SUCCESS")]
-    return max(through, default=-1)
+def _complete(spark: SparkSession, table_path: str, kind: str, prefix: str) -> list[int]:
+    """The numbers of the folders of one kind that were written to their end, ascending."""
+    names = complete_folders(spark, f"{table_path.rstrip('/')}/{kind}", f"{prefix}=*")
+    return sorted(int(name.removeprefix(f"{prefix}=")) for name in names)
 
 
 def read_maintained(spark: SparkSession, table_path: str, merge: Merge,
                     schema: StructType | None = None) -> DataFrame:
-    """The current table: the latest snapshot and all later batches, merged.
+    """The current table: the latest snapshot and all later complete batches, merged.
 
-    With nothing written yet, returns an empty frame of ``schema``; any other
+    With no complete batch yet, returns an empty frame of ``schema``; any other
     failure to read is raised.
     """
     base = table_path.rstrip("/")
-    if not path_exists(spark, f"{base}/batches"):
+    if schema is None and not path_exists(spark, f"{base}/batches"):
+        raise FileNotFoundError(f"no table at {table_path}")
+    through = max(_complete(spark, base, "snapshots", "through"), default=-1)
+    folders = [f"{base}/batches/{BATCH_COLUMN}={n}"
+               for n in _complete(spark, base, "batches", BATCH_COLUMN) if n > through]
+    if through >= 0:
+        folders.append(f"{base}/snapshots/through={through}")
+    if not folders:
         if schema is None:
-            raise FileNotFoundError(f"no table at {table_path}")
+            raise FileNotFoundError(f"no complete batch at {table_path}")
         return spark.createDataFrame([], schema)
-    through = _snapshot(spark, base)
-    rows = spark.read.parquet(f"{base}/batches").where(F.col(BATCH_COLUMN) > through)
-    if through >= 0:
-        snapshot = spark.read.parquet(f"{base}/snapshots/through={through}")
-        rows = rows.unionByName(snapshot.withColumn(BATCH_COLUMN, F.lit(through)))
-    return merge(rows)
+    # Each folder is its own root, so its number is not read as a column.
+    return merge(spark.read.parquet(*folders))
 
 
 def compact(spark: SparkSession, table_path: str, merge: Merge) -> int:
@@ -75,7 +65,6 @@ def compact(spark: SparkSession, table_path: str, merge: Merge) -> int:
     batches stay on disk and are no longer read.
     """
     base = table_path.rstrip("/")
-    last = max(int(name.removeprefix(f"{BATCH_COLUMN}="))
-               for name in folder_names(spark, f"{base}/batches") if name.startswith(BATCH_COLUMN))
+    last = max(_complete(spark, base, "batches", BATCH_COLUMN))
     read_maintained(spark, base, merge).write.mode("overwrite").parquet(f"{base}/snapshots/through={last}")
     return last

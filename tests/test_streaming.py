@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import os
 
 import pytest
 
@@ -172,6 +173,32 @@ def test_restart_after_compaction_counts_nothing_twice(spark, scratch):
     assert _bag(got, ["series", "files", "bytes"]) == [("ma.web.1", 3, 35)]
 
 
+def test_unfinished_batches_are_not_read(spark, scratch):
+    root, base = f"{scratch}/src", f"{scratch}/run"
+    for size in (10, 20):
+        _append(spark, root, "arrivals", [("ma.web.1", dt.date(2026, 11, 20), T0, size)])
+        _drain(spark, streams.arrival_counts, root, base)
+    read = lambda: _bag(streams.read_stream_table(spark, streams.arrival_counts, root, f"{base}/table"),
+                        ["files", "bytes"])
+    assert read() == [(2, 30)]
+    # A job's marker is written last: without it, the second batch is still being written.
+    os.remove(f"{base}/table/batches/batch_id=1/_SUCCESS")
+    assert read() == [(1, 10)]
+    os.remove(f"{base}/table/batches/batch_id=0/_SUCCESS")
+    assert read() == []
+
+
+def test_latest_rows_survive_later_batches_and_compaction(spark, scratch):
+    root, base = f"{scratch}/src", f"{scratch}/run"
+    for seen, files in ((200, 1), (100, 2)):
+        _append(spark, root, "store_dirs", [store("h1", observed_at=seen, num_files=files)])
+        _drain(spark, streams.store_backlog_state, root, base)
+    assert compact(spark, f"{base}/table", streams.store_backlog_state.merge) == 1
+    _append(spark, root, "store_dirs", [store("h1", observed_at=150, num_files=3)])
+    got = _drain(spark, streams.store_backlog_state, root, base)
+    assert _bag(got, ["observed_at", "num_files"]) == [(200, 1)]
+
+
 def test_damaged_table_raises(spark, scratch):
     root, base = f"{scratch}/src", f"{scratch}/run"
     _append(spark, root, "arrivals", [("ma.web.1", dt.date(2026, 11, 20), T0, 1)])
