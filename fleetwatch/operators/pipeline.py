@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwatch.functions.columns import MB, contains, int_div, severity_band, span_hours
@@ -22,6 +22,18 @@ STALE_WARN_OVER_HOURS = 10            # severity: warning above this span
 STALE_CRITICAL_FROM_HOURS = 20        # severity: critical from this span
 
 
+def _is_inbound(skip_contains: Sequence[str], skip_exact: Sequence[str],
+                skip_suffixes: Sequence[str]) -> Column:
+    """Whether files in ``directory`` wait for processing: it matches none of the given names."""
+    d = F.col("directory")
+    cond = ~d.isin(*skip_exact)
+    for s in skip_contains:
+        cond = cond & ~d.contains(s)
+    for s in skip_suffixes:
+        cond = cond & ~d.endswith(s)
+    return cond
+
+
 def stale_input_dirs(machines: DataFrame, input_dirs: DataFrame, tag: str = FETCH_TAG,
                      status: str = "ACTIVE", skip_contains: Sequence[str] = ("/done/",),
                      skip_exact: Sequence[str] = ("/data/logs/",),
@@ -36,15 +48,9 @@ def stale_input_dirs(machines: DataFrame, input_dirs: DataFrame, tag: str = FETC
     total_size and num_files, then the smallest label, replica and role.
     Banded on span_hours (warning > 10, critical >= 20), sorted by oldest_ts.
     """
-    d = F.col("directory")
     cond = (((F.col("total_size") >= F.lit((over_mb + 1) * MB)) | (F.col("num_files") > over_files))
-            & (span_hours("oldest_ts", "latest_ts") > over_hours))
-    for s in skip_contains:
-        cond = cond & ~d.contains(s)
-    if skip_exact:
-        cond = cond & ~d.isin(*skip_exact)
-    for s in skip_suffixes:
-        cond = cond & ~d.endswith(s)
+            & (span_hours("oldest_ts", "latest_ts") > over_hours)
+            & _is_inbound(skip_contains, skip_exact, skip_suffixes))
     rows = input_dirs.select("ip", "directory", "num_files", "total_size",
                              "oldest_ts", "latest_ts").filter(cond)
     hosts = machines.filter((F.col("status") == status) & (F.col("nwtag") == tag))
@@ -154,3 +160,50 @@ def input_backlog_age(machines: DataFrame, input_scans: DataFrame, as_of: dt.dat
     age = F.when(F.col("num_files") == 0, None).otherwise(span_hours("oldest_ts", F.lit(moment)))
     return present_in(latest, machines.filter(F.col("nwtag") == tag)).select(
         *columns, age.cast("bigint").alias("age_hours"))
+
+
+def stuck_input_files(input_scans: DataFrame, skip_contains: Sequence[str] = ("/done/",),
+                      skip_exact: Sequence[str] = ("/data/logs/",),
+                      skip_suffixes: Sequence[str] = ("work/", "index/"),
+                      over_hours: int = 4) -> DataFrame:
+    """Files that scan after scan still found waiting as their directory's oldest.
+
+    Scans of one directory that report the same ``oldest_ts`` saw the same file.
+    One row per file seen at two or more times and for more than ``over_hours``
+    hours by its last scan.  It was released at the first later scan that found
+    the directory empty or a newer oldest file; NULL while there is none.
+
+    That scan is looked for in two steps, so that no file is joined with all later
+    scans of its directory: first the day, from one summary row per directory and
+    day, then the time within it.
+    """
+    key = ["ip", "directory"]
+    day = lambda time: int_div(time, 86400)
+    scans = input_scans.filter(_is_inbound(skip_contains, skip_exact, skip_suffixes)).select(
+        *key, "observed_at", "oldest_ts", F.col("num_files").eqNullSafe(0).alias("empty"))
+    # One row per scan time and file, however often a scan was stored.
+    seen = scans.groupBy(*key, "oldest_ts", "observed_at").agg(
+        F.max("empty").alias("empty"), F.max(~F.col("empty")).alias("waiting"))
+    waited = span_hours("oldest_ts", "last_scan_at")
+    stuck = (seen.filter(F.col("waiting") & F.col("oldest_ts").isNotNull()).groupBy(*key, "oldest_ts")
+             .agg(F.min("observed_at").alias("first_scan_at"), F.max("observed_at").alias("last_scan_at"),
+                  F.count(F.lit(1)).alias("scans"))
+             .filter((F.col("scans") > 1) & (waited > over_hours)))
+
+    changes = seen.groupBy(*key, "observed_at").agg(F.max("empty").alias("empty"), F.max("oldest_ts").alias("newest"))
+    days = changes.groupBy(*key, day("observed_at").alias("day")).agg(
+        F.max("empty").alias("empty"), F.max("newest").alias("newest"))
+    gone = F.col("empty") | (F.col("newest") > F.col("oldest_ts"))
+    file = [*key, "oldest_ts"]
+    # The day of the last scan counts only from that scan on, so the next matching day is kept too.
+    later = (stuck.select(*file, "last_scan_at").join(days, key)
+             .filter(gone & (F.col("day") > day("last_scan_at")))
+             .groupBy(*file).agg(F.min("day").alias("later_day")))
+    searched = stuck.join(later, file, "left").select(
+        *file, "last_scan_at", F.explode(F.array(day("last_scan_at"), "later_day")).alias("day"))
+    released = (searched.join(changes.withColumn("day", day("observed_at")), [*key, "day"])
+                .filter(gone & (F.col("observed_at") > F.col("last_scan_at")))
+                .groupBy(*file).agg(F.min("observed_at").alias("released_at")))
+    return stuck.join(released, file, "left").select(
+        *file, "first_scan_at", "last_scan_at", "scans", waited.cast("bigint").alias("waited_hours"),
+        "released_at", severity_band(waited, STALE_WARN_OVER_HOURS, STALE_CRITICAL_FROM_HOURS).alias("severity"))

@@ -437,6 +437,10 @@ def input_backlog_age(spark: SparkSession, root: str) -> DataFrame:
     return pipeline.input_backlog_age(t.machines, t.input_scans, INPUT_AGE_AS_OF)
 
 
+def stuck_input_files(spark: SparkSession, root: str) -> DataFrame:
+    return pipeline.stuck_input_files(open_tables(spark, root).input_scans)
+
+
 # --- history -------------------------------------------------------------------------
 
 def storage_backlog_incidents(spark: SparkSession, root: str) -> DataFrame:

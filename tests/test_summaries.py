@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from fleetwatch.operators import hosts, pipeline, storage
+from fleetwatch.sources.schemas import SCHEMAS
 from tests.rows import T0, host, store, table
 
 HOUR = dt.timedelta(hours=1)
@@ -106,3 +107,22 @@ def test_host_totals_and_top_directories(spark):
     top = [tuple(row) for row in storage.top_backlog_directories(dirs).orderBy("rank").collect()]
     assert top == [(1, "a", "/db/in/0", gib, 20), (2, "unknown", "/db/in/0", gib, 10),
                    (3, "a", "/db/in/1", gib - 1, 10), (4, "b", "/db/in/0", None, 10)]
+
+
+def test_stuck_file_is_released_by_an_empty_scan_or_a_newer_oldest_file(spark):
+    hour, day = 3600, 86400
+    scan = lambda ip, at, oldest, files=1: (ip, "/in/", at, files, 1, oldest, oldest)
+    rows = [
+        # Seen twice; an earlier scan of the same day found the directory empty, the next one days later.
+        scan("emptied", day, None, 0), scan("emptied", day + hour, 100), scan("emptied", day + 9 * hour, 100),
+        scan("emptied", 4 * day, None, 0), scan("emptied", 5 * day, None, 0),
+        # An older file turns up first, which does not release it; a newer one does, the same day.
+        scan("newer", day, 100), scan("newer", day + hour, 100), scan("newer", day + 2 * hour, 50),
+        scan("newer", day + 3 * hour, 200, None),
+        # Still there, and stored twice; a single sighting is no stuck file.
+        scan("stays", day, 100), scan("stays", 2 * day, 100), scan("stays", 2 * day, 100),
+        scan("once", day, 100), scan("once", day, 100)]
+    found = pipeline.stuck_input_files(spark.createDataFrame(rows, SCHEMAS["input_scans"])).collect()
+    assert {(r.ip, r.scans, r.last_scan_at, r.released_at, r.severity) for r in found} == {
+        ("emptied", 2, day + 9 * hour, 4 * day, "critical"), ("newer", 2, day + hour, day + 3 * hour, "critical"),
+        ("stays", 2, 2 * day, None, "critical")}
