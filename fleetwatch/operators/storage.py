@@ -210,7 +210,9 @@ def reported_store_rows(hosts: DataFrame, store_dirs: DataFrame) -> DataFrame:
     large, filled = _min_size_filter(MIN_BACKLOG_GB), F.col("num_files") > 0
     rows = (store_dirs.filter(~F.col("directory").isin(*EXCLUDE_DIRS) & (large | filled))
             .select("ip", "directory", "num_files", "total_size", "max_size", "observed_at"))
-    joined = with_machine(rows, hosts.repartition("label"), [c for c in hosts.columns if c != "ip"])
+    # A task holds its share of the hosts and lets the observations pass, instead of sorting them.
+    dealt = hosts.repartition("label").hint("shuffle_hash")
+    joined = with_machine(rows, dealt, [c for c in hosts.columns if c != "ip"])
     marks = {"in_backlog": large & F.col("unexplained"), "in_nonempty": filled,
              "in_label": large & F.col("of_label")}
     gb = backlog_gb()

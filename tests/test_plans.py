@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetwatch.plans import runs
-from fleetwatch.plans.reports import report_diff
-from fleetwatch.sources.tables import open_tables
+from fleetwatch.plans.reports import report_diff, storage_backlog_findings, storage_findings_by_day
+from fleetwatch.sources.tables import end_of_day, open_tables
 
 BATCH_CHECKS = [
     "uninstalled_hosts", "held_fetchers", "stale_input_dirs", "outgoing_files_by_replica",
@@ -57,6 +57,17 @@ def test_current_state_is_partially_aggregated(spark, sf0001):
     assert "partial_min" in text
 
 
+def test_findings_of_several_days_are_one_row_each(spark, sf0001):
+    days = [dt.date(2026, 11, 29), dt.date(2026, 11, 30)]
+    found = storage_findings_by_day(open_tables(spark, sf0001), days)
+    assert found.filter(F.size("report_dates") == 2).count() > found.count() / 2
+    listed = found.withColumn("report_date", F.explode("report_dates"))
+    for day in days:
+        want = storage_backlog_findings(open_tables(spark, sf0001, until=end_of_day(day)), day)
+        have = listed.filter(F.col("report_date") == F.lit(day)).select(want.columns)
+        assert have.exceptAll(want).count() == 0 and want.exceptAll(have).count() == 0
+
+
 def test_report_diff_counts_copies_both_ways(spark):
     schema = "report string, section_no int, check_name string, severity string, cells array<string>"
     before = spark.createDataFrame(
