@@ -23,25 +23,25 @@ SECONDS_PER_DAY = 86400
 LEAST_GROWTH_GB = 0.001
 
 
-def _daily_stretches(store_dirs: DataFrame, exclude_dirs: Sequence[str], min_gb: int) -> DataFrame:
-    """Per directory and day, its stretches of successive times with or without a backlog.
+def _merged_runs(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Successive rows of ``keys`` that are alike in ``over``, made into one.
 
-    The observations are shuffled once: all steps up to the stretches need
-    only one directory's day at a time.
+    ``next_at`` is when the next run starts.  The rows are sorted once; start,
+    count and peak are carried along to the last row of each run, so a task
+    holds its rows once and not again in hash tables.
     """
-    day = [*DIRECTORY, "day"]
-    times = (store_dirs.filter(~F.col("directory").isin(*exclude_dirs) & F.col("total_size").isNotNull())
-             .select(*DIRECTORY, epoch_day("observed_at").alias("day"), "observed_at", "total_size")
-             .repartition(*day)
-             .groupBy(*day, "observed_at").agg(F.max("total_size").alias("kib"))
-             .withColumn("over", backlog_gb("kib") >= min_gb))
-    order = Window.partitionBy(*day).orderBy("observed_at")
-    turned = F.col("over") != F.lag("over").over(order)
-    return (times.withColumn("turned", F.coalesce(turned, F.lit(False)).cast("int"))
-            .withColumn("stretch", F.sum("turned").over(order))
-            .groupBy(*day, "stretch", "over")
-            .agg(F.min("observed_at").alias("started_at"), F.max("observed_at").alias("last_at"),
-                 F.count(F.lit(1)).alias("observations"), F.max("kib").alias("peak_kib")))
+    order = Window.partitionBy(*keys).orderBy("started_at")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    begins, ends = (F.coalesce(F.col("over") != beside("over").over(order), F.lit(True)) for beside in (F.lag, F.lead))
+    before = (F.col("seen") - F.col("observations")).alias("before")
+    return (rows.withColumns({"begins": begins, "ends": ends, "next_at": F.lead("started_at").over(order),
+                              "seen": F.sum("observations").over(so_far)})
+            # Later starts are larger, so the largest so far belongs to the row's own run.
+            .withColumn("start", F.max(F.when(F.col("begins"), F.struct("started_at", before))).over(so_far))
+            .withColumn("peak", F.max(F.struct("start", "peak_kib")).over(so_far))
+            .filter("ends")
+            .select(*keys, "over", "start.started_at", "last_at", "next_at",
+                    (F.col("seen") - F.col("start.before")).alias("observations"), "peak.peak_kib"))
 
 
 def storage_backlog_incidents(store_dirs: DataFrame, exclude_dirs: Sequence[str] = EXCLUDE_DIRS,
@@ -51,21 +51,21 @@ def storage_backlog_incidents(store_dirs: DataFrame, exclude_dirs: Sequence[str]
     An incident is a longest run of successive observation times with such a
     backlog; of several sizes at one time the largest counts.  ``cleared_at``
     is the directory's next observation, NULL while the incident is open.
+    Runs are found within each day first, then joined up across days.
     """
-    stretches = _daily_stretches(store_dirs, exclude_dirs, min_gb)
-    order = Window.partitionBy(*DIRECTORY).orderBy("started_at")
-    begins = F.col("over") & ~F.coalesce(F.lag("over").over(order), F.lit(False))
-    # Only the last stretch of an incident is followed by one without a backlog.
-    cleared = F.when(~F.lead("over").over(order), F.lead("started_at").over(order))
+    day = [*DIRECTORY, "day"]
+    # The largest of several sizes at one time comes last.
+    next_at = F.lead("started_at").over(Window.partitionBy(*day).orderBy("started_at", "peak_kib"))
+    times = (store_dirs.filter(~F.col("directory").isin(*exclude_dirs) & F.col("total_size").isNotNull())
+             .select(*DIRECTORY, epoch_day("observed_at").alias("day"), F.col("observed_at").alias("started_at"),
+                     F.col("total_size").alias("peak_kib"))
+             .withColumn("next_at", next_at).filter("next_at is null or next_at > started_at")
+             .withColumns({"last_at": F.col("started_at"), "observations": F.lit(1).cast("long"),
+                           "over": backlog_gb("peak_kib") >= min_gb}))
     gb = backlog_gb("peak_kib")
-    return (stretches.withColumns({"begins": begins.cast("int"), "cleared_at": cleared})
-            .withColumn("incident", F.sum("begins").over(order))
-            .filter("over").groupBy(*DIRECTORY, "incident")
-            .agg(F.min("started_at").alias("started_at"), F.max("last_at").alias("last_at"),
-                 F.max("cleared_at").alias("cleared_at"), F.sum("observations").alias("observations"),
-                 F.max("peak_kib").alias("peak_kib"))
-            .select(*DIRECTORY, "started_at", "last_at", "cleared_at", "observations", gb.alias("peak_gb"),
-                    severity_band(gb, BACKLOG_WARN_OVER_GB, BACKLOG_CRITICAL_FROM_GB).alias("severity")))
+    return _merged_runs(_merged_runs(times, day), DIRECTORY).filter("over").select(
+        *DIRECTORY, "started_at", "last_at", F.col("next_at").alias("cleared_at"), "observations",
+        gb.alias("peak_gb"), severity_band(gb, BACKLOG_WARN_OVER_GB, BACKLOG_CRITICAL_FROM_GB).alias("severity"))
 
 
 def storage_backlog_forecast(store_dirs: DataFrame, as_of: dt.datetime, days: int = 7,

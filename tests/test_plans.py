@@ -57,6 +57,10 @@ def test_current_state_is_partially_aggregated(spark, sf0001):
     assert "partial_min" in text
 
 
+def test_incidents_keep_no_hash_tables(spark, sf0001):
+    assert "HashAggregate" not in plan_text(runs.storage_backlog_incidents(spark, sf0001))
+
+
 def test_findings_of_several_days_are_one_row_each(spark, sf0001):
     days = [dt.date(2026, 11, 29), dt.date(2026, 11, 30)]
     found = storage_findings_by_day(open_tables(spark, sf0001), days)
