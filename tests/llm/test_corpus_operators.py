@@ -291,12 +291,42 @@ def test_language_model_learns_what_follows_less_frequent_words(spark):
 
 def test_quality_model_is_normalised_and_drops_junk(spark):
     rng = random.Random(4)
-    counts = np.zeros(quality.ALPHABET ** quality.ORDER)
-    counts[np.random.default_rng(0).integers(0, len(counts), 5000)] += 3
-    probability = 10.0 ** quality.kneser_ney(counts).reshape(-1, quality.ALPHABET)
-    assert np.allclose(probability.sum(axis=1), 1, atol=1e-4)
+    symbols = [ord(c) for c in "abcdefghijklmnopqrstuvwxyzжязй中文. "]
+    gram = lambda run: int(np.array(run) @ (1 << 16 * np.arange(quality.ORDER)[::-1]))
+    grams = {gram(rng.choices(symbols, k=quality.ORDER)) for _ in range(5000)}
+    counts = spark.createDataFrame([(run, rng.randrange(1, 7)) for run in grams], "gram long, n long")
+    seen = [row.gram >> 16 for row in counts.limit(40).collect()]
+    contexts = {*seen, *(gram([0, *rng.choices(symbols, k=3)]) for _ in range(40)), gram([0, 1, 2, 3])}
+    # The last symbol stands for all unknown ones.
+    wanted = spark.createDataFrame([(c, c << 16 | s) for c in contexts for s in [*symbols, 0x3B1]],
+                                   "context long, gram long")
+    sums = (quality.kneser_ney(counts, wanted).groupBy("context")
+            .agg(F.sum(F.pow(F.lit(10.0), "log_p")).alias("p")).collect())
+    assert len(sums) == len(contexts) and np.allclose([row.p for row in sums], 1, atol=1e-4)
     good = [prose(rng, 80) for _ in range(60)]
     docs = documents(spark, good + ["#$%^ @@!! ~~ <<>> " * 30, None, ""])
     trusted = spark.createDataFrame([(i,) for i in range(40)], "doc_id long")
     kept = {r.doc_id: r.keep for r in quality.score_quality(docs, trusted).collect()}
     assert sum(kept[i] for i in range(60)) >= 58 and not any(kept[i] for i in (60, 61, 62))
+
+
+def test_quality_tells_texts_of_any_script_apart(spark):
+    """Shuffled letters are made up for the test."""
+    rng = random.Random(8)
+    words = "берег ветер город дорога земля камень листва молоко небо остров".split()
+    good = [" ".join(rng.choices(words, k=80)) for _ in range(60)]
+    junk = ["".join(rng.sample(text, len(text))) for text in good[:10]]
+    trusted = spark.createDataFrame([(i,) for i in range(40)], "doc_id long")
+    docs = documents(spark, good + junk, "ru")
+    kept = {r.doc_id: r.keep for r in quality.score_quality(docs, trusted).collect()}
+    assert sum(kept[i] for i in range(60)) >= 58 and not any(kept[i] for i in range(60, 70))
+
+
+def test_rare_grams_are_joined(spark):
+    docs = documents(spark, ["abcd" * 3, "abcd" * 3, "xy", None])
+    grams = quality.count_grams(docs)
+    # As if the text were so long that only one gram is common.
+    model = grams.withColumn("log_p", F.lit(-0.5)).withColumn(
+        "n", F.when(F.col("gram") == grams.agg(F.min("gram")).first()[0], 10_000_000).otherwise(F.col("n")))
+    found = quality.text_probabilities(docs, model).orderBy("doc_id").collect()
+    assert [(r.log_probability, r.chars) for r in found] == [(-6, 12), (-6, 12), (-1, 2), (0, 0)]
