@@ -25,11 +25,12 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .common import by_group, stored, words
+from .common import by_group, stored
 
 # Classes that stand for one word each (the first for the end of a text), and groups of words.
 # Units are what has a vector: the classes, a group's standing for its words without one, then
@@ -39,43 +40,33 @@ CLASSES = SINGLES + GROUPS
 DIMENSIONS = 32
 # Most frequent words whose counts every task holds; the others are joined.
 HELD_WORDS = 200_000
-# Distinct words that a task remembers at a time.
-REMEMBERED_WORDS = 1_000_000
-END = b""
-# Rounds of training, tokens learned from at least (small tables are repeated), tokens of a
-# stored piece, and tokens that a task learns from in a round at least.
+# Rounds of training, tokens learned from at least (small tables are repeated), tokens dealt to a
+# round at a time, and tokens that a task learns from in a round at least.
 ROUNDS, LEAST_TOKENS, PIECE_TOKENS, SHARE_TOKENS = 8, 4_000_000, 10_000, 250_000
 # Numbers of the model that are averaged together.
 BLOCK = 1 << 16
 
 
-class _Words(dict):
-    """Numbers words as they appear; keeps each one's hash and group."""
+def _identify(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hash and the group of each word; a group shares its last two bytes."""
+    words = words.cast(pa.binary())
+    hashes = map(xxhash.xxh3_64_intdigest, words.to_numpy(zero_copy_only=False))
+    endings = pc.binary_slice(words, -2).dictionary_encode()
+    groups = np.array([zlib.crc32(ending) % GROUPS for ending in endings.dictionary.to_pylist()], dtype=np.int16)
+    return np.fromiter(hashes, np.uint64, len(words)).view(np.int64), groups[endings.indices.to_numpy()]
 
-    def __init__(self):
-        super().__init__()
-        self.hashes: list[int] = []
-        self.groups: list[int] = []
 
-    def __missing__(self, word: bytes) -> int:
-        self[word] = number = len(self.hashes)
-        digest = xxhash.xxh3_64_intdigest(word)
-        self.hashes.append(digest - (digest >> 63 << 64))
-        self.groups.append(zlib.crc32(word[-2:]) % GROUPS)
-        return number
+def number_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+    """The words of all texts as numbers, where texts end, and the distinct words by number.
 
-    def number(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        """The words of all texts, each text closed by the end token, and where texts end."""
-        if len(self.hashes) > REMEMBERED_WORDS:
-            self.__init__()
-            self.clear()
-        numbers: list[int] = []
-        ends = []
-        for text in texts:
-            numbers += map(self.__getitem__, words(text))
-            numbers.append(self[END])
-            ends.append(len(numbers))
-        return np.array(numbers, dtype=np.int64), np.array(ends, dtype=np.int64)
+    The end token, an empty word, closes each text.
+    """
+    texts = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    # Splitting leaves an empty word behind a last space, and of an empty text.
+    closed = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(texts, "", " "))
+    split = pc.ascii_split_whitespace(closed)
+    coded = split.flatten().dictionary_encode()
+    return coded.indices.to_numpy(), np.cumsum(pc.list_value_length(split).to_numpy(), dtype=np.int64), coded.dictionary
 
 
 @dataclass(frozen=True)
@@ -101,15 +92,10 @@ class Vocabulary:
 def count_words(texts: DataFrame) -> DataFrame:
     """Occurrences ``n`` of each word (by hash) of ``text``, end tokens included."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _Words()
         for batch in batches:
-            numbers, _ = known.number(batch["text"].to_pylist())
-            counts = np.bincount(numbers)
-            seen = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.array(known.hashes, dtype=np.int64)[seen]),
-                 pa.array(np.array(known.groups, dtype=np.int16)[seen]), pa.array(counts[seen])],
-                names=["word", "group", "n"])
+            numbers, _, words = number_words(batch["text"])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (*_identify(words), np.bincount(numbers)))],
+                                             names=["word", "group", "n"])
 
     counted = texts.select("text").mapInArrow(run, "word long, group short, n long")
     return stored(counted.groupBy("word", "group").agg(F.sum("n").alias("n")), "word-counts")
@@ -127,11 +113,10 @@ def summarise_words(counts: DataFrame) -> Vocabulary:
         least = row["step"]
     frequent = counts.where(F.floor(F.log("n") / F.log(F.lit(1.1))) >= least).toPandas()
     frequent = frequent.sort_values(["n", "word"], ascending=[False, True])
-    end = _Words()
-    end[END]
+    end_hash, end_group = _identify(pa.array([""]))
     groups = counts.groupBy("group").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas()
     tokens = int(groups["n"].sum())
-    own = pd.concat([pd.DataFrame({"word": end.hashes, "group": end.groups, "n": 0}), frequent])
+    own = pd.concat([pd.DataFrame({"word": end_hash, "group": end_group, "n": 0}), frequent])
     own = own.groupby("word", sort=False).agg({"group": "first", "n": "sum"}).reset_index()
     own = own[:SINGLES + int(tokens ** 0.5)]
     own_groups, own_mass = own["group"].to_numpy(dtype=np.int64), own["n"].to_numpy() + 0.5
@@ -158,23 +143,54 @@ def _contexts(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return near, far
 
 
-def number_texts(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The units of all texts in pieces of whole texts, dealt over the rounds as ``turn``."""
+def number_texts(texts: DataFrame, vocabulary: Vocabulary, keys: list[str] | None = None) -> DataFrame:
+    """Per text: ``keys``, its ``units``, the ``turn`` to learn from it, and what its counts add to scores.
+
+    Frequent words are looked up in place.  The others leave as hashes in
+    ``rare``, to be joined with their counts.
+    """
+    keys = keys or []
+    fields = ("n_tokens long, held_known long, held_sum double, held_grouped double, rare array<long>, "
+              "turn int, units binary")
+    names = [field.split()[0] for field in fields.split(", ")]
+    source = texts.select(*keys, "text")
+    kinds = [f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema if f.name != "text"]
+    unit_type = np.min_scalar_type(len(vocabulary.unit_mass))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, turn = _Words(), 0
+        dealt, log_mass = 0, np.log10(vocabulary.group_mass)
         for batch in batches:
-            numbers, ends = known.number(batch["text"].to_pylist())
-            if not len(ends):
+            if not len(batch):
                 continue
-            by_word = vocabulary.units(np.array(known.hashes, dtype=np.int64), np.array(known.groups, dtype=np.int64))
-            cuts = ends[np.flatnonzero(np.diff(ends // PIECE_TOKENS))]
-            pieces = [piece.tobytes() for piece in np.split(by_word[numbers].astype(np.int32), cuts)]
-            turns = (turn + np.arange(len(pieces))) % ROUNDS
-            turn += len(pieces)
-            yield pa.RecordBatch.from_arrays([pa.array(turns.astype(np.int32)), pa.array(pieces, pa.binary())],
-                                             names=["turn", "units"])
+            numbers, ends, words = number_words(batch["text"])
+            hashes, groups = _identify(words)
+            at = np.minimum(np.searchsorted(vocabulary.held, hashes), max(0, len(vocabulary.held) - 1))
+            is_held = vocabulary.held[at] == hashes if len(vocabulary.held) else np.zeros(len(hashes), bool)
+            log_count = np.zeros(len(hashes))
+            log_count[is_held] = np.log10(vocabulary.held_counts[at[is_held]] + 0.5)
+            by_word = vocabulary.units(hashes, groups.astype(np.int64))
+            shared = (by_word >= SINGLES) & (by_word < CLASSES)
+            starts = np.concatenate([[0], ends[:-1]])
+            total = lambda values: np.add.reduceat(values[numbers], starts)
+            rare = np.flatnonzero(~is_held[numbers])
+            offsets = np.concatenate([[0], np.searchsorted(rare, ends)]).astype(np.int32)
+            units = by_word.astype(unit_type)[numbers]
+            values = [ends - starts, ends - starts - np.diff(offsets), total(log_count),
+                      total(np.where(shared, log_count - log_mass[groups], 0.0)),
+                      pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes[numbers[rare]])),
+                      ((dealt + starts) // PIECE_TOKENS % ROUNDS).astype(np.int32),
+                      pa.array([units[start:end].tobytes() for start, end in zip(starts, ends)], pa.binary())]
+            dealt += len(numbers)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(keys)], *map(pa.array, values)],
+                                             names=[*keys, *names])
+
+    return stored(source.mapInArrow(run, ", ".join([*kinds, fields]))
+                  .withColumn("row", F.monotonically_increasing_id()), "numbered-texts")
 
-    return stored(texts.select("text").mapInArrow(run, "turn int, units binary"), "training-units")
+
+def _joined_units(column: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
+    """The units of several texts, one after the other."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.min_scalar_type(len(vocabulary.unit_mass)))
 
 
 def untrained(vocabulary: Vocabulary) -> dict[str, np.ndarray]:
@@ -230,7 +246,10 @@ def learn(model: dict[str, np.ndarray], vocabulary: Vocabulary, units: np.ndarra
             if not len(chosen):
                 continue
             true = true[chosen] if name == "word" else vocabulary.unit_classes[true]
-            false = np.minimum(np.searchsorted(cumulated, rng.random(noise), side="right"), len(cumulated) - 1)
+            drawn = np.minimum(np.searchsorted(cumulated, rng.random(noise), side="right"), len(cumulated) - 1)
+            # What is drawn several times is scored once and counts as often.
+            false, times = np.unique(drawn, return_counts=True)
+            times = times.astype(np.float32)[:, None]
             asked = query if len(chosen) == len(at) else query[chosen]
             right, wrong = model[name].take(true, axis=0), model[name].take(false, axis=0)
             true_score = np.einsum("ij,ij->i", asked, right) - log_noise[true]
@@ -244,14 +263,14 @@ def learn(model: dict[str, np.ndarray], vocabulary: Vocabulary, units: np.ndarra
                 np.exp(false_error, out=false_error)
             false_error += 1
             np.reciprocal(false_error, out=false_error)
-            back = false_error @ wrong
+            back = false_error @ (wrong * times)
             back += true_error[:, None] * right
             if len(chosen) == len(at):
                 slope += back[:, :-1]
             else:
                 slope[chosen] += back[:, :-1]
             _move(model, name, np.concatenate([true, false]),
-                  np.concatenate([true_error[:, None] * asked, false_error.T @ asked]), rate)
+                  np.concatenate([true_error[:, None] * asked, false_error.T @ asked * times]), rate)
         back = np.concatenate([slope @ model["near"].T, slope @ model["far"].T])
         for name, vectors in (("near", before), ("far", earlier)):
             _move(model, name, np.arange(DIMENSIONS), vectors.T @ slope, rate / 10)
@@ -274,7 +293,7 @@ def train(pieces: DataFrame, vocabulary: Vocabulary, rate: float = 0.1) -> dict[
         def run(batches: Iterator[pa.RecordBatch], model=model, turn=turn, pace=pace) -> Iterator[pa.RecordBatch]:
             rng, learned, tokens = np.random.default_rng(turn), {k: v.copy() for k, v in model.items()}, 0
             for batch in batches:
-                units = np.frombuffer(b"".join(batch["units"].to_pylist()), dtype=np.int32)
+                units = _joined_units(batch["units"], vocabulary)
                 tokens += len(units)
                 for _ in range(repeats):
                     learn(learned, vocabulary, units, rng, pace)
@@ -314,92 +333,92 @@ class Predictor:
         self.far = np.column_stack([far, np.zeros(len(far), dtype=np.float32)])
         self.word, self.top, self.classes = model["word"], model["class"], vocabulary.unit_classes
         self.members = [np.flatnonzero(self.classes == group) for group in range(CLASSES)]
+        # A unit's score is that of its class and, in a group of several, its own.
+        several = np.bincount(self.classes, minlength=CLASSES)[self.classes] > 1
+        self.both = self.top[self.classes] + self.word * several[:, None]
 
     def __call__(self, far: np.ndarray, near: np.ndarray, units: np.ndarray) -> np.ndarray:
         # In slices, so that what is held besides the tokens does not grow with them.
-        slices = [slice(i, i + 200_000) for i in range(0, len(units), 200_000)]
+        slices = [slice(i, i + 4_000_000) for i in range(0, len(units), 4_000_000)]
         return np.concatenate([self._predict(far[s], near[s], units[s]) for s in slices])
 
-    def _predict(self, far: np.ndarray, near: np.ndarray, units: np.ndarray, chunk: int = 1024) -> np.ndarray:
-        result = np.empty(len(units), dtype=np.float32)
-        # Tokens of one class lie together, so that each group is one matrix product.
-        classes = self.classes[units]
+    def _predict(self, far: np.ndarray, near: np.ndarray, units: np.ndarray, chunk: int = 4096) -> np.ndarray:
+        # Tokens of one class lie together.
+        classes = self.classes.astype(np.min_scalar_type(CLASSES))[units]
         order = np.argsort(classes, kind="stable")
+        far, near, units = far[order], near[order], units[order]
+        scores = -self._log_total(far, near, self.top)
         for start in range(0, len(order), chunk):
-            at = order[start:start + chunk]
+            at = slice(start, start + chunk)
             query = self.near.take(near[at], axis=0) + self.far.take(far[at], axis=0)
-            result[at] = _log_share(query, self.top, classes[at])
-        bounds = np.searchsorted(classes[order], np.arange(SINGLES, CLASSES + 1))
-        for group, first, last in zip(range(SINGLES, CLASSES), bounds, bounds[1:]):
-            members = self.members[group]
-            if len(members) == 1:
-                continue
-            for start in range(first, last, chunk):
-                at = order[start:min(start + chunk, last)]
-                query = self.near.take(near[at], axis=0) + self.far.take(far[at], axis=0)
-                # A group's own unit comes first, the others in ascending order.
-                result[at] += _log_share(query, self.word[members], np.searchsorted(members, units[at]))
-        return result / np.float32(np.log(10))
-
-
-def _log_share(query: np.ndarray, targets: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """Logarithm of the chosen target's share among all ``targets``, per query."""
-    scores = query @ targets.T
-    rows = np.arange(len(scores))
-    picked = scores[rows, chosen]
-    with np.errstate(over="ignore"):
-        total = np.exp(scores, out=scores) @ np.ones(len(targets), dtype=np.float32)
-    if total.min() > 1e-30 and total.max() < 1e30:
-        return picked - np.log(total)
-    # Exponentials near the limits of their type: shift each row by its largest score.
-    scores = query @ targets.T
-    scores -= scores.max(axis=1, keepdims=True)
-    return scores[rows, chosen] - np.log(np.exp(scores).sum(axis=1))
-
-
-def score_texts(docs: DataFrame, keys: list[str], counts: DataFrame, vocabulary: Vocabulary,
+            scores[at] += np.einsum("ij,ij->i", query, self.both.take(units[at], axis=0))
+        bounds = np.concatenate([[0], np.cumsum(np.bincount(classes, minlength=CLASSES))])
+        for group in range(SINGLES, CLASSES):
+            at = slice(bounds[group], bounds[group + 1])
+            if len(self.members[group]) > 1 and at.stop > at.start:
+                scores[at] -= self._log_total(far[at], near[at], self.word[self.members[group]])
+        result = np.empty_like(scores)
+        result[order] = scores / np.float32(np.log(10))
+        return result
+
+    def _log_total(self, far: np.ndarray, near: np.ndarray, targets: np.ndarray,
+                   width: int = 64, chunk: int = 2048) -> np.ndarray:
+        """Logarithm of the summed exponentials of all ``targets``' scores, per token.
+
+        A score is the sum of a part for each of the two units before, so its
+        exponential is a product.  The factors are found once for each unit.
+        """
+        sides = []
+        for vectors, side in ((self.far, far), (self.near, near)):
+            seen = np.zeros(len(vectors), dtype=bool)
+            seen[side] = True
+            sides.append((vectors[seen], (np.cumsum(seen) - 1)[side], np.zeros(np.count_nonzero(seen), dtype=bool)))
+        total = np.zeros(len(near), dtype=np.float32)
+        for first in range(0, len(targets), width):
+            factors = []
+            for vectors, _, large in sides:
+                parts = vectors @ targets[first:first + width].T
+                # Products of larger ones could leave the range of their type.
+                large |= np.abs(parts).max(axis=1) > 40
+                factors.append(np.exp(np.clip(parts, -40, 40, out=parts), out=parts))
+            for start in range(0, len(total), chunk):
+                at = slice(start, start + chunk)
+                total[at] += np.einsum("ij,ij->i", *(factor.take(place[at], axis=0)
+                                                     for factor, (_, place, _) in zip(factors, sides)))
+        result = np.log(total)
+        rest = np.flatnonzero(sides[0][2][sides[0][1]] | sides[1][2][sides[1][1]])
+        for start in range(0, len(rest), chunk):
+            at = rest[start:start + chunk]
+            scores = (self.near[near[at]] + self.far[far[at]]) @ targets.T
+            most = scores.max(axis=1)
+            result[at] = most + np.log(np.exp(scores - most[:, None]).sum(axis=1))
+        return result
+
+
+def score_texts(numbered: DataFrame, keys: list[str], counts: DataFrame, vocabulary: Vocabulary,
                 model: dict[str, np.ndarray]) -> DataFrame:
     """Per row: ``keys``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score``.
 
-    Frequent words are looked up in place.  The others leave as hashes to be
-    joined with their counts, and come back as one sum per text.
+    ``numbered`` comes from ``number_texts``.  Its rare words are joined with
+    their counts, and come back as one sum per text.
     """
-    fields = "n_tokens long, held_known long, held_sum double, held_grouped double, class_sum double, rare array<long>"
-    names = [field.split()[0] for field in fields.split(", ")]
-    source = docs.select(*keys, "text")
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema if f.name != "text")
+    source = numbered.select(*keys, "row", "n_tokens", "held_known", "held_sum", "held_grouped", "units")
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema if f.name != "units")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, predict = _Words(), Predictor(model, vocabulary)
-        log_mass = np.zeros(len(vocabulary.unit_mass))
-        log_mass[SINGLES:CLASSES] = np.log10(vocabulary.group_mass)
+        predict = Predictor(model, vocabulary)
         for batch in batches:
-            numbers, ends = known.number(batch["text"].to_pylist())
-            if not len(ends):
+            if not len(batch):
                 continue
-            hashes = np.array(known.hashes, dtype=np.int64)
-            at = np.minimum(np.searchsorted(vocabulary.held, hashes), max(0, len(vocabulary.held) - 1))
-            is_held = vocabulary.held[at] == hashes if len(vocabulary.held) else np.zeros(len(hashes), bool)
-            log_count = np.zeros(len(hashes))
-            log_count[is_held] = np.log10(vocabulary.held_counts[at[is_held]] + 0.5)
-            units = vocabulary.units(hashes, np.array(known.groups, dtype=np.int64)).astype(np.int32)[numbers]
+            units = _joined_units(batch["units"], vocabulary)
             near, far = _contexts(units)
-            shared = (units >= SINGLES) & (units < CLASSES)
-            starts = np.concatenate([[0], ends[:-1]])
-            total = lambda values: np.add.reduceat(values, starts)
-            rare = ~is_held[numbers]
-            offsets = np.concatenate([[0], np.cumsum(rare)[ends - 1]])
-            values = [ends - starts, total((~rare).astype(np.int64)), total(log_count[numbers]),
-                      total(np.where(shared, log_count[numbers], 0.0)),
-                      total(predict(far, near, units).astype(np.float64) - log_mass[units])]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:len(keys)], *map(pa.array, values),
-                 pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(hashes[numbers[rare]]))],
-                names=[*keys, *names])
-
-    scored = stored(source.mapInArrow(run, f"{kinds}, {fields}")
-                    .withColumn("row", F.monotonically_increasing_id()), "text-scores")
-    rare = (scored.select("row", F.explode("rare").alias("word"))
+            starts = np.cumsum(batch["n_tokens"].to_numpy()) - batch["n_tokens"].to_numpy()
+            sums = np.add.reduceat(predict(far, near, units).astype(np.float64), starts)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(sums)],
+                                             names=[*batch.schema.names[:-1], "class_sum"])
+
+    scored = stored(source.mapInArrow(run, f"{kinds}, class_sum double"), "text-scores")
+    rare = (numbered.select("row", F.explode("rare").alias("word"))
             .join(counts.select("word", "n"), "word", "left").groupBy("row")
             .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("rare_sum"),
                  F.count("n").alias("rare_known")))
@@ -412,9 +431,15 @@ def score_texts(docs: DataFrame, keys: list[str], counts: DataFrame, vocabulary:
         (F.col("class_sum") + F.col("held_grouped") + rare_sum).alias("score"))
 
 
-def fit_and_score(docs: DataFrame, keys: list[str], training: DataFrame) -> DataFrame:
-    """Learn from the texts of ``training`` and score every row of ``docs``."""
-    counts = count_words(training)
+def fit_and_score(docs: DataFrame, keys: list[str], training: DataFrame | Column) -> DataFrame:
+    """Learn from the texts of ``training`` and score every row of ``docs``.
+
+    ``training`` is a table of its own, or a condition on the ``keys`` of
+    ``docs``, which saves reading the same texts twice.
+    """
+    within = isinstance(training, Column)
+    counts = count_words(docs.where(training) if within else training)
     vocabulary = summarise_words(counts)
-    model = train(number_texts(training, vocabulary), vocabulary)
-    return score_texts(docs, keys, counts, vocabulary, model)
+    numbered = number_texts(docs, vocabulary, keys)
+    model = train(numbered.where(training) if within else number_texts(training, vocabulary), vocabulary)
+    return score_texts(numbered, keys, counts, vocabulary, model)

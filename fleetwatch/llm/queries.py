@@ -71,7 +71,7 @@ def similar_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log-probability of every document, learned from four fifths of them."""
     docs = _table(spark, sf_dir, "documents").withColumn("held_out", fold(5))
-    return language_model.fit_and_score(docs, ["doc_id", "held_out"], docs.where(~F.col("held_out")))
+    return language_model.fit_and_score(docs, ["doc_id", "held_out"], ~F.col("held_out"))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -289,6 +289,35 @@ def test_language_model_learns_what_follows_less_frequent_words(spark):
     assert all(scores[i] > scores[200 + i] + 50 for i in range(20))
 
 
+def test_language_model_sums_large_and_small_scores():
+    rng = np.random.default_rng(3)
+    mass = np.ones(language_model.CLASSES + 40)
+    classes = np.concatenate([np.arange(language_model.CLASSES), np.full(40, language_model.SINGLES)])
+    none = np.zeros(0, dtype=np.int64)
+    vocabulary = language_model.Vocabulary(1, 1, none, none, none, none, classes, mass)
+    model = language_model.untrained(vocabulary)
+    # Every other unit has scores beyond the range of single exponentials.
+    model["context"][::2] *= 3000
+    predict, units = language_model.Predictor(model, vocabulary), np.arange(len(mass))
+    for far, near in rng.integers(0, len(mass), (20, 2)):
+        shares = 10.0 ** predict(np.full(len(mass), far), np.full(len(mass), near), units)
+        assert np.isclose(shares.sum(), 1, atol=1e-2)
+
+
+def test_language_model_learns_from_chosen_rows_of_the_scored_table(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "LEAST_TOKENS", 1000)
+    texts = {"A b\tC": ["a", "b", "c"], " b  b ": ["b", "b"], None: [], "": [], "b zz \x1cÉ": ["b", "zz", "\x1cÉ"]}
+    docs = documents(spark, texts).withColumn("chosen", F.col("doc_id") < 4)
+    rows = language_model.fit_and_score(docs, ["doc_id", "chosen"], F.col("chosen")).orderBy("doc_id").collect()
+    # An empty word stands for the end of each text.
+    counts = {"a": 1, "b": 3, "c": 1, "": 4}
+    for row, words in zip(rows, texts.values(), strict=True):
+        base = sum(np.log10((counts.get(word, 0) + 0.5) / (9 + 0.5 * 5)) for word in [*words, ""])
+        known = sum(word in counts for word in [*words, ""])
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words) + 1, known, 9)
+        assert np.isclose(row.base_score, base)
+
+
 def test_quality_model_is_normalised_and_drops_junk(spark):
     rng = random.Random(4)
     symbols = [ord(c) for c in "abcdefghijklmnopqrstuvwxyzжязй中文. "]
