@@ -19,8 +19,10 @@ training documents every token has probability one in the base score.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched, groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -41,8 +43,13 @@ DIMENSIONS = 32
 # Most frequent words whose counts every task holds; the others are joined.
 HELD_WORDS = 200_000
 # Rounds of training, tokens learned from at least (small tables are repeated), tokens dealt to a
-# round at a time, and tokens that a task learns from in a round at least.
+# round at a time, and tokens that one version of the model learns from in a round at least.
 ROUNDS, LEAST_TOKENS, PIECE_TOKENS, SHARE_TOKENS = 8, 4_000_000, 10_000, 250_000
+# Tokens that a task reads in a round at least for each unit of the model that it sends back, so
+# that what is shuffled grows with the texts and not with texts times vocabulary.
+TOKENS_PER_UNIT = 64
+# Texts learned from at a time.
+LESSON_TEXTS = 10_000
 # Numbers of the model that are averaged together.
 BLOCK = 1 << 16
 
@@ -188,9 +195,9 @@ def number_texts(texts: DataFrame, vocabulary: Vocabulary, keys: list[str] | Non
                   .withColumn("row", F.monotonically_increasing_id()), "numbered-texts")
 
 
-def _joined_units(column: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
+def _joined_units(texts: Iterable[bytes], vocabulary: Vocabulary) -> np.ndarray:
     """The units of several texts, one after the other."""
-    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.min_scalar_type(len(vocabulary.unit_mass)))
+    return np.frombuffer(b"".join(texts), dtype=np.min_scalar_type(len(vocabulary.unit_mass)))
 
 
 def untrained(vocabulary: Vocabulary) -> dict[str, np.ndarray]:
@@ -278,7 +285,11 @@ def learn(model: dict[str, np.ndarray], vocabulary: Vocabulary, units: np.ndarra
 
 
 def train(pieces: DataFrame, vocabulary: Vocabulary, rate: float = 0.1) -> dict[str, np.ndarray]:
-    """Fit the model to all ``pieces``, in rounds of tasks whose results are averaged."""
+    """Fit the model to all ``pieces``, in rounds.
+
+    In a round each share of the texts improves a version of its own, and the
+    versions are averaged: first those of one task, then those of all tasks.
+    """
     model = untrained(vocabulary)
     if not vocabulary.tokens:
         return model
@@ -286,26 +297,31 @@ def train(pieces: DataFrame, vocabulary: Vocabulary, rate: float = 0.1) -> dict[
     # Small tables are taken whole in every round, large ones in as many parts as there are rounds.
     parts = max(1, int(ROUNDS / passes))
     repeats = max(1, round(passes / ROUNDS))
-    tasks = max(1, vocabulary.tokens // parts // SHARE_TOKENS)
+    shares = max(1, vocabulary.tokens // parts // SHARE_TOKENS)
+    tasks = max(1, vocabulary.tokens // parts // (TOKENS_PER_UNIT * len(vocabulary.unit_mass)))
     for turn in range(ROUNDS):
         pace = rate * (1 - turn / ROUNDS)
 
         def run(batches: Iterator[pa.RecordBatch], model=model, turn=turn, pace=pace) -> Iterator[pa.RecordBatch]:
-            rng, learned, tokens = np.random.default_rng(turn), {k: v.copy() for k, v in model.items()}, 0
-            for batch in batches:
-                units = _joined_units(batch["units"], vocabulary)
-                tokens += len(units)
-                for _ in range(repeats):
-                    learn(learned, vocabulary, units, rng, pace)
+            total, tokens = 0.0, 0
+            for texts in _by_share(batches):
+                rng, learned, read = np.random.default_rng(turn), {k: v.copy() for k, v in model.items()}, 0
+                for lesson in batched(texts, LESSON_TEXTS):
+                    units = _joined_units(lesson, vocabulary)
+                    read += len(units)
+                    for _ in range(repeats):
+                        learn(learned, vocabulary, units, rng, pace)
+                total = total + np.float64(read) * np.concatenate([value.ravel() for value in learned.values()])
+                tokens += read
             if tokens:
-                flat = np.concatenate([value.ravel() for value in learned.values()])
+                flat = (total / tokens).astype(np.float32)
                 blocks = [flat[i:i + BLOCK].tobytes() for i in range(0, len(flat), BLOCK)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(range(len(blocks)), pa.int32()), pa.array([float(tokens)] * len(blocks)),
                      pa.array(blocks, pa.binary())], names=["block", "tokens", "numbers"])
 
-        share = pieces.where(F.col("turn") % parts == turn % parts).select("units").coalesce(tasks)
-        found = by_group(share.mapInArrow(run, "block int, tokens double, numbers binary"), ["block"], _average,
+        found = by_group(_dealt(pieces.where(F.col("turn") % parts == turn % parts), shares, tasks)
+                         .mapInArrow(run, "block int, tokens double, numbers binary"), ["block"], _average,
                          "block int, numbers binary").toArrow().sort_by("block")
         if len(found):
             flat, at = np.frombuffer(b"".join(found["numbers"].to_pylist()), dtype=np.float32), 0
@@ -315,6 +331,19 @@ def train(pieces: DataFrame, vocabulary: Vocabulary, rate: float = 0.1) -> dict[
     return model
 
 
+def _dealt(pieces: DataFrame, shares: int, tasks: int) -> DataFrame:
+    """The ``share`` and the ``units`` of each text; a task has one share after another."""
+    return (pieces.select("units").coalesce(shares)
+            .select(F.spark_partition_id().alias("share"), "units").coalesce(tasks))
+
+
+def _by_share(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[bytes]]:
+    """The units of each text, share by share."""
+    rows = (row for batch in batches for row in zip(batch["share"].to_pylist(), batch["units"].to_pylist()))
+    for _, texts in groupby(rows, key=itemgetter(0)):
+        yield map(itemgetter(1), texts)
+
+
 def _average(block: np.ndarray, tokens: np.ndarray, numbers: np.ndarray) -> dict:
     """The mean of several versions of one block, weighted by the tokens behind each."""
     total = sum(weight * np.frombuffer(one, dtype=np.float32) for weight, one in zip(tokens, numbers))
@@ -410,7 +439,7 @@ def score_texts(numbered: DataFrame, keys: list[str], counts: DataFrame, vocabul
         for batch in batches:
             if not len(batch):
                 continue
-            units = _joined_units(batch["units"], vocabulary)
+            units = _joined_units(batch["units"].to_pylist(), vocabulary)
             near, far = _contexts(units)
             starts = np.cumsum(batch["n_tokens"].to_numpy()) - batch["n_tokens"].to_numpy()
             sums = np.add.reduceat(predict(far, near, units).astype(np.float64), starts)

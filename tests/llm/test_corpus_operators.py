@@ -318,6 +318,24 @@ def test_language_model_learns_from_chosen_rows_of_the_scored_table(spark, monke
         assert np.isclose(row.base_score, base)
 
 
+def test_language_model_versions_of_one_task_are_averaged_before_the_shuffle(spark, monkeypatch):
+    for name, value in {"LEAST_TOKENS": 1000, "SHARE_TOKENS": 50, "PIECE_TOKENS": 50}.items():
+        monkeypatch.setattr(language_model, name, value)
+    rng = random.Random(2)
+    docs = documents(spark, [None, "", *(prose(rng, 60) for _ in range(118))]).repartition(6, "doc_id")
+    vocabulary = language_model.summarise_words(language_model.count_words(docs))
+    pieces = language_model.number_texts(docs, vocabulary)
+    sent, by_group = [], language_model.by_group
+    monkeypatch.setattr(language_model, "by_group", lambda df, *rest: sent.append(df.count()) or by_group(df, *rest))
+    models = []
+    for tokens_per_unit in (1, 1000):
+        monkeypatch.setattr(language_model, "TOKENS_PER_UNIT", tokens_per_unit)
+        models.append(language_model.train(pieces, vocabulary))
+    apart, together = sent[:language_model.ROUNDS], sent[language_model.ROUNDS:]
+    assert min(apart) > 1 and set(together) == {1}
+    assert all(np.allclose(models[0][name], models[1][name], rtol=1e-3, atol=1e-4) for name in models[0])
+
+
 def test_quality_model_is_normalised_and_drops_junk(spark):
     rng = random.Random(4)
     symbols = [ord(c) for c in "abcdefghijklmnopqrstuvwxyzжязй中文. "]
