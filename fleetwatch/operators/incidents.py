saved_backlog_audit: move the observations once instead of filtering them first

Symptom: the audit of saved reports shuffles several times what it reads.
Evidence: all observations were shuffled by directory to drop those that no report names, the rest again by directory and day, and each day's latest state three more times on its way to the report lines.
Fix: observations and report lines are shuffled once by directory and day; after a running maximum within the day, only the lines and one row a day go on to a second one by directory. The plan has two shuffles and no join.
Effect: at 1 GB of input CPU 694 -> 414 s, shuffle 2.20 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.53 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 472 -> 302 MB; at 6 GB of input CPU 2729 -> 1488 s, shuffle 13.40 -> 9.63 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 3.18 GB, longest task 46 -> 41 s, peak JVM execution memory of a task 438 -> 201 MB; with hot keys, at 1 GB of input CPU 727 -> 414 s, shuffle 2.14 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.53 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 572 -> 336 MB.

@@ -103,27 +103,23 @@ def latest_known(observations: DataFrame, questions: DataFrame, keys: Sequence[s
     received by ``asked_at``, the one whose ``state`` (a struct that starts
     with the time observed) is largest.  Both sides are put in order of time
     and a running maximum passes over them, so no pairs are formed.  It runs
-    within days; each day starts from the maximum of the earlier ones.
+    within days first; then only the questions and one row a day go on to a
+    second one across days.  Besides ``keys`` the two tables share no column.
     """
-    question = F.struct(*[F.col(c) for c in questions.columns])
-    events = (observations.select(*keys, F.col(known_at).alias("_at"), state.alias("_state"),
-                                  F.lit(None).cast(questions.select(question.alias("q")).schema["q"].dataType)
-                                  .alias("_question"))
-              .unionByName(questions.select(*keys, F.col(asked_at).alias("_at"),
-                                            F.lit(None).cast(observations.select(state.alias("s"))
-                                                             .schema["s"].dataType).alias("_state"),
-                                            question.alias("_question")))
-              .withColumn("_day", F.to_date("_at")))
-    earlier_days = (Window.partitionBy(*keys).orderBy("_day")
-                    .rowsBetween(Window.unboundedPreceding, -1))
-    carried = (events.groupBy(*keys, "_day").agg(F.max("_state").alias("_latest"))
-               .select(*keys, "_day", F.max("_latest").over(earlier_days).alias("_before")))
+    at = F.coalesce(known_at, asked_at)
+    # Questions without a key have no answer.
+    events = (observations.dropna(subset=list(keys))
+              .unionByName(questions.withColumn("_asked", F.lit(True)), allowMissingColumns=True)
+              # Before columns are added that repeat what others hold.
+              .repartition(*keys, F.to_date(at))
+              .withColumns({"_at": at, "_day": F.to_date(at), "_state": F.when(F.col("_asked").isNull(), state)}))
     # The default frame takes in all rows of the same instant.
-    so_far = Window.partitionBy(*keys, "_day").orderBy("_at")
-    within = (events.withColumn("_today", F.max("_state").over(so_far))
-              .filter(F.col("_question").isNotNull()).select(*keys, "_day", "_question", "_today"))
-    return (within.join(carried, [*keys, "_day"], "left")
-            .select("_question.*", F.greatest("_today", "_before").alias("known")))
+    today, ever = (Window.partitionBy(*keys, *day).orderBy("_at") for day in (["_day"], []))
+    return (events.withColumns({"_known": F.max("_state").over(today),
+                                "_ends_day": F.lead(F.lit(True)).over(today).isNull()})
+            .filter("_asked or _ends_day")
+            .select(*questions.columns, "_at", "_asked", F.max("_known").over(ever).alias("known"))
+            .filter("_asked").select(*questions.columns, "known"))
 
 
 def saved_backlog_audit(saved: DataFrame, store_dirs: DataFrame) -> DataFrame:
@@ -134,10 +130,9 @@ def saved_backlog_audit(saved: DataFrame, store_dirs: DataFrame) -> DataFrame:
     observations received by ``taken_at``; the latest observed of these counts.
     """
     lines = saved.select("dump_id", "row_no", "taken_at", *DIRECTORY, F.col("backlog_gb").alias("saved_gb"))
-    # Only directories that some report names matter.
-    named = store_dirs.join(lines.select(*DIRECTORY).distinct(), DIRECTORY, "left_semi")
-    seen = latest_known(named, lines, DIRECTORY, "received_at", "taken_at",
-                        F.struct("observed_at", "received_at", "total_size"))
+    state = ["observed_at", "received_at", "total_size"]
+    seen = latest_known(store_dirs.select(*DIRECTORY, *state), lines, DIRECTORY, "received_at", "taken_at",
+                        F.struct(*state))
     observed_gb = backlog_gb("known.total_size")
     outcome = (F.when(F.col("known").isNull(), "unseen")
                .when(observed_gb == F.col("saved_gb"), "same").otherwise("different"))

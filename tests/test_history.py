@@ -71,6 +71,21 @@ def test_audit_ignores_what_arrived_later(spark):
         (None, None, "unseen"), (None, None, "unseen"), (NOON + 90 * HOUR, None, "different")]
 
 
+def test_audit_moves_observations_once(spark):
+    lines = [(1, 0, 30, "a", "/db/in/0", 25), (1, 0, 30, "a", "/db/in/0", 25), (1, 1, 30, None, "/db/in/0", 25),
+             (1, 2, 30, "a", None, 25), (1, 3, 80, "a", "/db/in/0", 30), (1, 4, 200, "a", "/db/in/0", 30)]
+    saved = spark.createDataFrame([(d, n, T0 + dt.timedelta(hours=h), *rest) for d, n, h, *rest in lines],
+                                  "dump_id long, row_no int, taken_at timestamp, ip string, directory string, backlog_gb long")
+    rows = [sized(1, 25), sized(1, 25), sized(1, 25, ip=None), sized(1, 25, directory=None), sized(79, 30), sized(81, 7),
+            sized(40, 99, received=41), sized(2, 1, ip="b")]
+    found = incidents.saved_backlog_audit(saved, table(spark, "store_dirs", rows))
+    assert [(r.row_no, r.observed_gb, r.outcome) for r in found.orderBy("row_no").collect()] == [
+        (0, 25, "same"), (0, 25, "same"), (1, None, "unseen"), (2, None, "unseen"), (3, 30, "same"), (4, 7, "different")]
+    # Once by directory and day, and what is left of each day once by directory.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2 and "Join" not in plan
+
+
 def test_late_rows_join_their_day(spark, scratch):
     base = f"{scratch}/history"
     first = [sized(0, 1), sized(1, 2), sized(13, 3)]
