@@ -48,8 +48,8 @@ ROUNDS, LEAST_TOKENS, PIECE_TOKENS, SHARE_TOKENS = 8, 4_000_000, 10_000, 250_000
 # Tokens that a task reads in a round at least for each unit of the model that it sends back, so
 # that what is shuffled grows with the texts and not with texts times vocabulary.
 TOKENS_PER_UNIT = 64
-# Texts learned from at a time.
-LESSON_TEXTS = 10_000
+# Texts learned from at a time, and texts whose words are held apart at a time.
+LESSON_TEXTS, SPLIT_TEXTS = 10_000, 2_000
 # Numbers of the model that are averaged together.
 BLOCK = 1 << 16
 
@@ -166,9 +166,7 @@ def number_texts(texts: DataFrame, vocabulary: Vocabulary, keys: list[str] | Non
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dealt, log_mass = 0, np.log10(vocabulary.group_mass)
-        for batch in batches:
-            if not len(batch):
-                continue
+        for batch in (batch.slice(i, SPLIT_TEXTS) for batch in batches for i in range(0, len(batch), SPLIT_TEXTS)):
             numbers, ends, words = number_words(batch["text"])
             hashes, groups = _identify(words)
             at = np.minimum(np.searchsorted(vocabulary.held, hashes), max(0, len(vocabulary.held) - 1))

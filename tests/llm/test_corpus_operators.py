@@ -318,6 +318,15 @@ def test_language_model_learns_from_chosen_rows_of_the_scored_table(spark, monke
         assert np.isclose(row.base_score, base)
 
 
+def test_language_model_numbers_texts_alike_in_slices(spark, monkeypatch):
+    docs = documents(spark, ["a b a", None, "", "b  zz", "a"]).coalesce(1)
+    vocabulary = language_model.summarise_words(language_model.count_words(docs))
+    monkeypatch.setattr(language_model, "PIECE_TOKENS", 2)
+    whole = language_model.number_texts(docs, vocabulary, ["doc_id"]).orderBy("doc_id").collect()
+    monkeypatch.setattr(language_model, "SPLIT_TEXTS", 2)
+    assert language_model.number_texts(docs, vocabulary, ["doc_id"]).orderBy("doc_id").collect() == whole
+
+
 def test_language_model_versions_of_one_task_are_averaged_before_the_shuffle(spark, monkeypatch):
     for name, value in {"LEAST_TOKENS": 1000, "SHARE_TOKENS": 50, "PIECE_TOKENS": 50}.items():
         monkeypatch.setattr(language_model, name, value)
